@@ -1,12 +1,46 @@
-"""Loading the sales tables of a folder and the shared derived inputs."""
+"""Loading the sales tables of a folder and the shared derived tables.
+
+The typed, analysis and strict tables are each derived from the raw file by
+several passes (medians, trim bounds, fences).  Queries read them as
+written Parquet tables instead of re-deriving them: the first use in a
+session parses the raw file once and writes the table below the checkpoint
+folder; later uses read the columnar copy with column pruning and filter
+pushdown.  A table is rebuilt when its source file's length or
+modification time changes.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelframe.operators.cleaning import typed_sales
 from parcelframe.operators.features import analysis_table, market_rows
-from parcelframe.sources.files import read_class_catalog, read_sales_feed, read_sales_raw, table_path
+from parcelframe.session import run_folder
+from parcelframe.sources.files import (path_exists, read_class_catalog, read_sales_feed, read_sales_raw,
+                                       table_path, write_parquet)
+
+_WRITTEN: dict[tuple, str] = {}
+
+
+def _stamp(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    st = fs.getFileStatus(jpath)
+    return int(st.getLen()), int(st.getModificationTime())
+
+
+def materialized(spark: SparkSession, source: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """``build()`` written once per (session, source file version, name) and read back."""
+    key = (spark.sparkContext.applicationId, source, name, _stamp(spark, source))
+    path = _WRITTEN.get(key)
+    if path is None or not path_exists(spark, f"{path}/_SUCCESS"):
+        path = run_folder(spark, name)
+        write_parquet(build(), path)
+        _WRITTEN[key] = path
+    return spark.read.parquet(path)
 
 
 def raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,17 +48,25 @@ def raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_sales(raw(spark, folder))
+    return materialized(spark, table_path(folder, "sales_raw"), "typed",
+                        lambda: typed_sales(raw(spark, folder)))
 
 
 def analysis(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis_table(typed(spark, folder))
+    return materialized(spark, table_path(folder, "sales_raw"), "analysis",
+                        lambda: analysis_table(typed(spark, folder)))
 
 
 def market(spark: SparkSession, folder: str) -> DataFrame:
     return market_rows(analysis(spark, folder))
 
 
+def strict(spark: SparkSession, folder: str) -> DataFrame:
+    from parcelframe.plans.strict import clean_strict
+    return materialized(spark, table_path(folder, "sales_raw"), "strict",
+                        lambda: clean_strict(typed(spark, folder)))
+
+
 def catalog(spark: SparkSession, folder: str) -> DataFrame:
     return read_class_catalog(spark, table_path(folder, "class_catalog"))
 

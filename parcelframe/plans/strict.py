@@ -118,7 +118,8 @@ def run_strict_job(spark: SparkSession, raw_path: str, out_dir: str, fmt: str =
     per group) and are written as single CSV files.
     """
     raw = read_raw_csv(spark, raw_path) if fmt == "csv" else read_sales_raw(spark, raw_path)
-    typed = typed_sales(raw)
+    write_parquet(typed_sales(raw), f"{out_dir}/typed")
+    typed = spark.read.parquet(f"{out_dir}/typed")
     write_parquet(clean_strict(typed), f"{out_dir}/cleaned")
     cleaned = spark.read.parquet(f"{out_dir}/cleaned")
     write_csv(cleaned, f"{out_dir}/cleaned_csv")
@@ -135,7 +136,7 @@ def run_strict_job(spark: SparkSession, raw_path: str, out_dir: str, fmt: str =
 # Query functions: (spark, folder) -> DataFrame.
 
 def strict_table(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_strict(inputs.typed(spark, folder))
+    return inputs.strict(spark, folder)
 
 
 def strict_clean_run(spark: SparkSession, folder: str) -> DataFrame:

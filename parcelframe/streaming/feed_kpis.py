@@ -58,11 +58,17 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
     write_parquet(fresh.coalesce(1), kpi_dir)
 
 
-def run_feed_kpi_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int = 1,
-                        schema=None) -> DataFrame:
-    """Stream the feed at ``source`` (Parquet files) to completion and return the final KPI table."""
-    schema = schema or spark.read.parquet(source).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+def run_feed_kpi_stream(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str = "*.parquet",
+                        max_files_per_trigger: int = 1, schema=None) -> DataFrame:
+    """Stream the feed files in ``source_dir`` matching ``file_glob`` to completion.
+
+    Files are taken in arrival order, ``max_files_per_trigger`` per
+    micro-batch; the final KPI table is returned.
+    """
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
+    stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
     query = (stream.writeStream
              .foreachBatch(lambda df, bid: process_batch(spark, df, bid, out_dir))
              .option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -78,5 +84,4 @@ def run_feed_kpi_stream(spark: SparkSession, source: str, out_dir: str, max_file
 
 def feed_monthly_kpis_stream(spark: SparkSession, folder: str) -> DataFrame:
     from parcelframe.session import run_folder
-    from parcelframe.sources.files import table_path
-    return run_feed_kpi_stream(spark, table_path(folder, "sales_feed"), run_folder(spark, "feed-stream"))
+    return run_feed_kpi_stream(spark, folder, run_folder(spark, "feed-stream"), "sales_feed.parquet")
