@@ -1 +1,28 @@
-ORACLE_SQL = {}
+"""Independent SQL statements of query results, for DuckDB over the same tables.
+
+Each statement reads views named after the stored tables (``sales_raw``,
+``sales_feed``, ``class_catalog``).  They are kept beside the code of the
+query they state and collected here by query name.
+"""
+
+from __future__ import annotations
+
+from parcelframe.plans import analysis, dashboard, feed, inputs, intake, strict
+
+ORACLE_SQL = {
+    "typed_sales": inputs.TYPED_SALES_SQL,
+    "analysis_table_build": analysis.ANALYSIS_TABLE_SQL,
+    "market_split": analysis.MARKET_SPLIT_SQL,
+    "headline_kpis": dashboard.HEADLINE_KPIS_SQL,
+    "kpi_borough_extended": dashboard.KPI_BOROUGH_EXTENDED_SQL,
+    "kpi_monthly_extended": dashboard.KPI_MONTHLY_EXTENDED_SQL,
+    "placeholder_counts": intake.PLACEHOLDER_COUNTS_SQL,
+    "table_overview": intake.TABLE_OVERVIEW_SQL,
+    "category_levels": intake.CATEGORY_LEVELS_SQL,
+    "unit_consistency": intake.UNIT_CONSISTENCY_SQL,
+    "impute_year_built": intake.IMPUTE_YEAR_BUILT_SQL,
+    "kpi_borough": strict.KPI_BOROUGH_SQL,
+    "kpi_monthly": strict.KPI_MONTHLY_SQL,
+    "feed_validation": feed.FEED_VALIDATION_SQL,
+    "sales_feed_upsert": feed.SALES_FEED_UPSERT_SQL,
+}

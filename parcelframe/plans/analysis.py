@@ -47,3 +47,20 @@ def capped_values(spark: SparkSession, folder: str) -> DataFrame:
     return mk.select("sale_price", "residential_units", "total_units", "capped_price",
                      cap("residential_units", F.lit(20).cast("bigint")).alias("capped_residential_units"),
                      cap("total_units", F.lit(20).cast("bigint")).alias("capped_total_units"))
+
+
+MARKET_SPLIT_SQL = """WITH {analysis}
+SELECT count(*) AS all_rows, count(*) FILTER (WHERE is_market_sale) AS market_rows,
+       (count(*) FILTER (WHERE is_market_sale)) / count(*) AS market_share,
+       count(*) - count(*) FILTER (WHERE is_market_sale) AS deed_transfers
+FROM analysis"""
+
+
+def _with_analysis(sql: str) -> str:
+    from parcelframe.plans.inputs import ANALYSIS_CTE
+    return sql.replace("{analysis}", ANALYSIS_CTE)
+
+
+MARKET_SPLIT_SQL = _with_analysis(MARKET_SPLIT_SQL)
+
+ANALYSIS_TABLE_SQL = _with_analysis("WITH {analysis} SELECT * FROM analysis")

@@ -64,3 +64,35 @@ def feed_release_changes(spark: SparkSession, folder: str) -> DataFrame:
 def feed_monthly_kpis_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Batch form of the streaming KPIs: monthly figures of the current sales."""
     return ops.monthly_price_kpis(ops.current_sales(inputs.feed(spark, folder)))
+
+
+# DuckDB oracle: failed checks per feed row.
+FEED_VALIDATION_SQL = """
+WITH f AS (
+  SELECT feed_offset, regexp_replace(borough, '^\\s+|\\s+$', '', 'g') AS b,
+         regexp_replace(sale_price, '^\\s+|\\s+$', '', 'g') AS p,
+         regexp_replace(sale_date, '^\\s+|\\s+$', '', 'g') AS d
+  FROM sales_feed)
+SELECT feed_offset, 'borough' AS reason FROM f WHERE b IS NULL OR b NOT IN ('1', '2', '3', '4', '5')
+UNION ALL
+SELECT feed_offset, 'sale_price' FROM f
+WHERE p IS NULL OR NOT (p = '-' OR regexp_full_match(p, '([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\\.[0-9]+)?'))
+UNION ALL
+SELECT feed_offset, 'sale_date' FROM f
+WHERE d IS NULL OR NOT regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+   OR try_strptime(d, '%Y-%m-%d %H:%M:%S') IS NULL"""
+
+# DuckDB oracle: latest row per sale identity and its version count.
+SALES_FEED_UPSERT_SQL = """
+WITH k AS (
+  SELECT *,
+    regexp_replace(borough, '^\\s+|\\s+$', '', 'g') AS i1, regexp_replace(block, '^\\s+|\\s+$', '', 'g') AS i2,
+    regexp_replace(lot, '^\\s+|\\s+$', '', 'g') AS i3,
+    regexp_replace(apartment_number, '^\\s+|\\s+$', '', 'g') AS i4,
+    regexp_replace(sale_date, '^\\s+|\\s+$', '', 'g') AS i5
+  FROM sales_feed),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY i1, i2, i3, i4, i5 ORDER BY received_at DESC, feed_offset DESC) AS rn,
+         count(*) OVER (PARTITION BY i1, i2, i3, i4, i5) AS versions
+  FROM k)
+SELECT * EXCLUDE (rn, i1, i2, i3, i4, i5) FROM r WHERE rn = 1"""

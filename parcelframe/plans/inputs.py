@@ -73,3 +73,73 @@ def catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_sales_feed(spark, table_path(folder, "sales_feed"))
+
+
+# DuckDB SQL of the typed table, used as an independent oracle in tests.  It
+# reads the view ``sales_raw`` and applies the same reading rules: commas
+# removed, white space stripped, numbers only when the whole text is a
+# (signed, optionally fractional) decimal, whole numbers for bigint columns,
+# and strict 'yyyy-MM-dd HH:mm:ss' date-times that name a real instant.
+def _strip_sql(col: str) -> str:
+    return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _double_sql(col: str) -> str:
+    s = _strip_sql(f"replace({col}, ',', '')")
+    return f"CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST({s} AS DOUBLE) END"
+
+
+def _long_sql(col: str) -> str:
+    s = _strip_sql(f"replace({col}, ',', '')")
+    return (f"CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+(\\.0+)?') "
+            f"THEN CAST(regexp_extract({s}, '^[+-]?[0-9]+') AS BIGINT) END")
+
+
+def _ts_sql(col: str) -> str:
+    s = _strip_sql(col)
+    return (f"CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({s}, '%Y-%m-%d %H:%M:%S') END")
+
+
+def _typed_select() -> str:
+    from parcelframe.schema import DOUBLE_COLUMNS, LONG_COLUMNS, TYPED_COLUMNS
+    cols = []
+    for c in TYPED_COLUMNS:
+        if c in LONG_COLUMNS:
+            cols.append(f"{_long_sql(c)} AS {c}")
+        elif c in DOUBLE_COLUMNS:
+            cols.append(f"{_double_sql(c)} AS {c}")
+        elif c == "sale_date":
+            cols.append(f"{_ts_sql(c)} AS {c}")
+        else:
+            cols.append(c)
+    return "SELECT " + ", ".join(cols) + " FROM sales_raw"
+
+
+TYPED_SALES_SQL = _typed_select()
+
+# The analysis table: zero years and areas to null, features, market flag and
+# the outlier flag from the market rows' log10 price quartiles.
+ANALYSIS_CTE = f"""typed AS ({TYPED_SALES_SQL}),
+a0 AS (
+  SELECT * REPLACE (NULLIF(year_built, 0) AS year_built, NULLIF(gross_square_feet, 0) AS gross_square_feet,
+                    NULLIF(land_square_feet, 0) AS land_square_feet)
+  FROM typed),
+a1 AS (
+  SELECT *,
+    CASE borough WHEN 1 THEN 'Manhattan' WHEN 2 THEN 'Bronx' WHEN 3 THEN 'Brooklyn' WHEN 4 THEN 'Queens'
+                 WHEN 5 THEN 'Staten Island' END AS borough_name,
+    CAST(year(sale_date) AS INTEGER) AS sale_year, CAST(month(sale_date) AS INTEGER) AS sale_month,
+    sale_price / gross_square_feet AS price_per_sqft,
+    CAST(year(sale_date) AS DOUBLE) - year_built AS building_age,
+    CASE WHEN sale_price > 0 THEN log10(sale_price) END AS log10_sale_price,
+    COALESCE(sale_price >= 100, false) AS is_market_sale
+  FROM a0),
+fences AS (
+  SELECT quantile_cont(log10_sale_price, 0.25) AS q1, quantile_cont(log10_sale_price, 0.75) AS q3
+  FROM a1 WHERE is_market_sale),
+analysis AS (
+  SELECT a1.*, COALESCE(is_market_sale AND (log10_sale_price < q1 - 1.5 * (q3 - q1)
+                                            OR log10_sale_price > q3 + 1.5 * (q3 - q1)), false) AS is_outlier_price
+  FROM a1, fences),
+market AS (SELECT * FROM analysis WHERE is_market_sale)"""

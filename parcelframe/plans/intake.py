@@ -124,3 +124,52 @@ def class_labels(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("category_text", "label",
                       F.coalesce("short_label", F.substring("category_text", 1, 15)).alias("short_label"),
                       "property_group", F.col("rows").cast("bigint")).orderBy("category_text")
+
+
+PLACEHOLDER_COUNTS_SQL = """
+SELECT 'sale_price' AS column_name,
+       count(*) FILTER (WHERE regexp_replace(sale_price, '^\\s+|\\s+$', '', 'g') = '-') AS placeholder_count
+FROM sales_raw
+UNION ALL
+SELECT 'gross_square_feet',
+       count(*) FILTER (WHERE regexp_replace(gross_square_feet, '^\\s+|\\s+$', '', 'g') = '-') FROM sales_raw
+UNION ALL
+SELECT 'land_square_feet',
+       count(*) FILTER (WHERE regexp_replace(land_square_feet, '^\\s+|\\s+$', '', 'g') = '-') FROM sales_raw"""
+
+TABLE_OVERVIEW_SQL = """
+SELECT count(*) AS rows, 22 AS columns,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM sales_raw)) AS duplicate_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (export_index) FROM sales_raw))
+         AS duplicate_rows_without_index
+FROM sales_raw"""
+
+CATEGORY_LEVELS_SQL = """
+WITH lv AS (
+  SELECT regexp_replace(tax_class_at_present, '^\\s+|\\s+$', '', 'g') AS level FROM sales_raw)
+SELECT level, CAST(row_number() OVER (ORDER BY level) AS INTEGER) AS position, rows
+FROM (SELECT level, count(*) AS rows FROM lv WHERE level IS NOT NULL AND level NOT IN ('', 'nan') GROUP BY level)"""
+
+
+def _with_typed(sql: str) -> str:
+    from parcelframe.plans.inputs import TYPED_SALES_SQL
+    return sql.replace("{typed}", TYPED_SALES_SQL)
+
+
+UNIT_CONSISTENCY_SQL = _with_typed("""WITH typed AS ({typed})
+SELECT borough, count(*) AS rows,
+       count(*) FILTER (WHERE residential_units IS NULL OR commercial_units IS NULL OR total_units IS NULL)
+         AS filled_nulls,
+       count(*) FILTER (WHERE COALESCE(total_units, 0) <> COALESCE(residential_units, 0)
+                                                      + COALESCE(commercial_units, 0)) AS inconsistent,
+       (count(*) FILTER (WHERE COALESCE(total_units, 0) <> COALESCE(residential_units, 0)
+                                                       + COALESCE(commercial_units, 0))) / count(*)
+         AS inconsistent_share
+FROM typed GROUP BY borough""")
+
+IMPUTE_YEAR_BUILT_SQL = _with_typed("""WITH typed AS ({typed}),
+med AS (SELECT borough, median(year_built) AS m FROM typed
+        WHERE borough IS NOT NULL AND year_built IS NOT NULL AND year_built <> 0 GROUP BY borough)
+SELECT typed.* REPLACE (CASE WHEN year_built IS NOT NULL AND year_built <> 0 THEN year_built ELSE med.m END
+                        AS year_built)
+FROM typed LEFT JOIN med ON typed.borough = med.borough""")

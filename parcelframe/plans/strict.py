@@ -184,3 +184,52 @@ def strict_dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_funnel_query(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning_funnel(inputs.typed(spark, folder))
+
+
+def _strict_sql() -> str:
+    from parcelframe.plans.inputs import TYPED_SALES_SQL
+    return f"""typed AS ({TYPED_SALES_SQL}),
+s1 AS (SELECT * REPLACE (regexp_replace(tax_class_at_present, '^\\s+|\\s+$', '', 'g') AS tax_class_at_present)
+       FROM typed),
+s1f AS (SELECT * FROM s1 WHERE tax_class_at_present IS NOT NULL AND tax_class_at_present NOT IN ('', 'nan')),
+med AS (SELECT borough, median(year_built) AS m FROM s1f
+        WHERE borough IS NOT NULL AND year_built IS NOT NULL AND year_built <> 0 GROUP BY borough),
+s2 AS (SELECT s1f.* REPLACE (CASE WHEN year_built IS NOT NULL AND year_built <> 0 THEN year_built ELSE med.m END
+                             AS year_built)
+       FROM s1f LEFT JOIN med ON s1f.borough = med.borough),
+s5 AS (SELECT * FROM s2 WHERE sale_price >= 10000 AND gross_square_feet IS NOT NULL
+                          AND land_square_feet IS NOT NULL AND gross_square_feet > 0),
+b AS (SELECT quantile_cont(gross_square_feet, 0.01) AS lo, quantile_cont(gross_square_feet, 0.99) AS hi FROM s5),
+s7 AS (SELECT DISTINCT s5.* FROM s5, b WHERE gross_square_feet BETWEEN lo AND hi),
+strict AS (
+  SELECT *,
+    CASE borough WHEN 1 THEN 'Manhattan' WHEN 2 THEN 'Bronx' WHEN 3 THEN 'Brooklyn' WHEN 4 THEN 'Queens'
+                 WHEN 5 THEN 'Staten Island' END AS borough_name,
+    CAST(year(sale_date) AS INTEGER) AS sale_year, CAST(month(sale_date) AS INTEGER) AS sale_month,
+    sale_price / gross_square_feet AS price_per_sqft,
+    CASE WHEN year(sale_date) - year_built < 0 THEN 0.0 ELSE year(sale_date) - year_built END AS building_age
+  FROM s7)"""
+
+
+KPI_BOROUGH_SQL = f"""WITH {_strict_sql()},
+overall AS (SELECT median(sale_price) AS mp FROM strict),
+g AS (
+  SELECT borough_name,
+         round_even(median(sale_price) * 100, 0) / 100 AS median_sale_price,
+         round_even(avg(sale_price) * 100, 0) / 100 AS mean_sale_price,
+         round_even(median(price_per_sqft) * 100, 0) / 100 AS median_price_per_sqft,
+         count(sale_price) AS transaction_volume,
+         round_even(median(gross_square_feet) * 100, 0) / 100 AS avg_gross_sqft,
+         round_even(avg(building_age) * 100, 0) / 100 AS avg_building_age,
+         round_even(COALESCE(sum(sale_price), 0) * 100, 0) / 100 AS total_sales_value
+  FROM strict WHERE borough_name IS NOT NULL GROUP BY borough_name)
+SELECT g.*, round_even(median_sale_price / mp * 1000, 0) / 1000 AS affordability_index FROM g, overall"""
+
+KPI_MONTHLY_SQL = f"""WITH {_strict_sql()}
+SELECT sale_year, sale_month, round_even(median(sale_price) * 100, 0) / 100 AS median_sale_price,
+       count(sale_price) AS transaction_volume,
+       round_even(COALESCE(sum(sale_price), 0) * 100, 0) / 100 AS total_sales_value,
+       make_date(sale_year, sale_month, 1) AS period
+FROM strict WHERE sale_year IS NOT NULL GROUP BY sale_year, sale_month"""
+
+STRICT_ROW_COUNT_SQL = f"WITH {_strict_sql()} SELECT count(*) AS rows FROM strict"

@@ -74,11 +74,15 @@ _CSV_WRITE = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Reading: an unquoted empty field is null and a quoted "" is empty text.  The
+# parser reports the former as its null token, so that token must differ
+# from empty text; a NUL character never occurs in the text fields.
 _CSV_READ = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
     "emptyValue": "",
+    "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
