@@ -43,12 +43,13 @@ def clean_strict(typed: DataFrame) -> DataFrame:
     return sale_features(drop_duplicates(out))
 
 
-def cleaning_funnel(typed: DataFrame) -> DataFrame:
+def cleaning_funnel(typed: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
     """Rows left and removed by each strict step, with the figures each step logs.
 
     Steps 0-6 are cumulative predicates counted in one aggregation over the
     typed rows (imputation changes no row count); step 7 is a distinct count
-    of the trimmed rows.  Trim bounds come from the step-5 rows.
+    of the trimmed rows, or the row count of ``cleaned`` when the job has
+    already written the strict table.  Trim bounds come from the step-5 rows.
     """
     tax = strip("tax_class_at_present")
     k1 = tax.isNotNull() & ~tax.isin("", "nan")
@@ -69,8 +70,9 @@ def cleaning_funnel(typed: DataFrame) -> DataFrame:
         F.count_if(k3 & F.col(AREA).isNull()).alias("null_gross"),
         F.count_if(k3 & F.col("land_square_feet").isNull()).alias("null_land"),
         F.first("lower").alias("lower"), F.first("upper").alias("upper"))
-    distinct_rows = drop_duplicates(trim_percentile(through_zero_area(typed), AREA, 0.01, 0.99)) \
-        .agg(F.count(F.lit(1)).alias("r7"))
+    final = cleaned if cleaned is not None else drop_duplicates(
+        trim_percentile(through_zero_area(typed), AREA, 0.01, 0.99))
+    distinct_rows = final.agg(F.count(F.lit(1)).alias("r7"))
     row = counts.crossJoin(distinct_rows)
 
     def detail(**figures):
@@ -127,7 +129,7 @@ def run_strict_job(spark: SparkSession, raw_path: str, out_dir: str, fmt: str =
     write_csv(kpis.kpi_neighborhood(cleaned).coalesce(1), f"{out_dir}/kpi_neighborhood")
     write_csv(kpis.kpi_monthly(cleaned).coalesce(1), f"{out_dir}/kpi_monthly")
     write_csv(kpis.strict_dashboard_extract(cleaned), f"{out_dir}/dashboard_extract")
-    write_parquet(cleaning_funnel(typed).coalesce(1), f"{out_dir}/cleaning_funnel")
+    write_parquet(cleaning_funnel(typed, cleaned).coalesce(1), f"{out_dir}/cleaning_funnel")
     write_parquet(kpis.strict_run_summary(cleaned).coalesce(1), f"{out_dir}/run_summary")
     return StrictRun(cleaned, spark.read.parquet(f"{out_dir}/cleaning_funnel"),
                      spark.read.parquet(f"{out_dir}/run_summary"), out_dir)
