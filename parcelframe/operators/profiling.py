@@ -53,19 +53,25 @@ def schema_audit(df: DataFrame) -> DataFrame:
 def approx_schema_audit(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Per column: exact null count and a HyperLogLog++ distinct estimate.
 
-    One aggregation gives every estimate in bounded memory.  Columns whose
-    estimate is below ``exact_below`` are recounted exactly in a second,
-    cheap aggregation (few distinct values), so small counts are exact.
+    The table is unpivoted to (column_name, value) so each column is one
+    group with one bounded sketch (a single wide aggregation buffer holding
+    22 sketches is slow to generate code for).  Columns whose estimate is
+    below ``exact_below`` are recounted exactly; they have few distinct
+    values, so the recount is cheap and small counts are exact.
     """
     cols = df.columns
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n_{i}") for i, c in enumerate(cols)],
-                 *[F.approx_count_distinct(c, rsd).alias(f"d_{i}") for i, c in enumerate(cols)]).first()
-    small = [c for i, c in enumerate(cols) if row[f"d_{i}"] < exact_below]
+    long = _long_form(df, cols)
+    est = long.groupBy("column_name").agg(
+        F.count_if(F.col("value").isNull()).alias("null_count"),
+        F.approx_count_distinct("value", rsd).alias("estimate")).collect()
+    found = {r["column_name"]: r for r in est}
+    small = [c for c in cols if c in found and found[c]["estimate"] < exact_below]
     exact = {}
     if small:
-        er = df.agg(*[F.count_distinct(c).alias(c) for c in small]).first()
-        exact = {c: er[c] for c in small}
-    data = [(c, int(row[f"n_{i}"]), float(exact.get(c, row[f"d_{i}"]))) for i, c in enumerate(cols)]
+        exact = {r[0]: r[1] for r in long.where(F.col("column_name").isin(*small) & F.col("value").isNotNull())
+                 .groupBy("column_name").agg(F.count_distinct("value")).collect()}
+    data = [(c, int(found[c]["null_count"]) if c in found else 0,
+             float(exact.get(c, found[c]["estimate"] if c in found else 0))) for c in cols]
     return df.sparkSession.createDataFrame(data, "column_name string, null_count bigint, approx_distinct double")
 
 
@@ -90,6 +96,20 @@ def describe_columns(typed: DataFrame) -> DataFrame:
     """Moments and quartiles of numeric columns; distinct count and top value of text columns."""
     numeric = [c for c in typed.columns if c in LONG_COLUMNS + DOUBLE_COLUMNS]
     text = [c for c in typed.columns if c in TEXT_COLUMNS]
+    parts = []
+    if numeric:
+        parts.append(_describe_numeric(typed, numeric))
+    if text:
+        parts.append(_describe_text(typed, text))
+    if not parts:
+        raise ValueError("no numeric or text columns to describe")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _describe_numeric(typed: DataFrame, numeric: list[str]) -> DataFrame:
     long_num = _long_form(typed, numeric, "double")
     num = group_quantiles(
         long_num, ["column_name"],
@@ -100,6 +120,10 @@ def describe_columns(typed: DataFrame) -> DataFrame:
                      "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", "q25", "q50",
                      "q75", "max", F.lit(None).cast("bigint").alias("distinct"),
                      F.lit(None).cast("string").alias("top"), F.lit(None).cast("bigint").alias("top_freq"))
+    return num
+
+
+def _describe_text(typed: DataFrame, text: list[str]) -> DataFrame:
     counts = (_long_form(typed, text).where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
     per_col = counts.groupBy("column_name").agg(F.sum("n").alias("count"), F.count(F.lit(1)).alias("distinct"),
@@ -114,7 +138,7 @@ def describe_columns(typed: DataFrame) -> DataFrame:
                      *[F.lit(None).cast("double").alias(c) for c in ["mean", "std", "min", "q25", "q50", "q75", "max"]],
                      F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias("distinct"), "top",
                      F.col("top_freq").cast("bigint"))
-    return num.unionByName(txt)
+    return txt
 
 
 def null_counts(df: DataFrame) -> DataFrame:
