@@ -1,6 +1,6 @@
 """The main batch job: raw sales to a strictly cleaned, de-duplicated, enriched table.
 
-Order matters and follows the original job: blank tax classes go first, so
+Order matters: blank tax classes go first, so
 imputation medians are taken over all remaining prices; the area trim bounds
 are taken after the price and area filters but before duplicates are
 removed; duplicates are only visible once the export index is dropped.
