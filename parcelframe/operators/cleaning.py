@@ -133,7 +133,7 @@ def keep_top_categories(df: DataFrame, col: Column | str, n: int, name: str = "c
     c = F.col(col) if isinstance(col, str) else col
     tagged = df.withColumn(name, c)
     top = top_values(tagged, name, n)
-    return tagged.join(F.broadcast(top.select(name)), name, "left_semi")
+    return tagged.join(F.broadcast(top.select(name)), name, "left_semi").select(*df.columns, name)
 
 
 def top_values(df: DataFrame, col: str, n: int) -> DataFrame:
