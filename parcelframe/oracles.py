@@ -7,7 +7,7 @@ query they state and collected here by query name.
 
 from __future__ import annotations
 
-from parcelframe.plans import analysis, dashboard, feed, inputs, intake, strict
+from parcelframe.plans import analysis, dashboard, exploration, feed, inputs, intake, strict
 
 ORACLE_SQL = {
     "typed_sales": inputs.TYPED_SALES_SQL,
@@ -25,4 +25,8 @@ ORACLE_SQL = {
     "kpi_monthly": strict.KPI_MONTHLY_SQL,
     "feed_validation": feed.FEED_VALIDATION_SQL,
     "sales_feed_upsert": feed.SALES_FEED_UPSERT_SQL,
+    "monthly_volume_pivot": exploration.MONTHLY_VOLUME_PIVOT_SQL,
+    "log_outlier_report": exploration.LOG_OUTLIER_REPORT_SQL,
+    "tax_class_shares": exploration.TAX_CLASS_SHARES_SQL,
+    "neighborhood_market_map": dashboard.NEIGHBORHOOD_MARKET_MAP_SQL,
 }

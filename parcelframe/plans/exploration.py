@@ -93,3 +93,34 @@ def class_unit_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_neighborhoods_per_borough(spark: SparkSession, folder: str) -> DataFrame:
     return explore.top_neighborhoods_per_borough(kpis.market_map(inputs.market(spark, folder)))
+
+
+def _with_analysis(sql: str) -> str:
+    from parcelframe.plans.inputs import ANALYSIS_CTE
+    return sql.replace("{analysis}", ANALYSIS_CTE)
+
+
+MONTHLY_VOLUME_PIVOT_SQL = _with_analysis("""WITH {analysis},
+b AS (SELECT * FROM (VALUES ('Staten Island', 1), ('Bronx', 2), ('Queens', 3), ('Brooklyn', 4), ('Manhattan', 5))
+      AS t(borough_name, pos)),
+c AS (SELECT borough_name, month(sale_date) AS m, count(*) AS n FROM market
+      WHERE borough_name IS NOT NULL AND sale_date IS NOT NULL GROUP BY ALL)
+SELECT b.borough_name,
+""" + ",\n".join(f"  max(CASE WHEN m = {m} THEN n END) AS m{m:02d}" for m in range(1, 13)) + """
+FROM b LEFT JOIN c ON b.borough_name = c.borough_name GROUP BY b.borough_name""")
+
+LOG_OUTLIER_REPORT_SQL = _with_analysis("""WITH {analysis},
+q AS (SELECT quantile_cont(log10_sale_price, 0.25) AS q1, quantile_cont(log10_sale_price, 0.75) AS q3 FROM market),
+f AS (SELECT q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
+SELECT q1, q3, iqr, lower, upper, pow(10, lower) AS lower_usd, pow(10, upper) AS upper_usd,
+       count(*) FILTER (WHERE log10_sale_price < lower OR log10_sale_price > upper) AS outliers,
+       (count(*) FILTER (WHERE log10_sale_price < lower OR log10_sale_price > upper)) / count(*) AS outlier_share
+FROM market, f WHERE log10_sale_price IS NOT NULL GROUP BY ALL""")
+
+TAX_CLASS_SHARES_SQL = _with_analysis("""WITH {analysis},
+c AS (SELECT borough_name, tax_class_at_present AS tax_class, count(*) AS rows FROM market
+      WHERE borough_name IS NOT NULL AND tax_class_at_present IS NOT NULL GROUP BY ALL),
+g AS (SELECT DISTINCT b.borough_name, t.tax_class FROM c b, c t)
+SELECT g.borough_name, g.tax_class, COALESCE(c.rows, 0) AS rows,
+       COALESCE(c.rows, 0) / sum(COALESCE(c.rows, 0)) OVER (PARTITION BY g.borough_name) AS share
+FROM g LEFT JOIN c ON g.borough_name = c.borough_name AND g.tax_class = c.tax_class""")

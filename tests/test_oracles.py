@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from parcelframe.oracles import ORACLE_SQL
-from parcelframe.plans import analysis, dashboard, feed, intake, strict
+from parcelframe.plans import analysis, dashboard, exploration, feed, intake, strict
 
 QUERIES = {
     "typed_sales": intake.typed_sales,
@@ -26,6 +26,10 @@ QUERIES = {
     "kpi_monthly": strict.kpi_monthly,
     "feed_validation": feed.feed_validation,
     "sales_feed_upsert": feed.sales_feed_upsert,
+    "monthly_volume_pivot": exploration.monthly_volume_pivot,
+    "log_outlier_report": exploration.log_outlier_report,
+    "tax_class_shares": exploration.tax_class_shares,
+    "neighborhood_market_map": dashboard.neighborhood_market_map,
 }
 
 
