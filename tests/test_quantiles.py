@@ -35,3 +35,18 @@ def test_midranks_match_pandas(spark):
     clean = clean.assign(r=clean.groupby("k")["v"].rank(method="average"))
     for row in clean.drop_duplicates(["k", "v"]).itertuples():
         assert got[(row.k, row.v)] == row.r
+
+
+def test_kpi_table_same_under_both_strategies(spark, data_root):
+    import os
+    from parcelframe.operators import kpis
+    from parcelframe.plans import inputs
+    from parcelframe.session import QUANTILE_STRATEGY_CONF
+    market = inputs.market(spark, os.path.join(data_root, "sf0.001"))
+    exact = sorted(map(tuple, kpis.kpi_borough_extended(market).collect()))
+    spark.conf.set(QUANTILE_STRATEGY_CONF, "ranked")
+    try:
+        ranked = sorted(map(tuple, kpis.kpi_borough_extended(market).collect()))
+    finally:
+        spark.conf.set(QUANTILE_STRATEGY_CONF, "aggregate")
+    assert ranked == exact
