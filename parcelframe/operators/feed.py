@@ -80,7 +80,8 @@ def release_changes(feed: DataFrame, late_days: int = 62) -> DataFrame:
     prev = F.lag(text).over(w)
     status = F.when(prev.isNull(), "new").when(prev == text, "same").otherwise("revised")
     sale_day = parse_timestamp("sale_date").cast("date")
-    received_day = F.to_date(F.col("received_at"))
+    # UTC calendar date of the arrival instant, whatever the session time zone.
+    received_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("received_at")) / 86400).cast("int"))
     late = F.coalesce(F.datediff(received_day, sale_day) > late_days, F.lit(False))
     rows = keyed.select("release_month", status.alias("status"), late.alias("late"))
     out = rows.groupBy("release_month").agg(

@@ -7,26 +7,59 @@ query they state and collected here by query name.
 
 from __future__ import annotations
 
-from parcelframe.plans import analysis, dashboard, exploration, feed, inputs, intake, strict
+from parcelframe.plans import analysis, dashboard, exploration, feed, inputs, intake, iqr, statistics, strict
 
 ORACLE_SQL = {
     "typed_sales": inputs.TYPED_SALES_SQL,
-    "analysis_table_build": analysis.ANALYSIS_TABLE_SQL,
-    "market_split": analysis.MARKET_SPLIT_SQL,
-    "headline_kpis": dashboard.HEADLINE_KPIS_SQL,
-    "kpi_borough_extended": dashboard.KPI_BOROUGH_EXTENDED_SQL,
-    "kpi_monthly_extended": dashboard.KPI_MONTHLY_EXTENDED_SQL,
+    "sale_features": intake.SALE_FEATURES_SQL,
+    "impute_year_built": intake.IMPUTE_YEAR_BUILT_SQL,
+    "clean_text_fields": intake.CLEAN_TEXT_FIELDS_SQL,
+    "class_labels": intake.CLASS_LABELS_SQL,
+    "unit_consistency": intake.UNIT_CONSISTENCY_SQL,
     "placeholder_counts": intake.PLACEHOLDER_COUNTS_SQL,
+    "blank_counts": intake.BLANK_COUNTS_SQL,
+    "null_counts": intake.NULL_COUNTS_SQL,
     "table_overview": intake.TABLE_OVERVIEW_SQL,
     "category_levels": intake.CATEGORY_LEVELS_SQL,
-    "unit_consistency": intake.UNIT_CONSISTENCY_SQL,
-    "impute_year_built": intake.IMPUTE_YEAR_BUILT_SQL,
+    "analysis_table_build": analysis.ANALYSIS_TABLE_SQL,
+    "market_split": analysis.MARKET_SPLIT_SQL,
+    "capped_values": analysis.CAPPED_VALUES_SQL,
+    "strict_clean_run": strict.STRICT_CLEAN_RUN_SQL,
+    "strict_dashboard_extract": strict.STRICT_DASHBOARD_EXTRACT_SQL,
     "kpi_borough": strict.KPI_BOROUGH_SQL,
+    "kpi_neighborhood": strict.KPI_NEIGHBORHOOD_SQL,
     "kpi_monthly": strict.KPI_MONTHLY_SQL,
-    "feed_validation": feed.FEED_VALIDATION_SQL,
-    "sales_feed_upsert": feed.SALES_FEED_UPSERT_SQL,
-    "monthly_volume_pivot": exploration.MONTHLY_VOLUME_PIVOT_SQL,
+    "strict_run_summary": strict.STRICT_RUN_SUMMARY_SQL,
+    "borough_breakdown": strict.BOROUGH_BREAKDOWN_SQL,
+    "dashboard_totals": strict.DASHBOARD_TOTALS_SQL,
+    "iqr_clean_run": iqr.IQR_CLEAN_RUN_SQL,
+    "quality_report": iqr.QUALITY_REPORT_SQL,
+    "headline_kpis": dashboard.HEADLINE_KPIS_SQL,
+    "kpi_borough_extended": dashboard.KPI_BOROUGH_EXTENDED_SQL,
+    "kpi_neighborhood_extended": dashboard.KPI_NEIGHBORHOOD_EXTENDED_SQL,
+    "kpi_building_class": dashboard.KPI_BUILDING_CLASS_SQL,
+    "kpi_monthly_extended": dashboard.KPI_MONTHLY_EXTENDED_SQL,
+    "kpi_borough_class": dashboard.KPI_BOROUGH_CLASS_SQL,
+    "neighborhood_market_map": dashboard.NEIGHBORHOOD_MARKET_MAP_SQL,
+    "central_tendency": exploration.CENTRAL_TENDENCY_SQL,
+    "spread_stats": exploration.SPREAD_STATS_SQL,
+    "distribution_shape": exploration.DISTRIBUTION_SHAPE_SQL,
     "log_outlier_report": exploration.LOG_OUTLIER_REPORT_SQL,
+    "unit_count_summary": exploration.UNIT_COUNT_SUMMARY_SQL,
+    "value_counts_top": exploration.VALUE_COUNTS_TOP_SQL,
+    "age_bin_medians": exploration.AGE_BIN_MEDIANS_SQL,
+    "borough_class_crosstab": exploration.BOROUGH_CLASS_CROSSTAB_SQL,
     "tax_class_shares": exploration.TAX_CLASS_SHARES_SQL,
-    "neighborhood_market_map": dashboard.NEIGHBORHOOD_MARKET_MAP_SQL,
+    "class_unit_price": exploration.CLASS_UNIT_PRICE_SQL,
+    "monthly_volume_pivot": exploration.MONTHLY_VOLUME_PIVOT_SQL,
+    "monthly_borough_trend": exploration.MONTHLY_BOROUGH_TREND_SQL,
+    "top_neighborhoods_per_borough": exploration.TOP_NEIGHBORHOODS_PER_BOROUGH_SQL,
+    "borough_level_order": exploration.BOROUGH_LEVEL_ORDER_SQL,
+    "age_price_correlation": statistics.AGE_PRICE_CORRELATION_SQL,
+    "partial_correlation": statistics.PARTIAL_CORRELATION_SQL,
+    "monthly_price_range": statistics.MONTHLY_PRICE_RANGE_SQL,
+    "segment_features": statistics.SEGMENT_FEATURES_SQL,
+    "forecast_baselines": statistics.FORECAST_BASELINES_SQL,
+    "feed_validation": feed.FEED_VALIDATION_SQL,
+    "sales_feed_upsert": feed.SALES_FEED_UPSERT_SQL,
 }

@@ -64,3 +64,11 @@ def _with_analysis(sql: str) -> str:
 MARKET_SPLIT_SQL = _with_analysis(MARKET_SPLIT_SQL)
 
 ANALYSIS_TABLE_SQL = _with_analysis("WITH {analysis} SELECT * FROM analysis")
+
+CAPPED_VALUES_SQL = _with_analysis("""WITH {analysis},
+p AS (SELECT quantile_cont(sale_price, 0.99) AS p99 FROM market)
+SELECT sale_price, residential_units, total_units,
+       CASE WHEN sale_price > p99 THEN p99 ELSE sale_price END AS capped_price,
+       CASE WHEN residential_units > 20 THEN 20 ELSE residential_units END AS capped_residential_units,
+       CASE WHEN total_units > 20 THEN 20 ELSE total_units END AS capped_total_units
+FROM market, p""")

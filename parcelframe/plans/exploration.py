@@ -124,3 +124,137 @@ g AS (SELECT DISTINCT b.borough_name, t.tax_class FROM c b, c t)
 SELECT g.borough_name, g.tax_class, COALESCE(c.rows, 0) AS rows,
        COALESCE(c.rows, 0) / sum(COALESCE(c.rows, 0)) OVER (PARTITION BY g.borough_name) AS share
 FROM g LEFT JOIN c ON g.borough_name = c.borough_name AND g.tax_class = c.tax_class""")
+
+_MEASURES_UNPIVOT = """long AS (
+  SELECT * FROM (SELECT sale_price, gross_square_feet, land_square_feet, building_age, price_per_sqft FROM market)
+  UNPIVOT (value FOR measure IN (sale_price, gross_square_feet, land_square_feet, building_age, price_per_sqft))),
+names AS (SELECT * FROM (VALUES ('sale_price', 1), ('gross_square_feet', 2), ('land_square_feet', 3),
+                                ('building_age', 4), ('price_per_sqft', 5)) AS t(measure, pos))"""
+
+CENTRAL_TENDENCY_SQL = _with_analysis("""WITH {analysis}, """ + _MEASURES_UNPIVOT + """,
+c AS (SELECT measure, value, count(*) AS n FROM long GROUP BY ALL),
+mo AS (SELECT measure, min(value) AS mode FROM c
+       WHERE (measure, n) IN (SELECT (measure, max(n)) FROM c GROUP BY measure) GROUP BY measure),
+s AS (SELECT measure, avg(value) AS mean, median(value) AS median FROM long GROUP BY measure)
+SELECT names.measure, round_even(mean * 100, 0) / 100 AS mean, round_even(median * 100, 0) / 100 AS median,
+       round_even(mode * 100, 0) / 100 AS mode, round_even(mean / median * 100, 0) / 100 AS mean_median_ratio
+FROM names LEFT JOIN s ON names.measure = s.measure LEFT JOIN mo ON names.measure = mo.measure""")
+
+SPREAD_STATS_SQL = _with_analysis("""WITH {analysis}, """ + _MEASURES_UNPIVOT + """,
+s AS (SELECT measure, min(value) AS mn, max(value) AS mx, stddev_samp(value) AS sd,
+             quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr,
+             quantile_cont(value, 0.99) / greatest(quantile_cont(value, 0.01), 1) AS tail
+      FROM long GROUP BY measure)
+SELECT names.measure, round_even(mn * 100, 0) / 100 AS min, round_even(mx * 100, 0) / 100 AS max,
+       round_even((mx - mn) * 100, 0) / 100 AS value_range, round_even(sd * 100, 0) / 100 AS std,
+       round_even(iqr * 100, 0) / 100 AS iqr, round_even(tail * 10, 0) / 10 AS p99_p1
+FROM names LEFT JOIN s ON names.measure = s.measure""")
+
+DISTRIBUTION_SHAPE_SQL = _with_analysis("""WITH {analysis}, """ + _MEASURES_UNPIVOT + """,
+s AS (SELECT measure, count(*) AS n, var_pop(value) AS v, skewness(value) AS sk, kurtosis(value) AS ku,
+             skewness(log10(greatest(value, 1e-6))) AS lsk, var_pop(log10(greatest(value, 1e-6))) AS lv
+      FROM long GROUP BY measure),
+t AS (SELECT measure,
+        CASE WHEN n < 3 THEN NULL WHEN v <= 0 THEN 0.0 ELSE sk END AS skew,
+        CASE WHEN n < 4 THEN NULL WHEN v <= 0 THEN 0.0 ELSE ku END AS kurt,
+        CASE WHEN n < 3 THEN NULL WHEN lv <= 0 THEN 0.0 ELSE lsk END AS lskew
+      FROM s)
+SELECT names.measure, round_even(skew * 1000, 0) / 1000 AS skewness, round_even(kurt * 1000, 0) / 1000 AS kurtosis,
+       round_even(lskew * 1000, 0) / 1000 AS log10_skew,
+       CASE WHEN skew > 2 THEN 'extremely right-skewed' WHEN skew > 1 THEN 'strongly right-skewed'
+            WHEN skew > 0.5 THEN 'moderately right-skewed' WHEN skew < -1 THEN 'strongly left-skewed'
+            WHEN skew < -0.5 THEN 'moderately left-skewed' ELSE 'approximately symmetric' END AS label
+FROM names LEFT JOIN t ON names.measure = t.measure""")
+
+UNIT_COUNT_SUMMARY_SQL = _with_analysis("""WITH {analysis},
+long AS (SELECT * FROM (SELECT CAST(residential_units AS DOUBLE) AS residential_units,
+                               CAST(commercial_units AS DOUBLE) AS commercial_units,
+                               CAST(total_units AS DOUBLE) AS total_units FROM market)
+         UNPIVOT (value FOR column_name IN (residential_units, commercial_units, total_units)))
+SELECT column_name, round_even(avg(value) * 100, 0) / 100 AS mean, round_even(median(value) * 100, 0) / 100 AS median,
+       round_even(stddev_samp(value) * 100, 0) / 100 AS std, round_even(min(value) * 100, 0) / 100 AS min,
+       round_even(max(value) * 100, 0) / 100 AS max
+FROM long GROUP BY column_name""")
+
+MONTHLY_BOROUGH_TREND_SQL = _with_analysis("""WITH {analysis}
+SELECT CAST(date_trunc('month', sale_date) AS DATE) AS period, borough_name, count(*) AS rows,
+       median(sale_price) AS median_price
+FROM market WHERE sale_date IS NOT NULL AND borough_name IS NOT NULL GROUP BY ALL""")
+
+_MARKET_MAP = """map AS (
+  SELECT * FROM (
+    SELECT borough_name, neighborhood, count(*) AS sales, median(sale_price) AS median_price,
+           median(price_per_sqft) AS median_price_per_sqft
+    FROM market WHERE sale_price IS NOT NULL AND price_per_sqft IS NOT NULL AND borough_name IS NOT NULL
+                  AND neighborhood IS NOT NULL GROUP BY ALL)
+  WHERE sales >= 50 AND median_price_per_sqft BETWEEN 50 AND 3000)"""
+
+TOP_NEIGHBORHOODS_PER_BOROUGH_SQL = _with_analysis("""WITH {analysis}, """ + _MARKET_MAP + """
+SELECT borough_name, CAST(rank AS INTEGER) AS rank, neighborhood, sales, median_price, median_price_per_sqft
+FROM (SELECT *, row_number() OVER (PARTITION BY borough_name ORDER BY median_price DESC, neighborhood) AS rank
+      FROM map) WHERE rank <= 2""")
+
+BOROUGH_LEVEL_ORDER_SQL = _with_analysis("""WITH {analysis},
+names AS (SELECT * FROM (VALUES ('Staten Island', 1), ('Bronx', 2), ('Queens', 3), ('Brooklyn', 4), ('Manhattan', 5))
+          AS t(borough_name, fixed_position)),
+p AS (SELECT quantile_cont(price_per_sqft, 0.99) AS p99 FROM market),
+s AS (SELECT borough_name, count(*) AS rows, median(log10_sale_price) AS median_log_price,
+             median(CASE WHEN price_per_sqft BETWEEN 20 AND p99 THEN price_per_sqft END) AS median_ppsf
+      FROM market, p WHERE borough_name IS NOT NULL GROUP BY borough_name)
+SELECT names.borough_name, CAST(fixed_position AS INTEGER) AS fixed_position, COALESCE(rows, 0) AS rows,
+       median_log_price, median_ppsf,
+       CAST(row_number() OVER (ORDER BY median_ppsf ASC NULLS LAST, names.borough_name) AS INTEGER) AS ppsf_position
+FROM names LEFT JOIN s ON names.borough_name = s.borough_name""")
+
+BOROUGH_CLASS_CROSSTAB_SQL = _with_analysis("""WITH {analysis},
+top AS (SELECT building_class_category, substr(building_class_category, 1, 22) AS class_label FROM (
+          SELECT building_class_category, count(*) AS n FROM market WHERE building_class_category IS NOT NULL
+          GROUP BY 1 ORDER BY n DESC, building_class_category LIMIT 5)),
+names AS (SELECT * FROM (VALUES ('Staten Island'), ('Bronx'), ('Queens'), ('Brooklyn'), ('Manhattan')) AS t(borough_name)),
+grid AS (SELECT DISTINCT borough_name, class_label FROM names, top),
+c AS (SELECT borough_name, class_label, count(*) AS rows FROM market JOIN top USING (building_class_category)
+      GROUP BY ALL)
+SELECT grid.borough_name, grid.class_label, COALESCE(c.rows, 0) AS rows
+FROM grid LEFT JOIN c ON grid.borough_name = c.borough_name AND grid.class_label = c.class_label""")
+
+CLASS_UNIT_PRICE_SQL = _with_analysis("""WITH {analysis},
+top AS (SELECT building_class_category FROM market WHERE building_class_category IS NOT NULL GROUP BY 1
+        ORDER BY count(*) DESC, building_class_category LIMIT 3),
+sub AS (SELECT * FROM market WHERE building_class_category IN (SELECT * FROM top) AND price_per_sqft IS NOT NULL),
+p AS (SELECT quantile_cont(price_per_sqft, 0.99) AS p99 FROM sub),
+k AS (SELECT sub.*, COALESCE(c.short_label, substr(building_class_category, 1, 15)) AS label
+      FROM sub CROSS JOIN p LEFT JOIN class_catalog c
+        ON c.category = regexp_replace(building_class_category, '^\\s+|\\s+$', '', 'g')
+      WHERE price_per_sqft BETWEEN 20 AND p99)
+SELECT borough_name, label, count(*) AS rows, median(price_per_sqft) AS median_ppsf
+FROM k WHERE borough_name IS NOT NULL GROUP BY ALL""")
+
+AGE_BIN_MEDIANS_SQL = _with_analysis("""WITH {analysis},
+b AS (SELECT *, ceil(building_age / 20) * 20 - 20 AS bin_lo FROM market
+      WHERE building_age IS NOT NULL AND sale_price IS NOT NULL AND borough_name IS NOT NULL
+        AND building_age > 0 AND building_age <= 160)
+SELECT 'all' AS scope, CAST(NULL AS VARCHAR) AS borough_name, CAST(bin_lo AS DOUBLE) AS bin_lo,
+       CAST(bin_lo + 20 AS DOUBLE) AS bin_hi, CAST(bin_lo + 10 AS DOUBLE) AS bin_mid, count(*) AS rows,
+       median(sale_price) AS median_price
+FROM b GROUP BY bin_lo
+UNION ALL
+SELECT 'borough', borough_name, CAST(bin_lo AS DOUBLE), CAST(bin_lo + 20 AS DOUBLE), CAST(bin_lo + 10 AS DOUBLE),
+       count(*), median(sale_price)
+FROM b GROUP BY borough_name, bin_lo""")
+
+VALUE_COUNTS_TOP_SQL = _with_analysis("""WITH {analysis},
+long AS (
+  SELECT 'borough_name' AS column_name, borough_name AS value, NULL::BIGINT AS num FROM market
+  UNION ALL SELECT 'building_class_category', regexp_replace(building_class_category, '^\\s+|\\s+$', '', 'g'), NULL
+            FROM market
+  UNION ALL SELECT 'tax_class_at_present', tax_class_at_present, NULL FROM market
+  UNION ALL SELECT 'residential_units', CAST(residential_units AS VARCHAR), residential_units FROM market
+  UNION ALL SELECT 'commercial_units', CAST(commercial_units AS VARCHAR), commercial_units FROM market
+  UNION ALL SELECT 'total_units', CAST(total_units AS VARCHAR), total_units FROM market),
+c AS (SELECT column_name, value, num, count(*) AS rows FROM long WHERE value IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, num NULLS LAST, value) AS rank,
+             count(*) OVER (PARTITION BY column_name) AS distinct_values FROM c),
+t AS (SELECT count(*) AS total FROM market)
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, rows, round_even(rows / total * 100 * 10, 0) / 10 AS pct,
+       distinct_values AS distinct
+FROM r, t WHERE rank <= 8""")

@@ -173,3 +173,52 @@ med AS (SELECT borough, median(year_built) AS m FROM typed
 SELECT typed.* REPLACE (CASE WHEN year_built IS NOT NULL AND year_built <> 0 THEN year_built ELSE med.m END
                         AS year_built)
 FROM typed LEFT JOIN med ON typed.borough = med.borough""")
+
+
+SALE_FEATURES_SQL = _with_typed("""WITH typed AS ({typed})
+SELECT *,
+  CASE borough WHEN 1 THEN 'Manhattan' WHEN 2 THEN 'Bronx' WHEN 3 THEN 'Brooklyn' WHEN 4 THEN 'Queens'
+               WHEN 5 THEN 'Staten Island' END AS borough_name,
+  CAST(year(sale_date) AS INTEGER) AS sale_year, CAST(month(sale_date) AS INTEGER) AS sale_month,
+  sale_price / gross_square_feet AS price_per_sqft,
+  CASE WHEN year(sale_date) - year_built < 0 THEN 0.0 ELSE year(sale_date) - year_built END AS building_age,
+  CASE WHEN month(sale_date) IN (12, 1, 2) THEN 'Winter' WHEN month(sale_date) IN (3, 4, 5) THEN 'Spring'
+       WHEN month(sale_date) IN (6, 7, 8) THEN 'Summer' WHEN month(sale_date) IN (9, 10, 11) THEN 'Fall'
+  END AS sale_season,
+  CASE WHEN sale_price > 0 AND sale_price <= 300000 THEN 'Low (<$300K)'
+       WHEN sale_price > 300000 AND sale_price <= 600000 THEN 'Mid-Low ($300K-$600K)'
+       WHEN sale_price > 600000 AND sale_price <= 1000000 THEN 'Mid-High ($600K-$1M)'
+       WHEN sale_price > 1000000 THEN 'High (>$1M)' END AS price_category
+FROM typed WHERE sale_price IS NOT NULL AND gross_square_feet IS NOT NULL AND gross_square_feet <> 0""")
+
+_COLLAPSE = "regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
+
+CLEAN_TEXT_FIELDS_SQL = _with_typed("""WITH typed AS ({typed})
+SELECT block, lot, sale_price, """ + ", ".join(
+    _COLLAPSE.format(c=c) + f" AS {c}" for c in ("neighborhood", "building_class_category", "address")) + """
+FROM typed""")
+
+CLASS_LABELS_SQL = """
+WITH t AS (
+  SELECT building_class_category AS category_text, count(*) AS rows FROM sales_raw
+  WHERE building_class_category IS NOT NULL GROUP BY 1)
+SELECT category_text, """ + _COLLAPSE.format(c="category_text") + """ AS label,
+       COALESCE(c.short_label, substr(category_text, 1, 15)) AS short_label, c.property_group, rows
+FROM t LEFT JOIN class_catalog c ON c.category = """ + _COLLAPSE.format(c="category_text")
+
+BLANK_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{c}' AS column_name, count(*) FILTER (WHERE regexp_full_match({c}, '\\s*')) "
+    f"AS blank_count FROM sales_raw) WHERE blank_count > 0"
+    for c in ("neighborhood", "building_class_category", "tax_class_at_present", "building_class_at_present",
+              "address", "building_class_at_time_of_sale"))
+
+
+def _null_counts_sql() -> str:
+    from parcelframe.schema import TYPED_COLUMNS
+    parts = [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+             f"(count(*) FILTER (WHERE {c} IS NULL)) / count(*) AS null_share FROM typed" for c in TYPED_COLUMNS]
+    return _with_typed("WITH typed AS ({typed}) SELECT * FROM (" + " UNION ALL ".join(parts)
+                       + ") WHERE null_count > 0")
+
+
+NULL_COUNTS_SQL = _null_counts_sql()

@@ -52,3 +52,28 @@ def iqr_clean_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.quality_report(clean_iqr(inputs.typed(spark, folder)))
+
+
+def _iqr_sql() -> str:
+    from parcelframe.plans.strict import _strict_sql
+    base = _strict_sql()
+    base = base[:base.index("b AS (")]
+    return base + """f AS (SELECT quantile_cont(gross_square_feet, 0.25) AS q1, quantile_cont(gross_square_feet, 0.75) AS q3
+      FROM s5),
+iqr AS (
+  SELECT s5.* , CAST(year(sale_date) AS DOUBLE) - year_built AS building_age,
+         sale_price / gross_square_feet AS price_per_sqft,
+         CAST(year(sale_date) AS INTEGER) AS sale_year, CAST(month(sale_date) AS INTEGER) AS sale_month
+  FROM s5, f WHERE gross_square_feet BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1))"""
+
+
+IQR_CLEAN_RUN_SQL = f"WITH {_iqr_sql()} SELECT * FROM iqr"
+
+QUALITY_REPORT_SQL = f"""WITH {_iqr_sql()}
+SELECT count(*) AS rows, 23 AS columns,
+       sum(""" + " + ".join(f"CAST({c} IS NULL AS BIGINT)" for c in TYPED_COLUMNS + [
+    "building_age", "price_per_sqft", "sale_year", "sale_month"]) + """) AS null_cells,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM iqr)) AS duplicate_rows,
+       min(sale_price) AS min_price, max(sale_price) AS max_price,
+       min(year_built) AS min_year_built, max(year_built) AS max_year_built
+FROM iqr"""

@@ -155,3 +155,64 @@ def run_statistics(spark: SparkSession, analysis: DataFrame, out_dir: str) -> Da
 
 def inference_models_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_statistics(spark, inputs.analysis(spark, folder), run_folder(spark, "statistics"))
+
+
+def _with_analysis(sql: str) -> str:
+    from parcelframe.plans.inputs import ANALYSIS_CTE
+    return sql.replace("{analysis}", ANALYSIS_CTE)
+
+
+_AGE_ROWS = """rows_ AS (
+  SELECT building_age AS x, log10_sale_price AS y, log10(gross_square_feet) AS z FROM market
+  WHERE building_age IS NOT NULL AND gross_square_feet IS NOT NULL AND log10_sale_price IS NOT NULL
+    AND building_age BETWEEN 0 AND 150 AND gross_square_feet > 100)"""
+
+AGE_PRICE_CORRELATION_SQL = _with_analysis("""WITH {analysis}, """ + _AGE_ROWS + """,
+r AS (SELECT x, y,
+        rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2.0 AS rx,
+        rank() OVER (ORDER BY y) + (count(*) OVER (PARTITION BY y) - 1) / 2.0 AS ry FROM rows_)
+SELECT count(*) AS rows,
+       CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0 THEN corr(x, y) END AS pearson,
+       CASE WHEN count(*) >= 2 AND stddev_samp(rx) > 0 AND stddev_samp(ry) > 0 THEN corr(rx, ry) END AS spearman
+FROM r""")
+
+PARTIAL_CORRELATION_SQL = _with_analysis("""WITH {analysis}, """ + _AGE_ROWS + """,
+c AS (SELECT count(*) AS rows, corr(x, y) AS r_xy, corr(x, z) AS r_xz, corr(y, z) AS r_yz FROM rows_)
+SELECT rows, r_xy, r_xz, r_yz,
+       CASE WHEN (1 - r_xz * r_xz) * (1 - r_yz * r_yz) > 0
+            THEN (r_xy - r_xz * r_yz) / sqrt((1 - r_xz * r_xz) * (1 - r_yz * r_yz)) END AS partial
+FROM c""")
+
+MONTHLY_PRICE_RANGE_SQL = _with_analysis("""WITH {analysis},
+m AS (SELECT CAST(month(sale_date) AS INTEGER) AS month, median(sale_price) AS med FROM market
+      WHERE sale_date IS NOT NULL GROUP BY 1 HAVING median(sale_price) IS NOT NULL)
+SELECT CAST(count(*) AS INTEGER) AS months, arg_min(month, (med, month)) AS min_month, min(med) AS min_median,
+       arg_max(month, (med, -month)) AS max_month, max(med) AS max_median,
+       (max(med) / min(med) - 1) * 100 AS range_pct
+FROM m""")
+
+SEGMENT_FEATURES_SQL = _with_analysis("""WITH {analysis}
+SELECT * FROM (
+  SELECT neighborhood, median(sale_price) AS median_price, median(price_per_sqft) AS median_ppsqft,
+         median(gross_square_feet) AS median_sqft, median(building_age) AS median_age, count(*) AS n_sales,
+         avg(CASE WHEN COALESCE(residential_units > 2, false) THEN 1.0 ELSE 0.0 END) AS share_multi
+  FROM market WHERE neighborhood IS NOT NULL GROUP BY neighborhood)
+WHERE median_price IS NOT NULL AND median_ppsqft IS NOT NULL AND median_sqft IS NOT NULL
+  AND median_age IS NOT NULL AND share_multi IS NOT NULL AND n_sales >= 50""")
+
+FORECAST_BASELINES_SQL = _with_analysis("""WITH {analysis},
+long AS (
+  SELECT CAST(date_trunc('month', sale_date) AS DATE) AS period, 'all' AS series, sale_price FROM market
+  WHERE sale_date >= DATE '2016-09-01' AND sale_date < DATE '2017-09-01'
+  UNION ALL
+  SELECT CAST(date_trunc('month', sale_date) AS DATE), borough_name, sale_price FROM market
+  WHERE sale_date >= DATE '2016-09-01' AND sale_date < DATE '2017-09-01' AND borough_name IS NOT NULL),
+med AS (SELECT series, period, median(sale_price) AS y,
+               (year(period) - 2016) * 12 + month(period) - 8 AS t FROM long GROUP BY ALL
+        HAVING median(sale_price) IS NOT NULL),
+full_ AS (SELECT series FROM med GROUP BY series HAVING count(*) = 12),
+s AS (SELECT * FROM med WHERE series IN (SELECT series FROM full_)),
+b AS (SELECT series, max(CASE WHEN t = 9 THEN y END) AS last_value, avg(y) AS train_mean FROM s WHERE t <= 9
+      GROUP BY series)
+SELECT s.series, period, CAST(t - 9 AS INTEGER) AS horizon, y AS actual, last_value, train_mean
+FROM s JOIN b USING (series) WHERE t > 9""")

@@ -209,7 +209,14 @@ strict AS (
                  WHEN 5 THEN 'Staten Island' END AS borough_name,
     CAST(year(sale_date) AS INTEGER) AS sale_year, CAST(month(sale_date) AS INTEGER) AS sale_month,
     sale_price / gross_square_feet AS price_per_sqft,
-    CASE WHEN year(sale_date) - year_built < 0 THEN 0.0 ELSE year(sale_date) - year_built END AS building_age
+    CASE WHEN year(sale_date) - year_built < 0 THEN 0.0 ELSE year(sale_date) - year_built END AS building_age,
+    CASE WHEN month(sale_date) IN (12, 1, 2) THEN 'Winter' WHEN month(sale_date) IN (3, 4, 5) THEN 'Spring'
+         WHEN month(sale_date) IN (6, 7, 8) THEN 'Summer' WHEN month(sale_date) IN (9, 10, 11) THEN 'Fall'
+    END AS sale_season,
+    CASE WHEN sale_price > 0 AND sale_price <= 300000 THEN 'Low (<$300K)'
+         WHEN sale_price > 300000 AND sale_price <= 600000 THEN 'Mid-Low ($300K-$600K)'
+         WHEN sale_price > 600000 AND sale_price <= 1000000 THEN 'Mid-High ($600K-$1M)'
+         WHEN sale_price > 1000000 THEN 'High (>$1M)' END AS price_category
   FROM s7)"""
 
 
@@ -235,3 +242,47 @@ SELECT sale_year, sale_month, round_even(median(sale_price) * 100, 0) / 100 AS m
 FROM strict WHERE sale_year IS NOT NULL GROUP BY sale_year, sale_month"""
 
 STRICT_ROW_COUNT_SQL = f"WITH {_strict_sql()} SELECT count(*) AS rows FROM strict"
+
+STRICT_CLEAN_RUN_SQL = f"WITH {_strict_sql()} SELECT * FROM strict"
+
+STRICT_DASHBOARD_EXTRACT_SQL = f"WITH {_strict_sql()} SELECT " + ", ".join(kpis.STRICT_EXTRACT_COLUMNS) + \
+    " FROM strict"
+
+KPI_NEIGHBORHOOD_SQL = f"""WITH {_strict_sql()},
+overall AS (SELECT median(sale_price) AS mp FROM strict),
+g AS (
+  SELECT borough_name, neighborhood,
+         round_even(median(sale_price) * 100, 0) / 100 AS median_sale_price,
+         round_even(median(price_per_sqft) * 100, 0) / 100 AS median_price_per_sqft,
+         count(sale_price) AS transaction_volume,
+         round_even(median(gross_square_feet) * 100, 0) / 100 AS avg_gross_sqft,
+         round_even(avg(building_age) * 100, 0) / 100 AS avg_building_age
+  FROM strict WHERE borough_name IS NOT NULL AND neighborhood IS NOT NULL GROUP BY ALL)
+SELECT g.*, round_even(median_sale_price / mp * 1000, 0) / 1000 AS affordability_index
+FROM g, overall WHERE transaction_volume >= 20"""
+
+STRICT_RUN_SUMMARY_SQL = f"""WITH {_strict_sql()}
+SELECT count(*) AS total_transactions, count(DISTINCT borough_name) AS boroughs,
+       count(DISTINCT neighborhood) AS neighborhoods, CAST(min(sale_date) AS DATE) AS first_sale_date,
+       CAST(max(sale_date) AS DATE) AS last_sale_date, median(sale_price) AS median_price,
+       median(price_per_sqft) AS median_ppsf, 26 AS columns
+FROM strict"""
+
+BOROUGH_BREAKDOWN_SQL = f"""WITH {_strict_sql()}
+SELECT borough_name, count(sale_price) AS sales, median(sale_price) AS median_price,
+       median(price_per_sqft) AS median_ppsf
+FROM strict WHERE borough_name IS NOT NULL GROUP BY borough_name"""
+
+DASHBOARD_TOTALS_SQL = f"""WITH {_strict_sql()},
+j AS (
+  SELECT strict.*, c.property_group FROM strict LEFT JOIN class_catalog c
+    ON c.category = regexp_replace(regexp_replace(building_class_category, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')),
+d AS (
+  SELECT 'borough' AS dimension, borough_name AS value, sale_price FROM j
+  UNION ALL SELECT 'property_group', property_group, sale_price FROM j
+  UNION ALL SELECT 'season', sale_season, sale_price FROM j
+  UNION ALL SELECT 'price_band', price_category, sale_price FROM j
+  UNION ALL SELECT 'quarter', 'Q' || CAST(quarter(sale_date) AS VARCHAR), sale_price FROM j)
+SELECT dimension, value, count(*) AS sales, round_even(COALESCE(sum(sale_price), 0) * 100, 0) / 100 AS total_price,
+       round_even(avg(sale_price) * 100, 0) / 100 AS mean_price
+FROM d WHERE value IS NOT NULL GROUP BY dimension, value"""
