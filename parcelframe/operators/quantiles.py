@@ -3,9 +3,9 @@
 Spark's ``percentile`` aggregate is exact and interpolates linearly, as
 pandas does, but its buffer holds every distinct value of a group, and the
 final merge of a group happens in one task.  That is fine for moderate
-groups and is the default ('aggregate' strategy).  For groups that may hold
-a large share of all rows (one neighborhood, one borough, or a global
-quantile over the whole table), the 'ranked' strategy selects order
+groups ('aggregate' strategy).  For groups that hold a large share of all
+rows (one neighborhood, one borough, or a global quantile over the whole
+table) and many distinct values, the 'ranked' strategy selects order
 statistics from cumulative counts instead:
 
 1. count rows per (keys, value), combined map-side before the shuffle;
@@ -15,6 +15,11 @@ statistics from cumulative counts instead:
    spans a whole key - and add each bucket's offset, computed on the small
    table of bucket totals.
 
+The default 'auto' strategy first estimates, with one HyperLogLog pass,
+the largest number of distinct values any group holds in any quantile
+column, and uses 'ranked' when it exceeds ``spark.parcelframe.quantileAutoLimit``
+(2,000,000 by default), else 'aggregate'.
+
 The same cumulative counts give midranks (ties share the mean rank) for the
 rank-based tests and Spearman correlations.
 """
@@ -26,7 +31,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelframe.session import quantile_strategy
+from parcelframe.session import quantile_auto_limit, quantile_strategy
 
 DEFAULT_BUCKETS = 16
 
@@ -148,7 +153,9 @@ def group_quantiles(df: DataFrame, keys: Iterable[str],
     keys = list(keys)
     aggs = list(aggs)
     strategy = strategy or quantile_strategy(df.sparkSession)
-    if strategy == "aggregate" or not quantiles:
+    if strategy == "auto" and quantiles:
+        strategy = choose_strategy(df, keys, [c for c, _ in quantiles.values()])
+    if strategy in ("aggregate", "auto") or not quantiles:
         qs = [F.percentile(_col(c), F.lit(float(p))).alias(a) for a, (c, p) in quantiles.items()]
         return df.groupBy(*keys).agg(*aggs, *qs)
     if strategy != "ranked":
@@ -168,6 +175,19 @@ def group_quantiles(df: DataFrame, keys: Iterable[str],
     return out.select(*keys, *[c for c in out.columns if c not in keys and c not in names], *names)
 
 
+def choose_strategy(df: DataFrame, keys: list[str], columns: list[Column | str]) -> str:
+    """'ranked' when some group may hold more distinct values than the auto limit, else 'aggregate'.
+
+    One aggregation of HyperLogLog sketches per (group, column); only the
+    largest estimate returns to the driver.
+    """
+    limit = quantile_auto_limit(df.sparkSession)
+    cols = list({str(_col(c)): _col(c) for c in columns}.values())
+    est = df.groupBy(*keys).agg(*[F.approx_count_distinct(c, 0.05).alias(f"__d{i}") for i, c in enumerate(cols)])
+    largest = est.agg(F.greatest(*[F.max(f"__d{i}") for i in range(len(cols))], F.lit(0)).alias("m")).first()
+    return "ranked" if largest is not None and (largest["m"] or 0) > limit else "aggregate"
+
+
 def scalar_quantiles(df: DataFrame, quantiles: Mapping[str, tuple[Column | str, float]],
                      aggs: Iterable[Column] = (), strategy: str | None = None) -> DataFrame:
     """One-row table of whole-table quantiles (and ``aggs``), for a broadcast cross join."""

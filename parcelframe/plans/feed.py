@@ -8,42 +8,101 @@ from pyspark.sql import functions as F
 from parcelframe.operators import feed as ops
 from parcelframe.plans import inputs
 from parcelframe.session import run_folder
-from parcelframe.sources.files import path_exists, write_parquet
+from parcelframe.sources.files import list_folders, path_exists, touch, write_parquet
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def with_period(rows: DataFrame) -> DataFrame:
+    """Add the partition column ``period``: first day of the typed sale month (null if unreadable).
+
+    A sale's identity includes its sale date, so all versions of a sale live
+    in one period partition.
+    """
+    from parcelframe.functions.dates import parse_timestamp
+    return rows.withColumn("period", F.trunc(parse_timestamp("sale_date").cast("date"), "month"))
+
+
+def touched_filter(periods: list) -> "F.Column":
+    """Predicate selecting the given period partitions (a None entry selects the null partition)."""
+    dated = [p for p in periods if p is not None]
+    cond = F.col("period").isin(*dated) if dated else F.lit(False)
+    if any(p is None for p in periods):
+        cond = cond | F.col("period").isNull()
+    return cond
+
+
+def replace_partitions(source: DataFrame, target: str) -> None:
+    """Overwrite only the ``period`` partitions present in ``source`` below ``target``."""
+    (source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("period").parquet(target))
+
+
+def staged_periods(spark: SparkSession, staging: str) -> list:
+    """Periods present in a staged, period-partitioned folder, read from its partition folder names."""
+    import datetime as dt
+    out = []
+    for name in list_folders(spark, staging):
+        if name.startswith("period="):
+            value = name.split("=", 1)[1]
+            out.append(None if value == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(value))
+    return out
+
+
+def apply_rows(spark: SparkSession, rows: DataFrame, table_dir: str, step: str) -> list:
+    """Merge ``rows`` into the period-partitioned table at ``table_dir/state``, exactly once.
+
+    Only the periods the rows touch are read and rewritten: the old rows come
+    from a semi join on the partition column with the rows' distinct periods,
+    which Spark turns into partition pruning of the state scan.  The merged
+    partitions are first written to ``staging/<step>`` (a pure function of
+    the state before this step and the rows); the state is then overwritten
+    from that copy, and the marker ``applied/<step>`` records the step.  A
+    restart skips applied steps, re-copies a committed staging folder and
+    recomputes an uncommitted one, so no row is applied twice or lost.
+    Returns the touched periods.
+    """
+    state = f"{table_dir}/state"
+    staging = f"{table_dir}/staging/{step}"
+    marker = f"{table_dir}/applied/{step}"
+    if path_exists(spark, marker):
+        return []
+    if not _committed(spark, staging):
+        tagged = with_period(rows)
+        batch = tagged.drop("period").withColumn("versions", F.lit(1).cast("bigint"))
+        if path_exists(spark, state):
+            touched = tagged.select("period").distinct()
+            stored = spark.read.parquet(state)
+            old = stored.join(F.broadcast(touched.where(F.col("period").isNotNull())), "period", "left_semi")
+            old = old.unionByName(stored.where(F.col("period").isNull()))
+            batch = old.drop("period").unionByName(batch)
+        write_parquet(with_period(ops.merge_latest(batch)), staging, partition_by=["period"])
+    replace_partitions(spark.read.parquet(staging), state)
+    touch(spark, marker)
+    return staged_periods(spark, staging)
+
+
 def run_feed_merge(spark: SparkSession, feed: DataFrame, table_dir: str, validate: bool = False) -> DataFrame:
-    """Apply each release, oldest first, as a merge into the stored sales table.
-
-    The table after release r is written to ``state/release_<r>`` and is a
-    pure function of the table after the previous release and release r's
-    rows.  A restart resumes after the last committed release (one whose
-    folder holds ``_SUCCESS``), so no release is applied twice or skipped,
-    and an older arrival never replaces a newer one (latest ``received_at``
-    wins inside the merge).  With ``validate``, failing rows are written to
-    ``quarantine`` and only valid rows are merged.
+    """Apply each release, oldest first, as a merge into the stored current-sales table.
+
+    The table is partitioned by sale month, and each release rewrites only
+    the months it touches (see :func:`apply_rows`).  Within a merge the
+    latest ``received_at`` wins, so an older arrival never replaces a newer
+    one.  With ``validate``, failing rows are written to ``quarantine`` and
+    only valid rows are merged.
     """
     rows = feed.select(*ops.FEED_COLUMNS)
     if validate:
         rows, failures = ops.split_valid(rows)
         write_parquet(failures, f"{table_dir}/quarantine")
     releases = sorted(r[0] for r in rows.select("release_month").distinct().collect())
-    state = None
     for release in releases:
-        target = f"{table_dir}/state/release_{release}"
-        if not _committed(spark, target):
-            batch = rows.where(F.col("release_month") == release)
-            merged = ops.merge_latest(batch if state is None else state.unionByName(
-                batch.withColumn("versions", F.lit(1).cast("bigint"))))
-            write_parquet(merged, target)
-        state = spark.read.parquet(target)
-    if state is None:
+        apply_rows(spark, rows.where(F.col("release_month") == release), table_dir, f"release_{release}")
+    if not path_exists(spark, f"{table_dir}/state"):
         return ops.current_sales(rows)
-    write_parquet(state, f"{table_dir}/current")
-    return spark.read.parquet(f"{table_dir}/current")
+    return spark.read.parquet(f"{table_dir}/state").select(*ops.FEED_COLUMNS, "versions")
 
 
 def sales_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 QUANTILE_STRATEGY_CONF = "spark.parcelframe.quantileStrategy"
+QUANTILE_AUTO_LIMIT_CONF = "spark.parcelframe.quantileAutoLimit"
 
 
 def build_session(master: str | None = None, app: str = "parcelframe",
@@ -72,5 +73,10 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def quantile_strategy(spark: SparkSession) -> str:
-    """How exact quantiles are computed: 'aggregate' or 'ranked' (see operators.quantiles)."""
-    return spark.conf.get(QUANTILE_STRATEGY_CONF, "aggregate")
+    """How exact quantiles are computed: 'auto', 'aggregate' or 'ranked' (see operators.quantiles)."""
+    return spark.conf.get(QUANTILE_STRATEGY_CONF, "auto")
+
+
+def quantile_auto_limit(spark: SparkSession) -> int:
+    """Largest estimated distinct count per group that 'auto' still gives to the aggregate."""
+    return int(spark.conf.get(QUANTILE_AUTO_LIMIT_CONF, "2000000"))

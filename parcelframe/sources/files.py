@@ -35,6 +35,14 @@ def list_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (and its parent folders), overwriting any earlier one."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(jpath, True).close()
+
+
 def _require(spark: SparkSession, path: str) -> None:
     if not path_exists(spark, path):
         raise FileNotFoundError(f"input not found: {path}")

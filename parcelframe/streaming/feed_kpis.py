@@ -1,16 +1,17 @@
 """Streaming monthly price KPIs over the sales feed.
 
-Each micro-batch is merged into a stored table of current sales (latest
-arrival per sale wins, so re-sent and revised sales replace earlier
-versions), and only the months the batch touches are recomputed from the
-merged table; other months are carried over from the previous KPI table.
-Late sales simply touch an old month - there is no watermark and nothing
+Each micro-batch is merged into a stored table of current sales,
+partitioned by sale month (latest arrival per sale wins, so re-sent and
+revised sales replace earlier versions).  Only the months the batch touches
+are read, merged and rewritten, and only their KPI rows are recomputed;
+late sales simply touch an old month - there is no watermark and nothing
 is dropped.
 
-Exactly once: batch b's state and KPI folders are pure functions of batch
-b's rows and batch b-1's committed folders, and are skipped when already
-committed.  Spark's checkpoint replays an unfinished batch with the same id
-and rows after a restart, so nothing is counted twice or lost.
+Exactly once: the merge of batch b is staged under the batch id and marked
+applied when both the state and the KPI table have been replaced (see
+``plans.feed.apply_rows``).  Spark's checkpoint replays an unfinished batch
+with the same id and rows after a restart, and an applied batch is
+skipped, so nothing is counted twice or lost.
 """
 
 from __future__ import annotations
@@ -19,43 +20,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.operators import feed as ops
-from parcelframe.sources.files import list_folders, path_exists, write_parquet
+from parcelframe.plans.feed import apply_rows, replace_partitions, staged_periods, touched_filter
+from parcelframe.sources.files import path_exists, touch, write_parquet
 
-
-def _latest_committed(spark: SparkSession, root: str, before: int) -> str | None:
-    """The committed batch folder with the highest id below ``before``."""
-    ids = sorted((int(n.split("_")[1]) for n in list_folders(spark, root) if n.startswith("batch_")),
-                 reverse=True)
-    for b in ids:
-        path = f"{root}/batch_{b:09d}"
-        if b < before and path_exists(spark, f"{path}/_SUCCESS"):
-            return path
-    return None
+KPI_SCHEMA = "period date, median_sale_price double, transaction_volume bigint, total_sales_value double"
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    state_dir = f"{out_dir}/state/batch_{batch_id:09d}"
-    kpi_dir = f"{out_dir}/kpis/batch_{batch_id:09d}"
-    if path_exists(spark, f"{kpi_dir}/_SUCCESS"):
+    step = f"batch_{batch_id:09d}"
+    if path_exists(spark, f"{out_dir}/kpi_applied/{step}"):
         return
-    rows = batch.select(*ops.FEED_COLUMNS).withColumn("versions", F.lit(1).cast("bigint"))
-    prev_state = _latest_committed(spark, f"{out_dir}/state", batch_id)
-    if not path_exists(spark, f"{state_dir}/_SUCCESS"):
-        merged_in = rows if prev_state is None else spark.read.parquet(prev_state).unionByName(rows)
-        write_parquet(ops.merge_latest(merged_in), state_dir)
-    state = spark.read.parquet(state_dir)
-    touched = (ops.typed_price_date(rows).where(F.col("__date").isNotNull())
-               .select(F.trunc(F.col("__date").cast("date"), "month").alias("period")).distinct())
-    touched_state = (ops.typed_price_date(state)
-                     .withColumn("__period", F.trunc(F.col("__date").cast("date"), "month"))
-                     .join(touched.withColumnRenamed("period", "__period"), "__period", "left_semi")
-                     .drop("__price", "__date", "__period"))
-    fresh = ops.monthly_price_kpis(touched_state)
-    prev_kpi = _latest_committed(spark, f"{out_dir}/kpis", batch_id)
-    if prev_kpi is not None:
-        kept = spark.read.parquet(prev_kpi).join(touched, "period", "left_anti")
-        fresh = kept.unionByName(fresh)
-    write_parquet(fresh.coalesce(1), kpi_dir)
+    rows = batch.select(*ops.FEED_COLUMNS)
+    apply_rows(spark, rows, out_dir, step)
+    periods = staged_periods(spark, f"{out_dir}/staging/{step}")
+    state = spark.read.parquet(f"{out_dir}/state").where(touched_filter(periods))
+    fresh = ops.monthly_price_kpis(state.drop("period")).withColumn("present", F.lit(True))
+    # Touched months left without qualifying sales get an absent-marker row, so
+    # the partition overwrite also clears their earlier figures.
+    touched = spark.createDataFrame([(p,) for p in periods if p is not None], "period date")
+    empty = (touched.join(fresh.select("period"), "period", "left_anti")
+             .select("period", F.lit(None).cast("double").alias("median_sale_price"),
+                     F.lit(0).cast("bigint").alias("transaction_volume"),
+                     F.lit(None).cast("double").alias("total_sales_value"), F.lit(False).alias("present")))
+    staged = f"{out_dir}/kpi_staging/{step}"
+    write_parquet(fresh.unionByName(empty).coalesce(1), staged)
+    replace_partitions(spark.read.parquet(staged), f"{out_dir}/kpis")
+    touch(spark, f"{out_dir}/kpi_applied/{step}")
+
+
+def read_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
+    if not path_exists(spark, f"{out_dir}/kpis"):
+        return spark.createDataFrame([], KPI_SCHEMA)
+    return (spark.read.parquet(f"{out_dir}/kpis").where("present")
+            .select("period", "median_sale_price", "transaction_volume", "total_sales_value").orderBy("period"))
 
 
 def run_feed_kpi_stream(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str = "*.parquet",
@@ -75,11 +72,7 @@ def run_feed_kpi_stream(spark: SparkSession, source_dir: str, out_dir: str, file
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    latest = _latest_committed(spark, f"{out_dir}/kpis", 1 << 30)
-    if latest is None:
-        return spark.createDataFrame([], "period date, median_sale_price double, transaction_volume bigint, "
-                                         "total_sales_value double")
-    return spark.read.parquet(latest).orderBy("period")
+    return read_kpis(spark, out_dir)
 
 
 def feed_monthly_kpis_stream(spark: SparkSession, folder: str) -> DataFrame:

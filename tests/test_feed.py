@@ -40,12 +40,17 @@ def test_merge_latest_wins_and_counts_versions(spark):
 
 
 def test_release_merge_is_restartable(spark, scratch):
+    from parcelframe.plans.feed import apply_rows, with_period
     feed = feed_rows(spark, ROWS)
     whole = sorted(map(tuple, ops.current_sales(feed).collect()))
     table = os.path.join(scratch, "table")
-    # Simulate a stop after the first release: only its state is committed.
-    write_parquet(ops.merge_latest(feed.where(F.col("release_month") == "2016-10")),
-                  f"{table}/state/release_2016-10")
+    # A run that stopped after the first release.
+    run_feed_merge(spark, feed.where(F.col("release_month") == "2016-10"), table)
+    # A stop after the second release was staged but before the table was replaced.
+    second = with_period(ops.merge_latest(
+        spark.read.parquet(f"{table}/state").drop("period").unionByName(
+            feed.where(F.col("release_month") == "2016-11").withColumn("versions", F.lit(1).cast("bigint")))))
+    write_parquet(second, f"{table}/staging/release_2016-11", partition_by=["period"])
     resumed = sorted(map(tuple, run_feed_merge(spark, feed, table).collect()))
     assert resumed == whole
     again = sorted(map(tuple, run_feed_merge(spark, feed, table).collect()))
