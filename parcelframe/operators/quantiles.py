@@ -175,12 +175,35 @@ def group_quantiles(df: DataFrame, keys: Iterable[str],
     return out.select(*keys, *[c for c in out.columns if c not in keys and c not in names], *names)
 
 
+SMALL_INPUT_BYTES = 64 << 20
+SMALL_INPUT_FILES = 64
+
+
+def small_input(df: DataFrame) -> bool:
+    """True when ``df`` reads a few files totalling under 64 MB, or no files (data built in memory).
+
+    Such an input cannot hold a group with millions of distinct values, so
+    the sketch pass is skipped.  Inputs of many files are never sized
+    file by file.
+    """
+    from parcelframe.sources.files import file_sizes
+    files = df.inputFiles()
+    if not files:
+        return True
+    if len(files) > SMALL_INPUT_FILES:
+        return False
+    return sum(file_sizes(df.sparkSession, files)) < SMALL_INPUT_BYTES
+
+
 def choose_strategy(df: DataFrame, keys: list[str], columns: list[Column | str]) -> str:
     """'ranked' when some group may hold more distinct values than the auto limit, else 'aggregate'.
 
-    One aggregation of HyperLogLog sketches per (group, column); only the
-    largest estimate returns to the driver.
+    Small inputs go straight to the aggregate.  Otherwise one aggregation of
+    HyperLogLog sketches per (group, column) runs, and only the largest
+    estimate returns to the driver.
     """
+    if small_input(df):
+        return "aggregate"
     limit = quantile_auto_limit(df.sparkSession)
     cols = list({str(_col(c)): _col(c) for c in columns}.values())
     est = df.groupBy(*keys).agg(*[F.approx_count_distinct(c, 0.05).alias(f"__d{i}") for i, c in enumerate(cols)])

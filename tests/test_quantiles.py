@@ -50,3 +50,21 @@ def test_kpi_table_same_under_both_strategies(spark, data_root):
     finally:
         spark.conf.set(QUANTILE_STRATEGY_CONF, "aggregate")
     assert ranked == exact
+
+
+def test_auto_strategy_switches_on_distinct_count(spark):
+    from parcelframe.operators.quantiles import choose_strategy
+    from parcelframe.session import QUANTILE_AUTO_LIMIT_CONF
+    import parcelframe.operators.quantiles as q
+    df = spark.range(50000).selectExpr("id % 3 as k", "cast(id as double) as v")
+    assert choose_strategy(df, ["k"], ["v"]) == "aggregate"
+    old = q.small_input
+    q.small_input = lambda frame: False
+    spark.conf.set(QUANTILE_AUTO_LIMIT_CONF, "1000")
+    try:
+        assert choose_strategy(df, ["k"], ["v"]) == "ranked"
+        assert sorted(map(tuple, group_quantiles(df, ["k"], {"m": ("v", 0.5)}).collect())) == \
+            sorted(map(tuple, group_quantiles(df, ["k"], {"m": ("v", 0.5)}, strategy="aggregate").collect()))
+    finally:
+        q.small_input = old
+        spark.conf.set(QUANTILE_AUTO_LIMIT_CONF, "2000000")
