@@ -19,12 +19,13 @@ def parse_timestamp(col: Column | str) -> Column:
     """
     s = strip(F.col(col) if isinstance(col, str) else col)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, _TS_PATTERN, i).cast("int")
+    def part(pos: int, length: int) -> Column:
+        # The pattern check fixes every field's position.
+        return F.substring(s, pos, length).cast("int")
 
     return F.when(s.rlike(_TS_PATTERN),
-                  F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5),
-                                           part(6).cast("decimal(8,6)")))
+                  F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                           part(18, 2).cast("decimal(8,6)")))
 
 
 def month_start(col: Column | str) -> Column:

@@ -15,7 +15,7 @@ WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
 
 def _clean(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return strip(F.regexp_replace(c, ",", ""))
+    return strip(F.replace(c, F.lit(","), F.lit("")))
 
 
 def parse_double(col: Column | str) -> Column:

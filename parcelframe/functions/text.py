@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_WS = r"^\s+|\s+$"
+# The characters Java's regex class \s matches: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
 
 
 def strip(col: Column | str) -> Column:
     """Remove white space (spaces, tabs, line breaks) from both ends; null stays null."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_WS, "")
+    return F.trim(F.col(col) if isinstance(col, str) else col, F.lit(WHITESPACE))
 
 
 def collapse_spaces(col: Column | str) -> Column:

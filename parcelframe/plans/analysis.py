@@ -19,7 +19,7 @@ def build_analysis_table(spark: SparkSession, raw_path: str, out_path: str) -> D
     from parcelframe.operators.cleaning import typed_sales
     from parcelframe.operators.features import analysis_table
     from parcelframe.sources.files import read_sales_raw
-    write_parquet(typed_sales(read_sales_raw(spark, raw_path)), f"{out_path}_typed")
+    write_parquet(typed_sales(inputs.spread(read_sales_raw(spark, raw_path))), f"{out_path}_typed")
     write_parquet(analysis_table(spark.read.parquet(f"{out_path}_typed")), out_path)
     return spark.read.parquet(out_path)
 

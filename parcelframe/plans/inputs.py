@@ -47,9 +47,20 @@ def raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_sales_raw(spark, table_path(folder, "sales_raw"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
+
+    A raw file stored as one or two large row groups would otherwise be parsed
+    by one or two tasks.  Inputs of many files already have more partitions
+    than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores // 2 else df
+
+
 def typed(spark: SparkSession, folder: str) -> DataFrame:
     return materialized(spark, table_path(folder, "sales_raw"), "typed",
-                        lambda: typed_sales(raw(spark, folder)))
+                        lambda: typed_sales(spread(raw(spark, folder))))
 
 
 def analysis(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ class IqrRun:
 def run_iqr_job(spark: SparkSession, raw_path: str, out_dir: str) -> IqrRun:
     """Audit the typed rows, clean, write the CSV folder, and report quality figures of the output."""
     raw = read_sales_raw(spark, raw_path)
-    write_parquet(typed_sales(raw), f"{out_dir}/typed")
+    write_parquet(typed_sales(inputs.spread(raw)), f"{out_dir}/typed")
     typed = spark.read.parquet(f"{out_dir}/typed")
     write_parquet(profiling.schema_audit(typed).coalesce(1), f"{out_dir}/audit/schema")
     write_parquet(profiling.null_counts(typed).coalesce(1), f"{out_dir}/audit/nulls")

@@ -120,7 +120,7 @@ def run_strict_job(spark: SparkSession, raw_path: str, out_dir: str, fmt: str =
     per group) and are written as single CSV files.
     """
     raw = read_raw_csv(spark, raw_path) if fmt == "csv" else read_sales_raw(spark, raw_path)
-    write_parquet(typed_sales(raw), f"{out_dir}/typed")
+    write_parquet(typed_sales(inputs.spread(raw)), f"{out_dir}/typed")
     typed = spark.read.parquet(f"{out_dir}/typed")
     write_parquet(clean_strict(typed), f"{out_dir}/cleaned")
     cleaned = spark.read.parquet(f"{out_dir}/cleaned")
