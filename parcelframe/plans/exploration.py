@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelframe.operators import explore, inference, kpis
 from parcelframe.plans import inputs
+from parcelframe.plans.outputs import write_all
 from parcelframe.session import run_folder
 from parcelframe.sources.files import write_parquet
 
@@ -46,10 +47,10 @@ def run_eda(spark: SparkSession, analysis: DataFrame, catalog: DataFrame, out_di
     from pyspark.sql import functions as F
     write_parquet(analysis.where(F.col("is_market_sale")), f"{out_dir}/_market")
     market = spark.read.parquet(f"{out_dir}/_market")
-    index = []
-    for name, table in eda_tables(market, catalog).items():
-        write_parquet(table.coalesce(1), f"{out_dir}/{name}")
-        index.append((name, spark.read.parquet(f"{out_dir}/{name}").count()))
+    tables = eda_tables(market, catalog)
+    write_all(spark, {name: (lambda t=table, n=name: write_parquet(t.coalesce(1), f"{out_dir}/{n}"))
+               for name, table in tables.items()})
+    index = [(name, spark.read.parquet(f"{out_dir}/{name}").count()) for name in tables]
     return spark.createDataFrame(index, "table string, rows bigint")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelframe.operators import forecast, inference, segments
 from parcelframe.operators.regression import PriceModels
 from parcelframe.plans import inputs
+from parcelframe.plans.outputs import write_all
 from parcelframe.session import run_folder
 from parcelframe.sources.files import write_parquet
 
@@ -146,10 +147,9 @@ def run_statistics(spark: SparkSession, analysis: DataFrame, out_dir: str) -> Da
         "cluster_profile": segments.cluster_profile(seg.features, seg.clusters),
         "cluster_exemplars": segments.cluster_exemplars(seg.features, seg.clusters),
     }
-    index = []
-    for name, table in tables.items():
-        write_parquet(table.coalesce(1), f"{out_dir}/{name}")
-        index.append((name, spark.read.parquet(f"{out_dir}/{name}").count()))
+    write_all(spark, {name: (lambda t=table, n=name: write_parquet(t.coalesce(1), f"{out_dir}/{n}"))
+               for name, table in tables.items()})
+    index = [(name, spark.read.parquet(f"{out_dir}/{name}").count()) for name in tables]
     return spark.createDataFrame(index, "table string, rows bigint")
 
 

@@ -21,6 +21,7 @@ from parcelframe.operators.cleaning import (drop_blank, drop_duplicates, drop_mi
 from parcelframe.operators.features import sale_features
 from parcelframe.operators.quantiles import scalar_quantiles
 from parcelframe.plans import inputs
+from parcelframe.plans.outputs import write_all
 from parcelframe.session import run_folder
 from parcelframe.sources.files import read_raw_csv, read_sales_raw, write_csv, write_parquet
 
@@ -124,13 +125,16 @@ def run_strict_job(spark: SparkSession, raw_path: str, out_dir: str, fmt: str =
     typed = spark.read.parquet(f"{out_dir}/typed")
     write_parquet(clean_strict(typed), f"{out_dir}/cleaned")
     cleaned = spark.read.parquet(f"{out_dir}/cleaned")
-    write_csv(cleaned, f"{out_dir}/cleaned_csv")
-    write_csv(kpis.kpi_borough(cleaned).coalesce(1), f"{out_dir}/kpi_borough")
-    write_csv(kpis.kpi_neighborhood(cleaned).coalesce(1), f"{out_dir}/kpi_neighborhood")
-    write_csv(kpis.kpi_monthly(cleaned).coalesce(1), f"{out_dir}/kpi_monthly")
-    write_csv(kpis.strict_dashboard_extract(cleaned), f"{out_dir}/dashboard_extract")
-    write_parquet(cleaning_funnel(typed, cleaned).coalesce(1), f"{out_dir}/cleaning_funnel")
-    write_parquet(kpis.strict_run_summary(cleaned).coalesce(1), f"{out_dir}/run_summary")
+    write_all(spark, {
+        "cleaned_csv": lambda: write_csv(cleaned, f"{out_dir}/cleaned_csv"),
+        "kpi_borough": lambda: write_csv(kpis.kpi_borough(cleaned).coalesce(1), f"{out_dir}/kpi_borough"),
+        "kpi_neighborhood": lambda: write_csv(kpis.kpi_neighborhood(cleaned).coalesce(1),
+                                              f"{out_dir}/kpi_neighborhood"),
+        "kpi_monthly": lambda: write_csv(kpis.kpi_monthly(cleaned).coalesce(1), f"{out_dir}/kpi_monthly"),
+        "extract": lambda: write_csv(kpis.strict_dashboard_extract(cleaned), f"{out_dir}/dashboard_extract"),
+        "funnel": lambda: write_parquet(cleaning_funnel(typed, cleaned).coalesce(1), f"{out_dir}/cleaning_funnel"),
+        "summary": lambda: write_parquet(kpis.strict_run_summary(cleaned).coalesce(1), f"{out_dir}/run_summary"),
+    })
     return StrictRun(cleaned, spark.read.parquet(f"{out_dir}/cleaning_funnel"),
                      spark.read.parquet(f"{out_dir}/run_summary"), out_dir)
 
