@@ -56,13 +56,16 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
 
 
 def cumulative_counts(counts: DataFrame, keys: list[str], value: str, weight: str | list[str],
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      buckets: int | None = None) -> DataFrame:
     """Add, per weight column w, ``_below_w`` (weight of smaller values in the same key)
     and ``_total_w``; with a single weight given as a string, ``_below`` and ``_total``.
 
     ``counts`` holds one row per (keys, value) with a non-null value.  See the
-    module docstring for the plan.
+    module docstring for the plan.  ``buckets`` defaults to one bucket per key
+    for small inputs (no sketch pass needed) and ``DEFAULT_BUCKETS`` otherwise.
     """
+    if buckets is None:
+        buckets = 1 if small_input(counts) else DEFAULT_BUCKETS
     weights = [weight] if isinstance(weight, str) else list(weight)
     single = isinstance(weight, str)
 
@@ -105,7 +108,7 @@ def value_counts(df: DataFrame, keys: list[str], value: Column | str, name: str
 
 
 def midranks(df: DataFrame, keys: list[str], value: Column | str, name: str = "_v",
-             buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+             buckets: int | None = None) -> DataFrame:
     """Per key, one row per distinct value: ``_n`` (ties), ``_below``, ``_total``, ``midrank``.
 
     midrank = rows below + (ties + 1) / 2, the mean of the 1-based ranks the ties occupy.
@@ -116,7 +119,7 @@ def midranks(df: DataFrame, keys: list[str], value: Column | str, name: str = "_
 
 
 def _ranked(df: DataFrame, keys: list[str], value: Column | str,
-            probs: Mapping[str, float], buckets: int) -> DataFrame:
+            probs: Mapping[str, float], buckets: int | None) -> DataFrame:
     counts = value_counts(df, keys, value)
     cum = cumulative_counts(counts, keys, "_v", "_n", buckets)
     hits = []
@@ -143,7 +146,7 @@ def _ranked(df: DataFrame, keys: list[str], value: Column | str,
 def group_quantiles(df: DataFrame, keys: Iterable[str],
                     quantiles: Mapping[str, tuple[Column | str, float]],
                     aggs: Iterable[Column] = (), strategy: str | None = None,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Group ``df`` by ``keys`` and compute exact linear-interpolation quantiles plus ``aggs``.
 
     ``quantiles`` maps an output name to (column, probability).  Nulls are
