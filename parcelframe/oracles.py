@@ -62,4 +62,21 @@ ORACLE_SQL = {
     "forecast_baselines": statistics.FORECAST_BASELINES_SQL,
     "feed_validation": feed.FEED_VALIDATION_SQL,
     "sales_feed_upsert": feed.SALES_FEED_UPSERT_SQL,
+    "raw_audit_snapshot": intake.RAW_AUDIT_SNAPSHOT_SQL,
+    "sales_csv_roundtrip": intake.SALES_CSV_ROUNDTRIP_SQL,
+    "schema_audit": intake.SCHEMA_AUDIT_SQL,
+    "describe_columns": intake.DESCRIBE_COLUMNS_SQL,
+    "top_class_rows": analysis.TOP_CLASS_ROWS_SQL,
+    "dashboard_publish": dashboard.DASHBOARD_PUBLISH_SQL,
+    "neighborhood_rankings": dashboard.NEIGHBORHOOD_RANKINGS_SQL,
+    "feed_release_changes": feed.FEED_RELEASE_CHANGES_SQL,
+    "feed_monthly_kpis_stream": feed.FEED_MONTHLY_KPIS_SQL,
+    "feed_monthly_kpis_batch": feed.FEED_MONTHLY_KPIS_SQL,
+    "spearman_matrix": exploration.SPEARMAN_MATRIX_SQL,
+    "price_correlations": exploration.PRICE_CORRELATIONS_SQL,
+    "loglog_correlation": exploration.LOGLOG_CORRELATION_SQL,
+    "box_stats": exploration.BOX_STATS_SQL,
+    "histograms": exploration.HISTOGRAMS_SQL,
+    "segment_matrix": statistics.SEGMENT_MATRIX_SQL,
+    "borough_breakdown_market": strict.BOROUGH_BREAKDOWN_MARKET_SQL,
 }

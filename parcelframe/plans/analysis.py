@@ -72,3 +72,8 @@ SELECT sale_price, residential_units, total_units,
        CASE WHEN residential_units > 20 THEN 20 ELSE residential_units END AS capped_residential_units,
        CASE WHEN total_units > 20 THEN 20 ELSE total_units END AS capped_total_units
 FROM market, p""")
+
+TOP_CLASS_ROWS_SQL = _with_analysis("""WITH {analysis},
+m AS (SELECT *, regexp_replace(building_class_category, '^\\s+|\\s+$', '', 'g') AS class FROM market),
+top AS (SELECT class FROM m WHERE class IS NOT NULL GROUP BY class ORDER BY count(*) DESC, class LIMIT 4)
+SELECT * FROM m WHERE class IN (SELECT class FROM top)""")

@@ -259,3 +259,81 @@ t AS (SELECT count(*) AS total FROM market)
 SELECT column_name, CAST(rank AS INTEGER) AS rank, value, rows, round_even(rows / total * 100 * 10, 0) / 10 AS pct,
        distinct_values AS distinct
 FROM r, t WHERE rank <= 8""")
+
+
+def _spearman_sql() -> str:
+    from parcelframe.operators.inference import SPEARMAN_COLUMNS
+    parts = []
+    for a in SPEARMAN_COLUMNS:
+        for b in SPEARMAN_COLUMNS:
+            parts.append(f"""SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) AS rows,
+       CASE WHEN count(*) >= 2 AND stddev_samp(ra) > 0 AND stddev_samp(rb) > 0 THEN corr(ra, rb) END AS rho
+FROM (SELECT rank() OVER (ORDER BY {a}) + (count(*) OVER (PARTITION BY {a}) - 1) / 2.0 AS ra,
+             rank() OVER (ORDER BY {b}) + (count(*) OVER (PARTITION BY {b}) - 1) / 2.0 AS rb
+      FROM market WHERE {a} IS NOT NULL AND {b} IS NOT NULL)""")
+    return "spearman AS (" + "\nUNION ALL\n".join(parts) + ")"
+
+
+SPEARMAN_MATRIX_SQL = _with_analysis("WITH {analysis}, " + _spearman_sql() + " SELECT * FROM spearman")
+
+PRICE_CORRELATIONS_SQL = _with_analysis("WITH {analysis}, " + _spearman_sql() + """
+SELECT col_b AS column_name, round_even(rho * 1000, 0) / 1000 AS rho,
+       CAST(row_number() OVER (ORDER BY rho DESC NULLS LAST, col_b) AS INTEGER) AS rank
+FROM spearman WHERE col_a = 'sale_price' AND col_b <> 'sale_price'""")
+
+LOGLOG_CORRELATION_SQL = _with_analysis("""WITH {analysis},
+k AS (SELECT gross_square_feet AS g, sale_price AS p FROM market WHERE gross_square_feet > 100 AND sale_price > 10000),
+r AS (SELECT g, p, rank() OVER (ORDER BY g) + (count(*) OVER (PARTITION BY g) - 1) / 2.0 AS rg,
+             rank() OVER (ORDER BY p) + (count(*) OVER (PARTITION BY p) - 1) / 2.0 AS rp FROM k)
+SELECT count(*) AS rows,
+       CASE WHEN count(*) >= 2 AND stddev_samp(log10(g)) > 0 AND stddev_samp(log10(p)) > 0
+            THEN corr(log10(g), log10(p)) END AS pearson_log,
+       CASE WHEN count(*) >= 2 AND stddev_samp(rg) > 0 AND stddev_samp(rp) > 0 THEN corr(rg, rp) END AS spearman_raw
+FROM r""")
+
+BOX_STATS_SQL = _with_analysis("""WITH {analysis},
+p AS (SELECT quantile_cont(price_per_sqft, 0.99) AS p99 FROM market),
+top6 AS (SELECT building_class_category FROM market WHERE building_class_category IS NOT NULL GROUP BY 1
+         ORDER BY count(*) DESC, building_class_category LIMIT 6),
+long AS (
+  SELECT 'log_price_by_borough' AS series, borough_name AS grp, log10_sale_price AS v FROM market
+  UNION ALL
+  SELECT 'ppsf_by_borough', borough_name, price_per_sqft FROM market, p WHERE price_per_sqft BETWEEN 20 AND p99
+  UNION ALL
+  SELECT 'log_price_by_class', substr(building_class_category, 1, 30), log10_sale_price FROM market
+  WHERE building_class_category IN (SELECT * FROM top6)),
+l AS (SELECT * FROM long WHERE grp IS NOT NULL AND v IS NOT NULL),
+q AS (SELECT series, grp, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM l GROUP BY ALL)
+SELECT q.series, q.grp, n, q1, median, q3,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_lo,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_hi
+FROM q JOIN l ON q.series = l.series AND q.grp = l.grp GROUP BY q.series, q.grp, n, q1, median, q3""")
+
+HISTOGRAMS_SQL = _with_analysis("""WITH {analysis},
+p AS (SELECT quantile_cont(price_per_sqft, 0.99) AS ppsf99, quantile_cont(sale_price, 0.99) AS price99 FROM market),
+long AS (
+  SELECT 'log_price' AS series, log10_sale_price AS x FROM market
+  UNION ALL SELECT 'log_gross', CASE WHEN gross_square_feet > 100 THEN log10(gross_square_feet) END FROM market
+  UNION ALL SELECT 'age', CASE WHEN building_age >= 0 AND building_age <= 200 THEN building_age END FROM market
+  UNION ALL SELECT 'log_ppsf', CASE WHEN price_per_sqft > 10 AND price_per_sqft < ppsf99 THEN log10(price_per_sqft) END
+            FROM market, p
+  UNION ALL SELECT 'capped_price', CASE WHEN sale_price > price99 THEN price99 ELSE sale_price END FROM market, p
+  UNION ALL SELECT 'residential_units', CAST(CASE WHEN residential_units > 20 THEN 20 ELSE residential_units END
+                                             AS DOUBLE) FROM market),
+l AS (SELECT * FROM long WHERE x IS NOT NULL),
+conf AS (SELECT * FROM (VALUES ('log_price', 60, NULL, NULL), ('log_gross', 60, NULL, NULL), ('age', 50, NULL, NULL),
+                               ('log_ppsf', 60, NULL, NULL), ('capped_price', 60, NULL, NULL),
+                               ('residential_units', 21, -0.5, 20.5)) AS t(series, bins, flo, fhi)),
+st AS (SELECT series, min(x) AS mn, max(x) AS mx, median(x) AS median FROM l GROUP BY series),
+r AS (SELECT conf.series, bins, median,
+             COALESCE(CAST(flo AS DOUBLE), CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END) AS lo,
+             COALESCE(CAST(fhi AS DOUBLE), CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END) AS hi
+      FROM conf LEFT JOIN st ON conf.series = st.series),
+c AS (SELECT l.series, least(CAST(floor((x - lo) / ((hi - lo) / bins)) AS INTEGER) + 1, bins) AS bin, count(*) AS n
+      FROM l JOIN r ON l.series = r.series WHERE x >= lo AND x <= hi GROUP BY ALL),
+g AS (SELECT r.*, CAST(b AS INTEGER) AS bin FROM r, generate_series(1, bins) AS t(b) WHERE lo IS NOT NULL)
+SELECT g.series, g.bin, lo + (g.bin - 1) * ((hi - lo) / bins) AS bin_lo,
+       CASE WHEN g.bin = bins THEN hi ELSE lo + g.bin * ((hi - lo) / bins) END AS bin_hi,
+       COALESCE(c.n, 0) AS count, median
+FROM g LEFT JOIN c ON g.series = c.series AND g.bin = c.bin""")

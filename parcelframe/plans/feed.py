@@ -155,3 +155,40 @@ r AS (
          count(*) OVER (PARTITION BY i1, i2, i3, i4, i5) AS versions
   FROM k)
 SELECT * EXCLUDE (rn, i1, i2, i3, i4, i5) FROM r WHERE rn = 1"""
+
+_IDENTITY_SQL = ", ".join(f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')" for c in ops.IDENTITY)
+_TEXT_SQL = "[" + ", ".join(f"COALESCE('v' || {c}, 'n')" for c in ops.FEED_RAW_COLUMNS) + "]"
+
+# DuckDB oracle: per release, new, unchanged and revised rows and late rows.
+FEED_RELEASE_CHANGES_SQL = f"""
+WITH k AS (
+  SELECT release_month, {_TEXT_SQL} AS txt,
+         lag({_TEXT_SQL}) OVER (PARTITION BY {_IDENTITY_SQL} ORDER BY received_at, feed_offset) AS prev,
+         try_strptime(regexp_replace(sale_date, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S') AS sd,
+         CAST(timezone('UTC', received_at) AS DATE) AS rd,
+         regexp_full_match(regexp_replace(sale_date, '^\\s+|\\s+$', '', 'g'),
+                           '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') AS shaped
+  FROM sales_feed)
+SELECT release_month, count(*) AS rows, count(*) FILTER (WHERE prev IS NULL) AS new_sales,
+       count(*) FILTER (WHERE prev = txt) AS same_rows,
+       count(*) FILTER (WHERE prev IS NOT NULL AND prev <> txt) AS revised_rows,
+       count(*) FILTER (WHERE shaped AND sd IS NOT NULL AND date_diff('day', CAST(sd AS DATE), rd) > 62) AS late_rows
+FROM k GROUP BY release_month"""
+
+# DuckDB oracle: monthly KPIs of the current sales (latest arrival per identity).
+FEED_MONTHLY_KPIS_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY {_IDENTITY_SQL} ORDER BY received_at DESC, feed_offset DESC) AS rn
+  FROM sales_feed),
+c AS (
+  SELECT regexp_replace(replace(sale_price, ',', ''), '^\\s+|\\s+$', '', 'g') AS p,
+         regexp_replace(sale_date, '^\\s+|\\s+$', '', 'g') AS d
+  FROM r WHERE rn = 1),
+t AS (
+  SELECT CASE WHEN regexp_full_match(p, '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(p AS DOUBLE) END AS price,
+         CASE WHEN regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+              THEN try_strptime(d, '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM c)
+SELECT CAST(date_trunc('month', ts) AS DATE) AS period, round_even(median(price) * 100, 0) / 100 AS median_sale_price,
+       count(*) AS transaction_volume, round_even(sum(price) * 100, 0) / 100 AS total_sales_value
+FROM t WHERE ts IS NOT NULL AND price >= 10000 GROUP BY 1"""

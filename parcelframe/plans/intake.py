@@ -222,3 +222,42 @@ def _null_counts_sql() -> str:
 
 
 NULL_COUNTS_SQL = _null_counts_sql()
+
+RAW_AUDIT_SNAPSHOT_SQL = "SELECT * FROM sales_raw"
+
+SALES_CSV_ROUNDTRIP_SQL = "SELECT * FROM sales_raw"
+
+
+def _schema_audit_sql() -> str:
+    from parcelframe.schema import RAW_COLUMNS
+    parts = []
+    for i, c in enumerate(RAW_COLUMNS):
+        parts.append(f"""SELECT '{c}' AS column_name, 'string' AS data_type, count(DISTINCT {c}) AS distinct_values,
+       count(*) FILTER (WHERE {c} IS NULL) AS null_count,
+       (SELECT list(v ORDER BY v) FROM (SELECT DISTINCT {c} AS v FROM sales_raw WHERE {c} IS NOT NULL
+                                        ORDER BY v LIMIT 2)) AS samples
+FROM sales_raw""")
+    return "\nUNION ALL\n".join(parts)
+
+
+SCHEMA_AUDIT_SQL = _schema_audit_sql()
+
+
+def _describe_sql() -> str:
+    from parcelframe.schema import DOUBLE_COLUMNS, LONG_COLUMNS, TEXT_COLUMNS, TYPED_COLUMNS
+    parts = []
+    for c in TYPED_COLUMNS:
+        if c in LONG_COLUMNS + DOUBLE_COLUMNS:
+            v = f"CAST({c} AS DOUBLE)"
+            parts.append(f"""SELECT '{c}' AS column_name, 'numeric' AS kind, count({c}) AS count, avg({v}) AS mean,
+       stddev_samp({v}) AS std, min({v}) AS min, quantile_cont({v}, 0.25) AS q25, quantile_cont({v}, 0.5) AS q50,
+       quantile_cont({v}, 0.75) AS q75, max({v}) AS max, NULL::BIGINT AS distinct, NULL::VARCHAR AS top,
+       NULL::BIGINT AS top_freq FROM typed""")
+        elif c in TEXT_COLUMNS:
+            parts.append(f"""SELECT '{c}', 'text', (SELECT count({c}) FROM typed), NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       (SELECT count(DISTINCT {c}) FROM typed), v, n
+FROM (SELECT {c} AS v, count(*) AS n FROM typed WHERE {c} IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)""")
+    return _with_typed("WITH typed AS ({typed}) " + "\nUNION ALL\n".join(parts))
+
+
+DESCRIBE_COLUMNS_SQL = _describe_sql()

@@ -216,3 +216,16 @@ b AS (SELECT series, max(CASE WHEN t = 9 THEN y END) AS last_value, avg(y) AS tr
       GROUP BY series)
 SELECT s.series, period, CAST(t - 9 AS INTEGER) AS horizon, y AS actual, last_value, train_mean
 FROM s JOIN b USING (series) WHERE t > 9""")
+
+SEGMENT_MATRIX_SQL = SEGMENT_FEATURES_SQL.replace("WITH ", "WITH f0 AS (WITH ", 1) + """),
+f AS (SELECT neighborhood, log10(greatest(median_price, 1)) AS a, log10(greatest(median_ppsqft, 1)) AS b,
+             log10(greatest(median_sqft, 1)) AS c, median_age AS d, share_multi AS e FROM f0),
+s AS (SELECT avg(a) AS ma, stddev_pop(a) AS sa, avg(b) AS mb, stddev_pop(b) AS sb, avg(c) AS mc, stddev_pop(c) AS sc,
+             avg(d) AS md, stddev_pop(d) AS sd, avg(e) AS me, stddev_pop(e) AS se FROM f)
+SELECT neighborhood,
+       CASE WHEN sa > 0 THEN (a - ma) / sa ELSE 0.0 END AS z_price,
+       CASE WHEN sb > 0 THEN (b - mb) / sb ELSE 0.0 END AS z_ppsqft,
+       CASE WHEN sc > 0 THEN (c - mc) / sc ELSE 0.0 END AS z_sqft,
+       CASE WHEN sd > 0 THEN (d - md) / sd ELSE 0.0 END AS z_age,
+       CASE WHEN se > 0 THEN (e - me) / se ELSE 0.0 END AS z_multi
+FROM f, s"""

@@ -290,3 +290,14 @@ d AS (
 SELECT dimension, value, count(*) AS sales, round_even(COALESCE(sum(sale_price), 0) * 100, 0) / 100 AS total_price,
        round_even(avg(sale_price) * 100, 0) / 100 AS mean_price
 FROM d WHERE value IS NOT NULL GROUP BY dimension, value"""
+
+
+def _market_breakdown_sql() -> str:
+    from parcelframe.plans.inputs import ANALYSIS_CTE
+    return f"""WITH {ANALYSIS_CTE}
+SELECT borough_name, count(sale_price) AS sales, median(sale_price) AS median_price,
+       median(price_per_sqft) AS median_ppsf
+FROM market WHERE borough_name IS NOT NULL GROUP BY borough_name"""
+
+
+BOROUGH_BREAKDOWN_MARKET_SQL = _market_breakdown_sql()
