@@ -152,16 +152,33 @@ def hash_fraction(seed: int, *cols: Column | str) -> Column:
     return (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
 
 
-def expand_repeats(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
+COPY_CHUNK = 1_000_000
+
+
+def expand_repeats(df: DataFrame, cols: Iterable[str] | None = None, chunk: int = COPY_CHUNK) -> DataFrame:
     """Collapse identical rows to one with a count, then re-expand with a copy number ``__dup``.
 
     Identical rows are indistinguishable, so numbering the copies gives every
     row its own identity without a window over the whole table; the grouped
-    count is combined map-side before the shuffle.
+    count is combined map-side before the shuffle.  A row repeated more than
+    ``chunk`` times is first split into chunks of copy numbers that are
+    spread over tasks by a shuffle, so no task generates all copies of a
+    heavily repeated row.
     """
     cols = list(cols) if cols else df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    return counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("__dup"))
+    plain = (counted.where(F.col("__copies") <= chunk)
+             .select(*cols, F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("__dup")))
+    first = F.col("__chunk") * chunk + 1
+    heavy = (counted.where(F.col("__copies") > chunk)
+             .select(*cols, "__copies",
+                     F.explode(F.sequence(F.lit(0), F.floor((F.col("__copies") - 1) / chunk).cast("int")))
+                     .alias("__chunk"))
+             .repartition(*[F.col(c) for c in cols], F.col("__chunk"))
+             .select(*cols, F.explode(F.sequence(first.cast("bigint"),
+                                                 F.least(first + chunk - 1, F.col("__copies")).cast("bigint")))
+                     .alias("__dup")))
+    return plain.unionByName(heavy.withColumn("__dup", F.col("__dup").cast("int")))
 
 
 def sample_rows(df: DataFrame, n: int = 20_000, seed: int = 42) -> DataFrame:

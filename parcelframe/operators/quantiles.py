@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from parcelframe.session import quantile_auto_limit, quantile_strategy
 
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 64
 
 
 def _col(c: Column | str) -> Column:

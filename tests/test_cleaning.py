@@ -46,3 +46,11 @@ def test_sample_rows_is_repeatable_and_whole(spark):
     assert s1 == s2 and len(s1) == 50
     assert sorted(map(tuple, sample_rows(df, 500, 42).collect())) == sorted(map(tuple, df.collect()))
     assert s1 != sorted(map(tuple, sample_rows(df, 50, 7).collect()))
+
+
+def test_expand_repeats_splits_heavy_rows(spark):
+    from parcelframe.operators.cleaning import expand_repeats
+    df = spark.createDataFrame([("a",)] * 25 + [("b",)] * 3, "k string")
+    out = expand_repeats(df, chunk=4).collect()
+    assert sorted((r["k"], r["__dup"]) for r in out) == \
+        sorted([("a", i) for i in range(1, 26)] + [("b", i) for i in range(1, 4)])
