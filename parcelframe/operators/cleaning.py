@@ -107,6 +107,18 @@ def trim_iqr(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
             .drop("__lo", "__hi"))
 
 
+def filter_range(df: DataFrame, col: str, lo: float | None = None, hi: float | None = None,
+                 inclusive: bool = True) -> DataFrame:
+    """Keep rows with ``col`` within (lo, hi), bounds included when ``inclusive``; null goes."""
+    c = F.col(col)
+    cond = c.isNotNull()
+    if lo is not None:
+        cond = cond & ((c >= lo) if inclusive else (c > lo))
+    if hi is not None:
+        cond = cond & ((c <= hi) if inclusive else (c < hi))
+    return df.where(cond)
+
+
 def drop_duplicates(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
     """Remove exact copies (null equals null)."""
     return df.dropDuplicates(list(cols) if cols else None)

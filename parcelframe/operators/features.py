@@ -62,6 +62,32 @@ def log10_floor(col: Column | str, floor: float) -> Column:
     return F.log10(F.when(c < F.lit(floor), F.lit(floor)).otherwise(c))
 
 
+def flag_market_sale(df: DataFrame, floor: float = 100.0, col: str = "sale_price",
+                     name: str = "is_market_sale") -> DataFrame:
+    """True when the price is at least ``floor``; a missing price is not a market sale."""
+    return df.withColumn(name, F.coalesce(F.col(col) >= F.lit(floor), F.lit(False)))
+
+
+def flag_price_outlier(df: DataFrame, k: float = 1.5, col: str = "log10_sale_price",
+                       market: str = "is_market_sale", name: str = "is_outlier_price") -> DataFrame:
+    """True for market rows whose ``col`` lies strictly outside the market rows' IQR fences.
+
+    The fences are a one-row table broadcast into the row table.
+    """
+    fences = iqr_fences(df.where(F.col(market)), col, k).select(
+        F.col("lower").alias("__lo"), F.col("upper").alias("__hi"))
+    outside = (F.col(col) < F.col("__lo")) | (F.col(col) > F.col("__hi"))
+    return (df.crossJoin(F.broadcast(fences))
+            .withColumn(name, F.coalesce(F.col(market) & outside, F.lit(False)))
+            .drop("__lo", "__hi"))
+
+
+def one_hot(df: DataFrame, col: str, levels: list[str], prefix: str, drop_first: bool = True) -> DataFrame:
+    """One 0/1 double column per level (``prefix`` + level); the first level is the baseline when dropped."""
+    kept = levels[1:] if drop_first else levels
+    return df.withColumns({f"{prefix}{lv}": (F.col(col) == F.lit(lv)).cast("double") for lv in kept})
+
+
 def analysis_table(typed: DataFrame, market_floor: float = 100.0, k: float = 1.5) -> DataFrame:
     """The flagged analysis table: every typed row, features, market and outlier flags.
 
@@ -75,18 +101,9 @@ def analysis_table(typed: DataFrame, market_floor: float = 100.0, k: float = 1.5
     out = with_date_parts(out)
     out = with_unit_price(out)
     out = with_building_age(out, floor_zero=False)
-    out = out.withColumns({
-        "log10_sale_price": F.when(F.col("sale_price") > 0, F.log10("sale_price")),
-        "is_market_sale": F.coalesce(F.col("sale_price") >= F.lit(market_floor), F.lit(False)),
-    })
-    fences = iqr_fences(out.where("is_market_sale"), "log10_sale_price", k).select(
-        F.col("lower").alias("__lo"), F.col("upper").alias("__hi"))
-    flagged = out.crossJoin(F.broadcast(fences)).withColumn(
-        "is_outlier_price",
-        F.coalesce(F.col("is_market_sale") & ((F.col("log10_sale_price") < F.col("__lo"))
-                                              | (F.col("log10_sale_price") > F.col("__hi"))),
-                   F.lit(False)))
-    return flagged.drop("__lo", "__hi")
+    out = out.withColumn("log10_sale_price", F.when(F.col("sale_price") > 0, F.log10("sale_price")))
+    out = flag_market_sale(out, market_floor)
+    return flag_price_outlier(out, k)
 
 
 def market_rows(analysis: DataFrame) -> DataFrame:

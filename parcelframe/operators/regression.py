@@ -44,6 +44,11 @@ def borough_terms(rows: DataFrame) -> list[str]:
 
 
 def design(rows: DataFrame, boroughs: list[str] | None) -> list[tuple[str, Column]]:
+    """Model terms as expressions: intercept and log area, plus age and borough indicators.
+
+    ``boroughs`` are the indicator levels (the baseline already left out, as
+    ``features.one_hot`` does with ``drop_first``).
+    """
     terms = [("intercept", F.lit(1.0)), ("log_sqft", F.col("log_sqft"))]
     if boroughs is not None:
         terms.append(("building_age", F.col("building_age")))

@@ -12,7 +12,7 @@ from parcelframe.operators import profiling
 from parcelframe.plans import inputs
 from parcelframe.schema import RAW_COLUMNS
 from parcelframe.session import run_folder
-from parcelframe.sources.files import read_raw_csv, write_csv, write_parquet
+from parcelframe.sources.files import read_raw_csv, write_csv, write_parquet, write_snapshot
 
 
 @dataclass
@@ -34,7 +34,7 @@ def run_intake(spark: SparkSession, raw: DataFrame, out_dir: str) -> IntakeRun:
     write_parquet(profiling.schema_audit(raw).coalesce(1), f"{out_dir}/schema_audit")
     write_parquet(profiling.table_overview(raw).coalesce(1), f"{out_dir}/overview")
     write_parquet(borough_value_counts(raw).coalesce(1), f"{out_dir}/borough_counts")
-    write_parquet(raw.select(*RAW_COLUMNS), f"{out_dir}/snapshot")
+    write_snapshot(raw.select(*RAW_COLUMNS), f"{out_dir}/snapshot")
     read = spark.read.parquet
     return IntakeRun(read(f"{out_dir}/snapshot"), read(f"{out_dir}/schema_audit"), read(f"{out_dir}/overview"),
                      read(f"{out_dir}/borough_counts"))

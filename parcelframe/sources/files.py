@@ -132,6 +132,11 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, RAW_SCHEMA)
 
 
+def write_snapshot(raw: DataFrame, path: str, helper_columns: list[str] | None = None) -> None:
+    """Freeze the raw table unchanged as Parquet, overwriting, without helper columns made for audits."""
+    write_parquet(raw.drop(*(helper_columns or [])), path)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:

@@ -54,3 +54,14 @@ def test_expand_repeats_splits_heavy_rows(spark):
     out = expand_repeats(df, chunk=4).collect()
     assert sorted((r["k"], r["__dup"]) for r in out) == \
         sorted([("a", i) for i in range(1, 26)] + [("b", i) for i in range(1, 4)])
+
+
+def test_filter_range_and_one_hot(spark):
+    from parcelframe.operators.cleaning import filter_range
+    from parcelframe.operators.features import one_hot
+    df = spark.createDataFrame([(0.0,), (150.0,), (160.0,), (None,), (-1.0,)], "age double")
+    assert sorted(r[0] for r in filter_range(df, "age", 0, 160).collect()) == [0.0, 150.0, 160.0]
+    assert sorted(r[0] for r in filter_range(df, "age", 0, 160, inclusive=False).collect()) == [150.0]
+    b = spark.createDataFrame([("Bronx",), ("Queens",)], "borough_name string")
+    out = one_hot(b, "borough_name", ["Bronx", "Queens"], "bor_").orderBy("borough_name").collect()
+    assert [r["bor_Queens"] for r in out] == [0.0, 1.0] and "bor_Bronx" not in out[0].asDict()
