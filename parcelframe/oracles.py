@@ -60,6 +60,8 @@ ORACLE_SQL = {
     "monthly_price_range": statistics.MONTHLY_PRICE_RANGE_SQL,
     "segment_features": statistics.SEGMENT_FEATURES_SQL,
     "forecast_baselines": statistics.FORECAST_BASELINES_SQL,
+    "holt_forecast": statistics.HOLT_FORECAST_SQL,
+    "forecast_backtest": statistics.FORECAST_BACKTEST_SQL,
     "feed_validation": feed.FEED_VALIDATION_SQL,
     "sales_feed_upsert": feed.SALES_FEED_UPSERT_SQL,
     "raw_audit_snapshot": intake.RAW_AUDIT_SNAPSHOT_SQL,

@@ -229,3 +229,55 @@ SELECT neighborhood,
        CASE WHEN sd > 0 THEN (d - md) / sd ELSE 0.0 END AS z_age,
        CASE WHEN se > 0 THEN (e - me) / se ELSE 0.0 END AS z_multi
 FROM f, s"""
+
+
+# Monthly series of the forecasts: 'all' and each borough, 2016-09 to 2017-08, complete series only.
+_SERIES_CTE = """long AS (
+  SELECT CAST(date_trunc('month', sale_date) AS DATE) AS period, 'all' AS series, sale_price FROM market
+  WHERE sale_date >= DATE '2016-09-01' AND sale_date < DATE '2017-09-01'
+  UNION ALL
+  SELECT CAST(date_trunc('month', sale_date) AS DATE), borough_name, sale_price FROM market
+  WHERE sale_date >= DATE '2016-09-01' AND sale_date < DATE '2017-09-01' AND borough_name IS NOT NULL),
+med AS (SELECT series, period, median(sale_price) AS y,
+               (year(period) - 2016) * 12 + month(period) - 8 AS t FROM long GROUP BY ALL
+        HAVING median(sale_price) IS NOT NULL),
+s AS (SELECT * FROM med WHERE series IN (SELECT series FROM med GROUP BY series HAVING count(*) = 12))"""
+
+# Holt's linear trend by a recursive fold over the nine training months for
+# every (alpha, beta) of the 0.05 grid; the lowest one-step squared error wins.
+_HOLT_CTE = _SERIES_CTE + """,
+grid AS (SELECT CAST(a AS DOUBLE) / 20 AS alpha, CAST(b AS DOUBLE) / 20 AS beta
+              FROM range(1, 20) r1(a), range(1, 20) r2(b)),
+fit AS (
+  SELECT s1.series, alpha, beta, 1 AS t, s1.y AS l, s2.y - s1.y AS b, CAST(0 AS DOUBLE) AS sse
+  FROM s s1 JOIN s s2 ON s1.series = s2.series AND s1.t = 1 AND s2.t = 2, grid
+  UNION ALL
+  SELECT fit.series, alpha, beta, fit.t + 1,
+         alpha * s.y + (1 - alpha) * (fit.l + fit.b),
+         beta * ((alpha * s.y + (1 - alpha) * (fit.l + fit.b)) - fit.l) + (1 - beta) * fit.b,
+         fit.sse + (s.y - (fit.l + fit.b)) * (s.y - (fit.l + fit.b))
+  FROM fit JOIN s ON s.series = fit.series AND s.t = fit.t + 1
+  WHERE fit.t < 9),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY series ORDER BY sse, alpha, beta) AS rn
+                 FROM fit WHERE t = 9) WHERE rn = 1),
+holt AS (
+  SELECT s.series, s.period, CAST(s.t - 9 AS INTEGER) AS horizon, alpha, beta, l + (s.t - 9) * b AS forecast,
+         s.y AS actual
+  FROM best JOIN s ON s.series = best.series AND s.t > 9)"""
+
+HOLT_FORECAST_SQL = _with_analysis("WITH RECURSIVE {analysis}, " + _HOLT_CTE + " SELECT * FROM holt")
+
+FORECAST_BACKTEST_SQL = _with_analysis("WITH RECURSIVE {analysis}, " + _HOLT_CTE + """,
+base AS (SELECT series, max(CASE WHEN t = 9 THEN y END) AS last_value, avg(y) AS train_mean FROM s WHERE t <= 9
+         GROUP BY series),
+f AS (
+  SELECT s.series, 'naive_last' AS method, s.y AS actual, last_value AS forecast FROM s JOIN base USING (series)
+  WHERE s.t > 9
+  UNION ALL
+  SELECT s.series, 'mean', s.y, train_mean FROM s JOIN base USING (series) WHERE s.t > 9
+  UNION ALL
+  SELECT series, 'holt', actual, forecast FROM holt),
+m AS (SELECT series, method, CAST(count(*) AS INTEGER) AS test_months,
+             avg(abs((actual - forecast) / actual) * 100) AS mape FROM f GROUP BY ALL)
+SELECT series, method, test_months, mape, mape = min(mape) OVER (PARTITION BY series) AS best FROM m""")
