@@ -235,6 +235,7 @@ def _whiskers(long: DataFrame, keys: list[str]) -> DataFrame:
     """Quartiles and 1.5-IQR whiskers per group of (keys, v)."""
     q = group_quantiles(long, keys, {"q1": ("v", 0.25), "median": ("v", 0.5), "q3": ("v", 0.75)},
                         [F.count(F.lit(1)).alias("n")])
+    # One row per chart group (five boroughs, at most six classes).
     fenced = join_on_keys(long, F.broadcast(q.select(*keys, "q1", "q3")), keys)
     iqr = F.col("q3") - F.col("q1")
     w = fenced.groupBy(*keys).agg(
@@ -283,7 +284,8 @@ def tax_class_shares(market: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
     boroughs = counts.select("borough_name").distinct()
     classes = counts.select("tax_class").distinct()
-    grid = boroughs.crossJoin(F.broadcast(classes))
+    # Both level lists come from the data, so the join strategy is left to AQE's size check.
+    grid = boroughs.crossJoin(classes)
     full = grid.join(counts, ["borough_name", "tax_class"], "left").withColumn(
         "rows", F.coalesce("rows", F.lit(0)).cast("bigint"))
     share = F.col("rows") / F.sum("rows").over(Window.partitionBy("borough_name"))
