@@ -95,3 +95,26 @@ def test_kmeans_is_a_fixed_point_with_exact_profile(spark, data_root, scratch):
         members = feats[lab.to_numpy() == c]
         assert prof[c]["n_hoods"] == len(members)
         assert prof[c]["median_price"] == round(float(members.median_price.median()), 2)
+
+
+def test_silhouette_on_real_segments(spark, data_root, scratch):
+    from parcelframe.operators import segments
+    folder = os.path.join(data_root, "sf0.01")
+    seg = statistics.Segmentation(spark, inputs.market(spark, folder), scratch, k=3)
+    got = segments.segment_silhouette(seg.matrix, seg.clusters).first()
+    z = seg.matrix.toPandas().set_index("neighborhood")
+    lab = seg.clusters.toPandas().set_index("neighborhood")["cluster"]
+    x = z.loc[lab.index, segments.Z_FEATURES].to_numpy()
+    y = lab.to_numpy()
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+    s = []
+    for i in range(len(x)):
+        same = (y == y[i])
+        if same.sum() == 1:
+            s.append(0.0)
+            continue
+        a = d[i, same].sum() / (same.sum() - 1)
+        b = min(d[i, y == c].mean() for c in set(y) if c != y[i])
+        s.append((b - a) / max(a, b))
+    assert got["k"] == 3 and got["neighborhoods"] == len(x)
+    assert math.isclose(got["silhouette"], float(np.mean(s)), rel_tol=1e-9)
