@@ -71,8 +71,8 @@ IQR_CLEAN_RUN_SQL = f"WITH {_iqr_sql()} SELECT * FROM iqr"
 
 QUALITY_REPORT_SQL = f"""WITH {_iqr_sql()}
 SELECT count(*) AS rows, 23 AS columns,
-       sum(""" + " + ".join(f"CAST({c} IS NULL AS BIGINT)" for c in TYPED_COLUMNS + [
-    "building_age", "price_per_sqft", "sale_year", "sale_month"]) + """) AS null_cells,
+       CAST(sum(""" + " + ".join(f"CAST({c} IS NULL AS BIGINT)" for c in TYPED_COLUMNS + [
+    "building_age", "price_per_sqft", "sale_year", "sale_month"]) + """) AS BIGINT) AS null_cells,
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM iqr)) AS duplicate_rows,
        min(sale_price) AS min_price, max(sale_price) AS max_price,
        min(year_built) AS min_year_built, max(year_built) AS max_year_built

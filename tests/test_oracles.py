@@ -86,6 +86,12 @@ QUERIES = {
 }
 
 
+# DuckDB result types and the Spark types they must equal.
+SPARK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean",
+               "DATE": "date", "TIMESTAMP": "timestamp_ntz", "TIMESTAMP WITH TIME ZONE": "timestamp",
+               "VARCHAR[]": "array<string>"}
+
+
 def norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
@@ -112,6 +118,8 @@ def duck(data_root):
 def test_query_matches_sql(spark, duck, data_root, name):
     df = QUERIES[name](spark, os.path.join(data_root, "sf0.01"))
     got = canon(df.collect())
+    types = [SPARK_TYPES.get(str(t), str(t)) for t in duck.sql(ORACLE_SQL[name]).types]
+    assert types == [t for _, t in df.dtypes]
     rel = duck.execute(ORACLE_SQL[name])
     cols = [d[0] for d in rel.description]
     assert cols == df.columns
