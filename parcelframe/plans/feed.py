@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelframe.operators import feed as ops
 from parcelframe.plans import inputs
+from parcelframe.plans.inputs import spread
 from parcelframe.session import run_folder
 from parcelframe.sources.files import list_folders, path_exists, touch, write_parquet
 
@@ -97,9 +98,16 @@ def run_feed_merge(spark: SparkSession, feed: DataFrame, table_dir: str, validat
     if validate:
         rows, failures = ops.split_valid(rows)
         write_parquet(failures, f"{table_dir}/quarantine")
-    releases = sorted(r[0] for r in rows.select("release_month").distinct().collect())
+    # One pass lays this run's feed out by release, so each merge step reads only
+    # its own release's rows (partition pruning) instead of scanning the whole
+    # feed.  The layout is rewritten on every run: it describes the input, not
+    # the merged state, so a later run with more releases sees all of them.
+    by_release = f"{table_dir}/releases"
+    write_parquet(spread(rows), by_release, partition_by=["release_month"])
+    releases = sorted(n.split("=", 1)[1] for n in list_folders(spark, by_release) if n.startswith("release_month="))
+    laid_out = spark.read.schema(rows.schema).parquet(by_release).select(*ops.FEED_COLUMNS)
     for release in releases:
-        apply_rows(spark, rows.where(F.col("release_month") == release), table_dir, f"release_{release}")
+        apply_rows(spark, laid_out.where(F.col("release_month") == release), table_dir, f"release_{release}")
     if not path_exists(spark, f"{table_dir}/state"):
         return ops.current_sales(rows)
     return spark.read.parquet(f"{table_dir}/state").select(*ops.FEED_COLUMNS, "versions")
