@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from parcelframe.functions.dates import month_start
 from parcelframe.functions.labels import BOROUGH_CHART_ORDER
 from parcelframe.functions.numbers import round_half_even
+from parcelframe.functions.stats import corrected_kurtosis, corrected_skewness
 from parcelframe.functions.text import strip
 from parcelframe.operators.cleaning import cap, iqr_fences, top_values
 from parcelframe.operators.features import fixed_bins, log10_floor
@@ -100,16 +101,10 @@ def distribution_shape(market: DataFrame, measures: list[str] = MEASURES) -> Dat
                                       *_moment_aggs(log10_floor("value", 1e-6), "l_"))
 
     def skew(p: str) -> Column:
-        n, m2 = F.col(f"{p}n").cast("double"), F.col(f"{p}m2")
-        # m3 / m2^1.5 = g1, so corrected skew only needs g1.
-        return (F.when(n < 3, F.lit(None).cast("double")).when(m2 <= 0, F.lit(0.0))
-                .otherwise(F.col(f"{p}g1") * F.sqrt(n * (n - 1)) / (n - 2)))
+        return corrected_skewness(F.col(f"{p}n"), F.col(f"{p}m2"), F.col(f"{p}g1"))
 
     def kurt(p: str) -> Column:
-        n, m2 = F.col(f"{p}n").cast("double"), F.col(f"{p}m2")
-        g2 = F.col(f"{p}g2")
-        return (F.when(n < 4, F.lit(None).cast("double")).when(m2 <= 0, F.lit(0.0))
-                .otherwise(((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3))))
+        return corrected_kurtosis(F.col(f"{p}n"), F.col(f"{p}m2"), F.col(f"{p}g2"))
 
     out = _levels(market, "measure", measures).join(agg, "measure", "left")
     return out.orderBy("__pos").select(
