@@ -36,8 +36,3 @@ def round_half_even(col: Column | str, places: int) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     scale = float(10 ** places)
     return F.rint(c * F.lit(scale)) / F.lit(scale)
-
-
-def safe_divide(num: Column, den: Column) -> Column:
-    """Division that yields null for a zero or null denominator instead of raising."""
-    return F.try_divide(num, den)

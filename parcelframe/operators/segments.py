@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from parcelframe.functions.numbers import round_half_even
 from parcelframe.operators.explore import top_per_group
-from parcelframe.operators.features import log10_floor
+from parcelframe.operators.features import log10_floor, standardize
 from parcelframe.operators.quantiles import group_quantiles
 
 FEATURES = ["median_price", "median_ppsqft", "median_sqft", "median_age", "share_multi"]
@@ -44,14 +44,8 @@ def segment_features(market: DataFrame, min_n: int = 50) -> DataFrame:
 def segment_matrix(features: DataFrame) -> DataFrame:
     """log10(max(x, 1)) of the first three features, then population z-scores of all five."""
     logged = features.withColumns({c: log10_floor(c, 1.0) for c in FEATURES[:3]})
-    stats = logged.agg(*[F.avg(c).alias(f"m_{c}") for c in FEATURES],
-                       *[F.stddev_pop(c).alias(f"s_{c}") for c in FEATURES])
-    out = logged.crossJoin(F.broadcast(stats))
-    cols = []
-    for c, z in zip(FEATURES, Z_FEATURES):
-        s = F.col(f"s_{c}")
-        cols.append(F.when(s > 0, (F.col(c) - F.col(f"m_{c}")) / s).otherwise(F.lit(0.0)).alias(z))
-    return out.select("neighborhood", *cols)
+    scaled = standardize(logged, FEATURES, names=dict(zip(FEATURES, Z_FEATURES)))
+    return scaled.select("neighborhood", *Z_FEATURES)
 
 
 def _sqdist(x: Column, c: Column) -> Column:

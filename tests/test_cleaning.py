@@ -65,3 +65,17 @@ def test_filter_range_and_one_hot(spark):
     b = spark.createDataFrame([("Bronx",), ("Queens",)], "borough_name string")
     out = one_hot(b, "borough_name", ["Bronx", "Queens"], "bor_").orderBy("borough_name").collect()
     assert [r["bor_Queens"] for r in out] == [0.0, 1.0] and "bor_Bronx" not in out[0].asDict()
+
+
+def test_quarter_units_fill_and_standardize(spark):
+    import datetime as dt
+    from parcelframe.operators.features import standardize, with_quarter
+    from parcelframe.operators.profiling import fill_units
+    df = spark.createDataFrame([(dt.datetime(2017, 2, 1), None, 2, None), (dt.datetime(2017, 11, 30), 1, None, 3)],
+                               "sale_date timestamp_ntz, residential_units bigint, commercial_units bigint, "
+                               "total_units bigint")
+    assert [r["sale_quarter"] for r in with_quarter(df).orderBy("sale_date").collect()] == ["Q1", "Q4"]
+    filled = fill_units(df).orderBy("sale_date").collect()
+    assert [(r[1], r[2], r[3]) for r in filled] == [(0, 2, 0), (1, 0, 3)]
+    z = standardize(spark.createDataFrame([(1.0, 5.0), (3.0, 5.0)], "a double, c double"), ["a", "c"]).collect()
+    assert sorted(r["z_a"] for r in z) == [-1.0, 1.0] and all(r["z_c"] == 0.0 for r in z)

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from parcelframe.schema import RAW_COLUMNS
-from parcelframe.sources.files import read_raw_csv, read_sales_raw, write_csv
+from parcelframe.sources.files import read_parquet, read_raw_csv, read_sales_raw, write_csv
 
 
 def test_csv_round_trip_keeps_text(spark, scratch):
@@ -23,3 +23,5 @@ def test_missing_input_fails(spark, scratch):
         read_raw_csv(spark, os.path.join(scratch, "absent"))
     with pytest.raises(FileNotFoundError):
         read_sales_raw(spark, os.path.join(scratch, "absent.parquet"))
+    with pytest.raises(FileNotFoundError):
+        read_parquet(spark, os.path.join(scratch, "absent.parquet"))
