@@ -76,18 +76,24 @@ def cumulative_counts(counts: DataFrame, keys: list[str], value: str, weight: st
         return "_total" if single else f"_total_{w}"
 
     v = F.col(value)
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        edges = counts.groupBy(*keys).agg(
-            F.percentile_approx(v, F.array(*[F.lit(p) for p in probs]), 10000).alias("_edges"))
-        x = join_on_keys(counts, edges, keys)
-        x = x.withColumn("_bucket", F.size(F.filter("_edges", lambda e: e < v))).drop("_edges")
-    else:
-        x = counts.withColumn("_bucket", F.lit(0))
+    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    if buckets <= 1:
+        # One bucket per key: running sums and totals are two windows over the
+        # same partitioning (one shuffle), with no bucket table to join back.
+        prior = by_key.orderBy(v).rowsBetween(Window.unboundedPreceding, -1)
+        out = counts
+        for w in weights:
+            out = out.withColumns({below(w): F.coalesce(F.sum(w).over(prior), F.lit(0)),
+                                   total(w): F.sum(w).over(by_key)})
+        return out
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = counts.groupBy(*keys).agg(
+        F.percentile_approx(v, F.array(*[F.lit(p) for p in probs]), 10000).alias("_edges"))
+    x = join_on_keys(counts, edges, keys)
+    x = x.withColumn("_bucket", F.size(F.filter("_edges", lambda e: e < v))).drop("_edges")
     within = Window.partitionBy(*keys, "_bucket").orderBy(v).rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumns({f"_within_{w}": F.coalesce(F.sum(w).over(within), F.lit(0)) for w in weights})
     totals = x.groupBy(*keys, "_bucket").agg(*[F.sum(w).alias(f"_bn_{w}") for w in weights])
-    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     prior = by_key.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     for w in weights:
         totals = (totals
