@@ -15,6 +15,9 @@ statistics from cumulative counts instead:
    spans a whole key - and add each bucket's offset, computed on the small
    table of bucket totals.
 
+Small inputs (see :func:`small_input`) use one bucket per key, which needs
+neither the sketch nor the bucket table: two windows over the key suffice.
+
 The default 'auto' strategy first estimates, with one HyperLogLog pass,
 the largest number of distinct values any group holds in any quantile
 column, and uses 'ranked' when it exceeds ``spark.parcelframe.quantileAutoLimit``
