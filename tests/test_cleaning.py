@@ -7,6 +7,7 @@ from parcelframe.schema import RAW_COLUMNS
 
 
 def raw_rows(spark, rows):
+    """Raw sales rows made up for the tests; unspecified fields are null."""
     full = [{c: r.get(c) for c in RAW_COLUMNS} for r in rows]
     return spark.createDataFrame([tuple(r[c] for c in RAW_COLUMNS) for r in full],
                                  ", ".join(f"{c} string" for c in RAW_COLUMNS))
