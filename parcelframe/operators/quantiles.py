@@ -127,28 +127,39 @@ def midranks(df: DataFrame, keys: list[str], value: Column | str, name: str = "_
     return cum.withColumn("midrank", F.col("_below") + (F.col("_n") + 1) / 2.0)
 
 
-def _ranked(df: DataFrame, keys: list[str], value: Column | str,
-            probs: Mapping[str, float], buckets: int | None) -> DataFrame:
-    counts = value_counts(df, keys, value)
-    cum = cumulative_counts(counts, keys, "_v", "_n", buckets)
+def _ranked(df: DataFrame, keys: list[str], columns: list[tuple[Column, dict[str, float]]],
+            buckets: int | None) -> DataFrame:
+    """Exact quantiles of several columns per key from one cumulative-count pass.
+
+    The columns are unpivoted into (column number, value) rows, so one count,
+    one bucketing and one set of windows serve every column.
+    """
+    structs = [F.struct(F.lit(i).alias("__q"), col.cast("double").alias("__x")) for i, (col, _) in enumerate(columns)]
+    long = df.select(*keys, F.inline(F.array(*structs)))
+    counts = value_counts(long, keys + ["__q"], "__x")
+    cum = cumulative_counts(counts, keys + ["__q"], "_v", "_n", buckets)
     hits = []
-    aggs = [F.max("_total").alias("_N")]
-    for alias, p in probs.items():
-        pos = (F.col("_total") - 1) * F.lit(float(p))
-        for side, at in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            hit = (F.col("_below") <= at) & (at < F.col("_below") + F.col("_n"))
-            hits.append(hit)
-            aggs.append(F.max(F.when(hit, F.col("_v"))).alias(f"{alias}__{side}"))
+    aggs = []
+    for i, (_, probs) in enumerate(columns):
+        mine = F.col("__q") == F.lit(i)
+        for alias, p in probs.items():
+            pos = (F.col("_total") - 1) * F.lit(float(p))
+            for side, at in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+                hit = mine & (F.col("_below") <= at) & (at < F.col("_below") + F.col("_n"))
+                hits.append(hit)
+                aggs.append(F.max(F.when(hit, F.col("_v"))).alias(f"{alias}__{side}"))
+            aggs.append(F.max(F.when(mine, F.col("_total"))).alias(f"{alias}__N"))
     cond = hits[0]
     for h in hits[1:]:
         cond = cond | h
     picked = cum.where(cond).groupBy(*keys).agg(*aggs)
     out = [F.col(k) for k in keys]
-    for alias, p in probs.items():
-        pos = (F.col("_N") - 1) * F.lit(float(p))
-        lo, hi = F.floor(pos), F.ceil(pos)
-        vlo, vhi = F.col(f"{alias}__lo"), F.col(f"{alias}__hi")
-        out.append(F.when(lo == hi, vlo).otherwise((hi - pos) * vlo + (pos - lo) * vhi).alias(alias))
+    for _, probs in columns:
+        for alias, p in probs.items():
+            pos = (F.col(f"{alias}__N") - 1) * F.lit(float(p))
+            lo, hi = F.floor(pos), F.ceil(pos)
+            vlo, vhi = F.col(f"{alias}__lo"), F.col(f"{alias}__hi")
+            out.append(F.when(lo == hi, vlo).otherwise((hi - pos) * vlo + (pos - lo) * vhi).alias(alias))
     return picked.select(*out)
 
 
@@ -178,9 +189,7 @@ def group_quantiles(df: DataFrame, keys: Iterable[str],
         col = _col(c)
         key = str(col)
         by_column.setdefault(key, (col, {}))[1][alias] = p
-    out = base
-    for col, probs in by_column.values():
-        out = join_on_keys(out, _ranked(df, keys, col, probs, buckets), keys, "left")
+    out = join_on_keys(base, _ranked(df, keys, list(by_column.values()), buckets), keys, "left")
     if not aggs:
         out = out.drop("__rows")
     names = [a for a in quantiles]
