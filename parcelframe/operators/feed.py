@@ -10,7 +10,7 @@ plain grouped ``max_by`` - partial aggregation, no window over the table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelframe.functions.dates import parse_timestamp
