@@ -43,6 +43,29 @@ def build_session(master: str | None = None, app: str = "parcelframe",
     return spark
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20,
+               expansion: float = 3.0) -> dict[str, str]:
+    """Settings sized to an input of ``input_bytes`` (compressed Parquet) for ``build_session(extra=...)``.
+
+    AQE can merge small shuffle partitions but not split large ones, so the
+    initial shuffle partition count is sized for the decoded data (about
+    ``expansion`` times the files) at ``target_partition_bytes`` each; AQE then
+    coalesces toward the same advisory size.  The count is kept between 200
+    and 200,000 (beyond that the shuffle file count, maps x reducers, becomes
+    the cost); the plans here aggregate map-side before most shuffles, so the
+    shuffled data is usually far smaller than the input.  Scan splits use the
+    same size.  Skewed joins are split at run time.
+    """
+    partitions = max(200, min(200_000, int(input_bytes * expansion // target_partition_bytes) + 1))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -49,3 +49,12 @@ def test_fixed_bins(spark):
     lo, hi, mid = fixed_bins("v", 0, 160, 20)
     got = [r[0] for r in col(spark, [0.0, 20.0, 21.0, 160.0, 161.0], "double").select(mid).collect()]
     assert got == [None, 10.0, 30.0, 150.0, None]
+
+
+def test_scale_conf_sizes_partitions():
+    from parcelframe.session import scale_conf
+    small = scale_conf(10 << 20)
+    big = scale_conf(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(scale_conf(1 << 40)["spark.sql.shuffle.partitions"]) == 12289
