@@ -25,18 +25,20 @@ WINDOW = 10
 SLACK = 3
 #: Share of a window's words that a proximity match has.
 NEAR = 0.8
-#: Benchmark words up to this number are sent to every task; more are joined by a shuffle.
-BROADCAST_WORDS = 1_000_000
+#: Up to so many words or document numbers are sent to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_ENDS = "".join(map(chr, [*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
 
 
-def words(text: Column | str) -> Column:
-    """Words of a text: runs of digits, letters and characters beyond ASCII, with A-Z in lower case."""
-    clean = F.btrim(F.translate(text, _UPPER, _UPPER.lower()), F.lit(_ENDS))
-    return F.when(clean != "", F.split(clean, _BREAKS)).otherwise(F.array().cast("array<string>"))
+def words(text: str) -> Column:
+    """Words of a text as 64-bit hashes: runs of digits, letters and characters beyond ASCII, whatever the case of A-Z.
+
+    The text is read as one character per UTF-8 byte.  ``lower`` then changes no letters but A-Z, apart
+    from exchanging some first bytes one to one, so words are equal exactly if they were equal before.
+    """
+    parts = F.split(F.lower(F.decode(F.col(text).cast("binary"), "ISO-8859-1")), _BREAKS)
+    return F.coalesce(F.transform(F.array_remove(parts, ""), lambda w: F.xxhash64(w)), F.array().cast("array<bigint>"))
 
 
 def windows(items: DataFrame, size: int = WINDOW, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -51,7 +53,7 @@ def windows(items: DataFrame, size: int = WINDOW, id_col: str = "item_id", text_
 
 
 def _sized(small: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(small) if rows <= BROADCAST_WORDS else small
+    return F.broadcast(small) if rows <= BROADCAST_ROWS else small
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -60,10 +62,10 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
     Both are lists of matches with ``start`` (word position from 0), ``length`` and ``items``.  A null or empty
     text has no words and no matches; ids may be null or repeated, and other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    # The document's key in the index is its text's hash: equal texts share their postings' meaning, whatever their ids.
-    key = F.xxhash64("doc_id", "text")
-    tokens = texts.select(key.alias("doc"), F.posexplode(words("text")).alias("position", "term"))
+    # Splitting is the dearest step, so it is done once.  Documents are told apart by row, as ids may be repeated or null.
+    read = written(docs.select(F.monotonically_increasing_id().alias("doc"), F.col(id_col).cast("long").alias("doc_id"),
+                               words(text_col).alias("w")).withColumn("n_words", F.size("w").cast("long")), "document-words")
+    tokens = read.select("doc", F.posexplode("w").alias("position", "term"))
 
     phrases = written(windows(items, window).withColumn("phrase", F.monotonically_increasing_id()), "benchmark-windows")
     placed = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
@@ -76,7 +78,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
     anchors = written(ranked.select("phrase", F.posexplode("rare").alias("which", "r"), F.size("rare").alias("of"))
                       .select("phrase", "which", "of", "r.term", "r.offset"), "rarest-words")
     picked = anchors.select("term").distinct()
-    postings = written(tokens.join(_sized(picked, picked.count()), "term", "left_semi").distinct(), "postings")
+    postings = written(tokens.join(_sized(picked, picked.count()), "term", "left_semi"), "postings")
 
     lists = postings.join(anchors, "term").select("phrase", "doc", "which", "of", (F.col("position") - F.col("offset")).alias("start"))
     cell = lambda c: F.floor(c / (SLACK + 1))
@@ -84,7 +86,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
     second = lists.where("which = of - 1").select("phrase", "doc", F.col("start").alias("other"), F.explode(
         F.sequence(cell(F.col("start") - SLACK), cell(F.col("start") + SLACK))).alias("cell"))
     places = first.join(second, ["phrase", "doc", "cell"]).where(F.abs(F.col("start") - F.col("other")) <= SLACK).select("phrase", "doc", "start").distinct()
-    found = places.join(phrases, "phrase").groupBy("doc").agg(F.collect_list(F.struct("start", "terms", "items")).alias("places"))
+    found = written(places.join(phrases, "phrase").groupBy("doc").agg(
+        F.collect_list(F.struct("start", "terms", "items")).alias("places")), "window-places")
 
     def at(place: Column) -> Column:
         """The document's words where the window would stand."""
@@ -97,12 +100,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
     shown = lambda place: F.struct(F.greatest(place.start, F.lit(0)).alias("start"), F.size(place.terms).alias("length"), place["items"].alias("items"))
     same = lambda place: F.coalesce(at(place) == place.terms, F.lit(False))
     close = lambda place: F.size(F.array_intersect(around(place), place.terms)) >= NEAR * F.size(F.array_distinct(place.terms))
-    read = texts.withColumn("doc", key).join(found, "doc", "left").select("doc_id", "places", words("text").alias("w"))
+    matched = (read.select("doc", "w").join(_sized(found.select("doc"), found.count()), "doc", "left_semi").join(found, "doc").select(
+        "doc", F.transform(F.filter("places", same), shown).alias("exact"),
+        F.transform(F.filter("places", lambda p: ~same(p) & close(p)), shown).alias("near")))
     none = F.array().cast("array<struct<start: int, length: int, items: array<string>>>")
-    return read.select(
-        "doc_id", F.size("w").cast("long").alias("n_words"),
-        F.coalesce(F.transform(F.filter("places", same), shown), none).alias("exact"),
-        F.coalesce(F.transform(F.filter("places", lambda p: ~same(p) & close(p)), shown), none).alias("near"))
+    return read.select("doc", "doc_id", "n_words").join(matched, "doc", "left").select(
+        "doc_id", "n_words", F.coalesce("exact", none).alias("exact"), F.coalesce("near", none).alias("near"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
