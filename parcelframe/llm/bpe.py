@@ -35,7 +35,7 @@ from parcelframe.llm.common import partitions, table, written
 
 VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text whose documents share one list of distinct words.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 #: Ids that decoding joins with their pieces at a time.
 JOINED_IDS = 4 << 20
 _SPLIT = pa.schema([("block", pa.string()), ("bucket", pa.int32()), ("doc_id", pa.int64()),
@@ -47,6 +47,15 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def _pack(numbers: list[int] | np.ndarray) -> bytes:
+    """Small numbers in few bytes: all lowest bytes, then all second ones and so on, compressed."""
+    return zlib.compress(np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], buckets: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Per block: documents as packed word positions, then the words, packed by bucket."""
     known: dict[bytes, int] = {}
@@ -67,8 +76,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], buckets: int, block_bytes: int) -
             mine[0].append(word)
             mine[1].append(position)
         return batch(block=[name()] * len(by_bucket), bucket=list(by_bucket),
-                     positions=[np.array(p, np.uint32).tobytes() for _, p in by_bucket.values()],
-                     words=[b"\n".join(w) for w, _ in by_bucket.values()])
+                     positions=[_pack(np.diff(p, prepend=0)) for _, p in by_bucket.values()],
+                     words=[zlib.compress(b"\n".join(w), 1) for w, _ in by_bucket.values()])
 
     for rows in batches:
         ids, packed = [], []
@@ -82,8 +91,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], buckets: int, block_bytes: int) -
                 known, size, number = {}, 0, number + 1
             size += len(text)
             ids.append(doc_id)
-            packed.append(zlib.compress(np.array(
-                [known.setdefault(w, len(known)) for w in text.split()], np.uint32).tobytes(), 1))
+            packed.append(_pack([known.setdefault(w, len(known)) for w in text.split()]))
         if ids:
             yield batch(block=[name()] * len(ids), doc_id=ids, positions=packed)
     if known:
@@ -99,13 +107,13 @@ def _encode_words(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Ite
     for rows in batches:
         ids, counts = [], []
         for packed in rows.column("words").to_pylist():
-            words = packed.split(b"\n")
+            words = zlib.decompress(packed).split(b"\n")
             new = [w for w in words if w not in table]
             for word, coded in zip(new, tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
                 table[word] = np.array(coded.ids, np.uint32).tobytes()
             found = [table[w] for w in words]
-            ids.append(b"".join(found))
-            counts.append(np.array([len(i) // 4 for i in found], np.uint32).tobytes())
+            ids.append(_pack(np.frombuffer(b"".join(found), np.uint32)))
+            counts.append(_pack([len(i) // 4 for i in found]))
         yield pa.RecordBatch.from_arrays(
             [rows.column("block"), rows.column("positions"), pa.array(ids, pa.binary()), pa.array(counts, pa.binary())],
             names=["block", "positions", "ids", "counts"])
@@ -113,8 +121,8 @@ def _encode_words(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Ite
 
 def _join_block(documents: pa.Table, words: pa.Table) -> pa.Table:
     """Put the words' ids back where their positions stand in the block's documents."""
-    lists = {c: [np.frombuffer(x, np.uint32) for x in words.column(c).to_pylist()]
-             for c in ("positions", "ids", "counts")}
+    lists = {c: [_unpack(x) for x in words.column(c).to_pylist()] for c in ("positions", "ids", "counts")}
+    lists["positions"] = [np.cumsum(x) for x in lists["positions"]]
     n = sum(map(len, lists["positions"]))
     starts, counts = np.zeros(n, np.int64), np.zeros(n, np.int64)
     flat = np.concatenate([np.zeros(0, np.uint32), *lists["ids"]])
@@ -125,7 +133,7 @@ def _join_block(documents: pa.Table, words: pa.Table) -> pa.Table:
         before += len(ids)
     out = []
     for packed in documents.column("positions").to_pylist():
-        at = np.frombuffer(zlib.decompress(packed), np.uint32)
+        at = _unpack(packed)
         lengths = counts[at]
         ends = np.cumsum(lengths)
         out.append(flat[np.repeat(starts[at] - ends + lengths, lengths) + np.arange(lengths.sum())].astype(np.int32))
