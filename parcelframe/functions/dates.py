@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelframe.functions.text import strip
 
-_TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):[0-5][0-9]$"
 
 
 def parse_timestamp(col: Column | str) -> Column:

@@ -37,7 +37,7 @@ def _literal_map(mapping: dict) -> Column:
 def borough_name(col: Column | str) -> Column:
     """Borough name for codes 1..5; any other value or null gives null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_element_at(_literal_map(BOROUGH_NAMES), c.cast("int"))
+    return F.try_element_at(_literal_map(BOROUGH_NAMES), c.try_cast("int"))
 
 
 def sale_season(month: Column | str) -> Column:

@@ -161,7 +161,10 @@ def histograms(market: DataFrame) -> DataFrame:
         F.coalesce("fix_hi", F.when(F.col("__min") == F.col("__max"), F.col("__max") + 0.5)
                    .otherwise(F.col("__max"))).alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.col("bins")
-    idx = F.least(F.floor((F.col("x") - F.col("lo")) / width).cast("int") + 1, F.col("bins"))
+    # The quotient can fall on the wrong side of an edge, so it is set right by comparing with the edges.
+    near = F.floor((F.col("x") - F.col("lo")) / width).cast("int")
+    near = near + F.when(F.col("x") >= F.col("lo") + (near + 1) * width, 1).when(F.col("x") < F.col("lo") + near * width, -1).otherwise(0)
+    idx = F.least(near + 1, F.col("bins"))
     counts = (long.join(F.broadcast(ranges), "series")
               .where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
               .groupBy("series", idx.alias("bin")).agg(F.count(F.lit(1)).alias("count")))

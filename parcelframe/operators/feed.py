@@ -29,6 +29,11 @@ def with_identity(feed: DataFrame) -> DataFrame:
 
 def validation_failures(feed: DataFrame) -> DataFrame:
     """One row per failed check (feed_offset, reason): unreadable borough, price or date."""
+    return split_valid(feed)[1].select("feed_offset", F.explode("reasons").alias("reason"))
+
+
+def split_valid(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, failed rows with their ``reasons``): rows with any failure are held back from the merge."""
     b = strip("borough")
     p = strip("sale_price")
     checks = [
@@ -36,16 +41,20 @@ def validation_failures(feed: DataFrame) -> DataFrame:
         ("sale_price", F.coalesce(~((p == "-") | p.rlike(_PRICE_TEXT)), F.lit(True))),
         ("sale_date", parse_timestamp("sale_date").isNull()),
     ]
-    structs = [F.struct(F.lit(name).alias("reason"), cond.alias("failed")) for name, cond in checks]
-    return (feed.select("feed_offset", F.inline(F.array(*structs))).where("failed")
-            .select("feed_offset", "reason"))
-
-
-def split_valid(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, failures): rows with any failure are held back from the merge."""
-    failures = validation_failures(feed)
-    valid = feed.join(failures.select("feed_offset").distinct(), "feed_offset", "left_anti")
-    return valid, failures
+    checked = feed.withColumn("reasons", F.array_compact(F.array(*[F.when(failed, name) for name, failed in checks])))
+    return checked.where(F.size("reasons") == 0).drop("reasons"), checked.where(F.size("reasons") > 0)
+
+
+def quality_by_release(feed: DataFrame) -> DataFrame:
+    """Per release: rows, failed rows, failures of each check and the share of failed rows."""
+    valid, failed = split_valid(feed)
+    checked = failed.select("release_month", "reasons").unionByName(
+        valid.select("release_month", F.array().cast("array<string>").alias("reasons")))
+    bad = F.count_if(F.size("reasons") > 0)
+    return checked.groupBy("release_month").agg(
+        F.count("*").alias("rows"), bad.alias("failed_rows"),
+        *[F.count_if(F.array_contains("reasons", c)).alias(f"bad_{c}") for c in ("borough", "sale_price", "sale_date")],
+        (bad / F.count("*")).alias("failed_share"))
 
 
 def merge_latest(rows: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def holt_forecast(series: DataFrame, train: int = TRAIN, grid: list[float] = GRI
     out = best.select("series", F.col("b.alpha").alias("alpha"), F.col("b.beta").alias("beta"),
                       F.col("b.st.l").alias("l"), F.col("b.st.b").alias("tr"),
                       F.posexplode(F.slice(F.arrays_zip(F.col("b.periods").alias("period"), F.col("b.ys").alias("y")),
-                                           train + 1, 1000)).alias("i", "pt"))
+                                           F.lit(train + 1), F.size("b.ys"))).alias("i", "pt"))
     h = F.col("i") + 1
     return out.select("series", F.col("pt.period").alias("period"), h.cast("int").alias("horizon"), "alpha", "beta",
                       (F.col("l") + h * F.col("tr")).alias("forecast"), F.col("pt.y").alias("actual")).orderBy(

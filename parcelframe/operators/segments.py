@@ -110,6 +110,8 @@ def lloyd_runs(points: DataFrame, runs: list[tuple[int, int, int]], seed: int =
             centers[row["run_id"]][row["cluster"]] = new
         if not changed:
             break
+    else:
+        raise RuntimeError(f"k-means still moves after {max_iter} iterations")
     final = assign()
     pts.unpersist()
     return centers, final

@@ -48,7 +48,7 @@ def run_eda(spark: SparkSession, analysis: DataFrame, catalog: DataFrame, out_di
     write_parquet(analysis.where(F.col("is_market_sale")), f"{out_dir}/_market")
     market = spark.read.parquet(f"{out_dir}/_market")
     tables = eda_tables(market, catalog)
-    write_all(spark, {name: (lambda t=table, n=name: write_parquet(t.coalesce(1), f"{out_dir}/{n}"))
+    write_all(spark, {name: (lambda t=table, n=name: write_parquet(t, f"{out_dir}/{n}"))
                for name, table in tables.items()})
     index = [(name, spark.read.parquet(f"{out_dir}/{name}").count()) for name in tables]
     return spark.createDataFrame(index, "table string, rows bigint")

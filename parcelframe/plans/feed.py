@@ -85,9 +85,20 @@ def apply_rows(spark: SparkSession, rows: DataFrame, table_dir: str, step: str)
     return staged_periods(spark, staging)
 
 
+def _finish_staged(spark: SparkSession, table_dir: str) -> None:
+    """Complete steps that stopped after their merged partitions were staged."""
+    for step in list_folders(spark, f"{table_dir}/staging"):
+        if _committed(spark, f"{table_dir}/staging/{step}") and not path_exists(spark, f"{table_dir}/applied/{step}"):
+            replace_partitions(spark.read.parquet(f"{table_dir}/staging/{step}"), f"{table_dir}/state")
+            touch(spark, f"{table_dir}/applied/{step}")
+
+
 def run_feed_merge(spark: SparkSession, feed: DataFrame, table_dir: str, validate: bool = False) -> DataFrame:
     """Apply each release, oldest first, as a merge into the stored current-sales table.
 
+    Each step records the feed offsets that it applies, and a later run merges only rows whose
+    offset is new.  So the feed may be split into runs anywhere, also within a release.
+
     The table is partitioned by sale month, and each release rewrites only
     the months it touches (see :func:`apply_rows`).  Within a merge the
     latest ``received_at`` wins, so an older arrival never replaces a newer
@@ -98,6 +109,11 @@ def run_feed_merge(spark: SparkSession, feed: DataFrame, table_dir: str, validat
     if validate:
         rows, failures = ops.split_valid(rows)
         write_parquet(failures, f"{table_dir}/quarantine")
+    _finish_staged(spark, table_dir)
+    steps = [s for s in list_folders(spark, f"{table_dir}/offsets") if path_exists(spark, f"{table_dir}/applied/{s}")]
+    if steps:
+        applied = spark.read.schema("feed_offset bigint").parquet(*[f"{table_dir}/offsets/{s}" for s in steps])
+        rows = rows.join(applied, "feed_offset", "left_anti").select(*ops.FEED_COLUMNS)
     # One pass lays this run's feed out by release, so each merge step reads only
     # its own release's rows (partition pruning) instead of scanning the whole
     # feed.  The layout is rewritten on every run: it describes the input, not
@@ -107,7 +123,10 @@ def run_feed_merge(spark: SparkSession, feed: DataFrame, table_dir: str, validat
     releases = sorted(n.split("=", 1)[1] for n in list_folders(spark, by_release) if n.startswith("release_month="))
     laid_out = spark.read.schema(rows.schema).parquet(by_release).select(*ops.FEED_COLUMNS)
     for release in releases:
-        apply_rows(spark, laid_out.where(F.col("release_month") == release), table_dir, f"release_{release}")
+        step = f"release_{release}_{sum(s.startswith(f'release_{release}_') for s in steps):06d}"
+        mine = laid_out.where(F.col("release_month") == release)
+        write_parquet(mine.select("feed_offset"), f"{table_dir}/offsets/{step}")
+        apply_rows(spark, mine, table_dir, step)
     if not path_exists(spark, f"{table_dir}/state"):
         return ops.current_sales(rows)
     return spark.read.parquet(f"{table_dir}/state").select(*ops.FEED_COLUMNS, "versions")
@@ -118,10 +137,17 @@ def sales_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Failed checks per feed row; the failures are also written as a quarantine table."""
-    out = run_folder(spark, "feed-quarantine")
-    write_parquet(ops.validation_failures(inputs.feed(spark, folder)), out)
-    return spark.read.parquet(out)
+    """Failed checks per feed row.  Failed rows are quarantined with their reasons, and only valid ones merged."""
+    out = run_folder(spark, "feed-validation")
+    valid, failed = ops.split_valid(inputs.feed(spark, folder))
+    write_parquet(failed, f"{out}/quarantine")
+    write_parquet(ops.current_sales(valid), f"{out}/current")
+    return spark.read.parquet(f"{out}/quarantine").select("feed_offset", F.explode("reasons").alias("reason"))
+
+
+def feed_quality_by_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, failed rows and failures by reason of every release."""
+    return ops.quality_by_release(inputs.feed(spark, folder))
 
 
 def feed_release_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,8 @@ several passes (medians, trim bounds, fences).  Queries read them as
 written Parquet tables instead of re-deriving them: the first use in a
 session parses the raw file once and writes the table below the checkpoint
 folder; later uses read the columnar copy with column pruning and filter
-pushdown.  A table is rebuilt when its source file's length or
-modification time changes.
+pushdown.  A table is rebuilt when files at its source are
+added, removed or changed.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelframe.operators.cleaning import typed_sales
 from parcelframe.operators.features import analysis_table, market_rows
@@ -25,11 +26,9 @@ _WRITTEN: dict[tuple, str] = {}
 
 
 def _stamp(spark: SparkSession, path: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    st = fs.getFileStatus(jpath)
-    return int(st.getLen()), int(st.getModificationTime())
+    """Number, total size and newest time of all files at or below ``path``; Spark lists them and reads none."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.max("modificationTime")).first())
 
 
 def materialized(spark: SparkSession, source: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:

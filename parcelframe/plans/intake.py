@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelframe.functions.numbers import parse_long
 from parcelframe.functions.labels import borough_name
 from parcelframe.operators import profiling
 from parcelframe.plans import inputs
@@ -25,7 +26,7 @@ class IntakeRun:
 
 def borough_value_counts(raw: DataFrame) -> DataFrame:
     """Rows per decoded borough name (a helper column that is not kept in the snapshot)."""
-    return (raw.withColumn("borough_name", borough_name(F.col("borough").cast("int")))
+    return (raw.withColumn("borough_name", borough_name(parse_long("borough")))
             .groupBy("borough_name").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), "borough_name"))
 
 

@@ -25,6 +25,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory())
+
+
 def list_folders(spark: SparkSession, root: str) -> list[str]:
     """Names of the sub-folders of ``root`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from parcelframe.operators import feed as ops
 from parcelframe.plans.feed import apply_rows, replace_partitions, staged_periods, touched_filter
-from parcelframe.sources.files import path_exists, touch, write_parquet
+from parcelframe.sources.files import is_folder, path_exists, table_path, touch, write_parquet
 
 KPI_SCHEMA = "period date, median_sale_price double, transaction_volume bigint, total_sales_value double"
 
@@ -43,7 +43,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
                      F.lit(0).cast("bigint").alias("transaction_volume"),
                      F.lit(None).cast("double").alias("total_sales_value"), F.lit(False).alias("present")))
     staged = f"{out_dir}/kpi_staging/{step}"
-    write_parquet(fresh.unionByName(empty).coalesce(1), staged)
+    write_parquet(fresh.unionByName(empty), staged)
     replace_partitions(spark.read.parquet(staged), f"{out_dir}/kpis")
     touch(spark, f"{out_dir}/kpi_applied/{step}")
 
@@ -77,4 +77,7 @@ def run_feed_kpi_stream(spark: SparkSession, source_dir: str, out_dir: str, file
 
 def feed_monthly_kpis_stream(spark: SparkSession, folder: str) -> DataFrame:
     from parcelframe.session import run_folder
-    return run_feed_kpi_stream(spark, folder, run_folder(spark, "feed-stream"), "sales_feed.parquet")
+    path, out = table_path(folder, "sales_feed"), run_folder(spark, "feed-stream")
+    if is_folder(spark, path):
+        return run_feed_kpi_stream(spark, path, out)
+    return run_feed_kpi_stream(spark, folder, out, "sales_feed.parquet")

@@ -1,12 +1,13 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelframe.operators import feed as ops
 from parcelframe.plans.feed import run_feed_merge
 from parcelframe.schema import FEED_RAW_COLUMNS
-from parcelframe.sources.files import table_path, write_parquet
+from parcelframe.sources.files import table_path
 from parcelframe.streaming.feed_kpis import run_feed_kpi_stream
 
 SCHEMA = "feed_offset bigint, release_month string, received_at timestamp, " + \
@@ -39,24 +40,50 @@ def test_merge_latest_wins_and_counts_versions(spark):
     assert cur == {3: 3, 4: 2, 5: 1}
 
 
-def test_release_merge_is_restartable(spark, scratch):
-    from parcelframe.plans.feed import apply_rows, with_period
+def test_release_merge_is_restartable(spark, scratch, monkeypatch):
     feed = feed_rows(spark, ROWS)
     whole = sorted(map(tuple, ops.current_sales(feed).collect()))
     table = os.path.join(scratch, "table")
     # A run that stopped after the first release.
     run_feed_merge(spark, feed.where(F.col("release_month") == "2016-10"), table)
     # A stop after the second release was staged but before the table was replaced.
-    second = with_period(ops.merge_latest(
-        spark.read.parquet(f"{table}/state").drop("period").unionByName(
-            feed.where(F.col("release_month") == "2016-11").withColumn("versions", F.lit(1).cast("bigint")))))
-    write_parquet(second, f"{table}/staging/release_2016-11", partition_by=["period"])
+    with monkeypatch.context() as m:
+        m.setattr("parcelframe.plans.feed.replace_partitions", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run_feed_merge(spark, feed.where(F.col("release_month") == "2016-11"), table)
     resumed = sorted(map(tuple, run_feed_merge(spark, feed, table).collect()))
     assert resumed == whole
     again = sorted(map(tuple, run_feed_merge(spark, feed, table).collect()))
     assert again == whole
 
 
+def test_merge_does_not_depend_on_how_the_feed_is_split(spark, scratch):
+    feed = feed_rows(spark, ROWS + [(7, "2016-10", 4, "2", "11", "6", "1", "2016-09-12 00:00:00")])
+    whole = sorted(map(tuple, ops.current_sales(feed).collect()))
+    for cut in (1, 3, 5):
+        table = os.path.join(scratch, f"cut{cut}")
+        run_feed_merge(spark, feed.where(F.col("feed_offset") <= cut), table)
+        run_feed_merge(spark, feed.where(F.col("feed_offset") > cut), table)
+        assert sorted(map(tuple, run_feed_merge(spark, feed, table).collect())) == whole
+
+
+def test_failed_rows_are_quarantined_and_valid_ones_merged(spark, scratch):
+    feed = feed_rows(spark, ROWS + [(8, "2016-12", 70, "9", "1", "1", "x", "2016-09-12 00:00:00")])
+    merged = run_feed_merge(spark, feed, f"{scratch}/t", validate=True)
+    assert 8 not in {r.feed_offset for r in merged.collect()}
+    kept = spark.read.parquet(f"{scratch}/t/quarantine").collect()
+    assert [(r.feed_offset, r.sale_price, r.reasons) for r in kept] == [(8, "x", ["borough", "sale_price"])]
+    quality = {r.release_month: tuple(r)[1:] for r in ops.quality_by_release(feed).collect()}
+    assert quality["2016-12"] == (3, 1, 1, 1, 0, 1 / 3) and quality["2016-10"] == (2, 0, 0, 0, 0, 0)
+
+
+def test_stream_reads_a_table_of_part_files(spark, scratch):
+    from parcelframe.streaming.feed_kpis import feed_monthly_kpis_stream
+    feed = feed_rows(spark, ROWS)
+    feed.repartition(3).write.parquet(f"{scratch}/sales_feed.parquet")
+    assert feed_monthly_kpis_stream(spark, scratch).collect() == ops.monthly_price_kpis(ops.current_sales(feed)).orderBy("period").collect()
+
+
 def test_release_changes(spark):
     rows = {r["release_month"]: r for r in ops.release_changes(feed_rows(spark, ROWS)).collect()}
     assert (rows["2016-10"]["new_sales"], rows["2016-11"]["revised_rows"], rows["2016-11"]["same_rows"]) == (2, 1, 1)
