@@ -37,7 +37,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text whose documents share one list of distinct words.
 BLOCK_BYTES = 16 << 20
 #: Ids that decoding joins with their pieces at a time.
-JOINED_IDS = 4 << 20
+JOINED_IDS = 1 << 20
 _SPLIT = pa.schema([("block", pa.string()), ("bucket", pa.int32()), ("doc_id", pa.int64()),
                     ("positions", pa.binary()), ("words", pa.binary())])
 
