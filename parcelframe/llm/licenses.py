@@ -8,6 +8,7 @@ errors and gives the span.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -48,8 +49,18 @@ class Notice:
         self.errors = len(words) // CHARS_PER_ERROR
         cuts = [len(words) * i // (self.errors + 1) for i in range(self.errors + 2)]
         self.pieces = [(a, self.text[a:b]) for a, b in zip(cuts, cuts[1:])]
+        self.letters = [(bytes([c]), n) for c, n in Counter(self.text).most_common()[::-1]]
         self.pattern = regex.compile(rb"(?b)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(self.text, literal_spaces=True), self.errors))
 
+    def _possible(self, around: bytes) -> bool:
+        """Whether few enough characters of the notice are missing: each needs an error of its own."""
+        missing = 0
+        for letter, times in self.letters:
+            missing += max(0, times - around.count(letter))
+            if missing > self.errors:
+                return False
+        return True
+
     def matches(self, text: bytes) -> dict[int, tuple[int, int]]:
         """Start to (end, errors) of all matches in ``text``, whose words have single spaces around them."""
         found: dict[int, tuple[int, int]] = {}
@@ -62,8 +73,8 @@ class Notice:
                     found[start] = (start + len(self.text), 0)
                     exact.add(start)
                 elif start not in found:
-                    low = max(0, start - self.errors - 1)
-                    if m := self.pattern.search(text, low, start + len(self.text) + 2 * self.errors + 1):
+                    low, high = max(0, start - self.errors - 1), start + len(self.text) + 2 * self.errors + 1
+                    if self._possible(text[low:high]) and (m := self.pattern.search(text, low, high)):
                         found.setdefault(m.start(), (m.end(), sum(m.fuzzy_counts)))
                 at = text.find(piece, at + 1)
         # An inexact match that overlaps an exact one is the same notice.
