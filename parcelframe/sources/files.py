@@ -6,6 +6,8 @@ fail loudly on a missing path; writes overwrite their target folder.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -133,8 +135,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The raw sales file as headed CSV text: 22 nullable text columns."""
-    return read_csv(spark, path, RAW_SCHEMA)
+    """The raw sales file as headed CSV text: 22 nullable text columns, found by their header names.
+
+    Headers may stand in any order, in upper case and with spaces, and further columns are left out.  A
+    missing column fails, and so does a folder whose files have different headers.
+    """
+    _require(spark, path)
+    reader = spark.read.options(**_CSV_READ).option("enforceSchema", "false")
+    found = reader.csv(path)
+    headers = {re.sub(r"[^a-z0-9]+", "_", c.lower()).strip("_"): c for c in found.columns}
+    if missing := [c for c in RAW_COLUMNS if c not in headers]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return found.select(*[found[f"`{headers[c]}`"].alias(c) for c in RAW_COLUMNS])
 
 
 def write_snapshot(raw: DataFrame, path: str, helper_columns: list[str] | None = None) -> None:

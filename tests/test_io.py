@@ -25,3 +25,16 @@ def test_missing_input_fails(spark, scratch):
         read_sales_raw(spark, os.path.join(scratch, "absent.parquet"))
     with pytest.raises(FileNotFoundError):
         read_parquet(spark, os.path.join(scratch, "absent.parquet"))
+
+
+def test_csv_columns_are_found_by_header(spark, scratch):
+    from parcelframe.schema import RAW_COLUMNS
+    from parcelframe.sources.files import read_raw_csv
+    row = {c: f"value of {c}" for c in RAW_COLUMNS}
+    shuffled = spark.createDataFrame([tuple(row[c] for c in reversed(RAW_COLUMNS)) + ("more",)],
+                                     [c.upper().replace("_", " ") for c in reversed(RAW_COLUMNS)] + ["OTHER"])
+    shuffled.write.option("header", "true").csv(f"{scratch}/any_order")
+    assert read_raw_csv(spark, f"{scratch}/any_order").first().asDict() == row
+    shuffled.drop("BOROUGH").write.option("header", "true").csv(f"{scratch}/short")
+    with pytest.raises(ValueError, match="borough"):
+        read_raw_csv(spark, f"{scratch}/short")
