@@ -4,14 +4,16 @@ A corpus repeats its words far more often than it adds new ones, so the tokenize
 each distinct word once:
 
 1. Documents are split at ASCII white space, which no token of the vocabulary spans.  Each
-   block of documents (some tens of MB) keeps a list of its own distinct words and stores
-   every document as positions in that list.
+   block of documents (some tens of MB) makes a list of its own distinct words.
 2. The blocks' words are dealt out by word.  Whoever receives a word encodes it once and
    sends its ids back to every block that has it.
-3. Each block joins the ids back by position.
+3. A second read of the documents stores each as positions in its block's list, and each
+   block joins the ids back by position.
 
-Neither a word's occurrences nor the whole word table ever meet in one task.  Blocks are
-written to the shared work folder, so a lost executor repeats only its own part.
+Neither a word's occurrences nor the whole word table ever meet in one task.  Reading the
+texts twice costs less than keeping a copy of all positions between the steps.  Blocks are
+named after their words, so a second read that differs from the first is an error, never a
+wrong result.
 """
 
 from __future__ import annotations
@@ -25,21 +27,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from parcelframe.llm.common import partitions, table, written
+from parcelframe.llm.common import partitions, table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text whose documents share one list of distinct words.
 BLOCK_BYTES = 16 << 20
 #: Ids that decoding joins with their pieces at a time.
 JOINED_IDS = 1 << 20
-_SPLIT = pa.schema([("block", pa.string()), ("bucket", pa.int32()), ("doc_id", pa.int64()),
-                    ("positions", pa.binary()), ("words", pa.binary())])
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -49,53 +50,59 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 def _pack(numbers: list[int] | np.ndarray) -> bytes:
     """Small numbers in few bytes: all lowest bytes, then all second ones and so on, compressed."""
-    return zlib.compress(np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zstandard.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], buckets: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Per block: documents as packed word positions, then the words, packed by bucket."""
+def _blocks(batches: Iterator[pa.RecordBatch],
+            block_bytes: int) -> Iterator[tuple[str, dict[bytes, int], list[int | None], list[np.ndarray]]]:
+    """Per block: its name, its distinct words with their positions, and its documents' ids and word positions."""
     known: dict[bytes, int] = {}
+    ids, positions = [], []
     size, number = 0, 0
 
     def name() -> str:
-        return f"{TaskContext.get().partitionId()}-{number}"
+        return f"{TaskContext.get().partitionId()}-{number}-{zlib.crc32(b' '.join(known)):08x}"
 
-    def batch(**columns) -> pa.RecordBatch:
-        n = len(next(iter(columns.values())))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(columns.get(f.name, [None] * n), f.type) for f in _SPLIT], schema=_SPLIT)
+    for rows in batches:
+        for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1).cast(pa.large_binary())):
+            text = text.as_py() or b""
+            if size and size + len(text) > block_bytes:
+                yield name(), known, ids, positions
+                known, ids, positions, size, number = {}, [], [], 0, number + 1
+            size += len(text)
+            ids.append(doc_id)
+            positions.append(np.array([known.setdefault(w, len(known)) for w in text.split()], "<u4"))
+    if ids:
+        yield name(), known, ids, positions
 
-    def words() -> pa.RecordBatch:
+
+def _block_words(batches: Iterator[pa.RecordBatch], buckets: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The words of each block and their positions, packed by bucket."""
+    for name, known, _, _ in _blocks(batches, block_bytes):
         by_bucket: dict[int, tuple[list[bytes], list[int]]] = {}
         for word, position in known.items():
             mine = by_bucket.setdefault(zlib.crc32(word) % buckets, ([], []))
             mine[0].append(word)
             mine[1].append(position)
-        return batch(block=[name()] * len(by_bucket), bucket=list(by_bucket),
-                     positions=[_pack(np.diff(p, prepend=0)) for _, p in by_bucket.values()],
-                     words=[zlib.compress(b"\n".join(w), 1) for w, _ in by_bucket.values()])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([name] * len(by_bucket), pa.string()), pa.array(list(by_bucket), pa.int32()),
+             pa.array([_pack(np.diff(p, prepend=0)) for _, p in by_bucket.values()], pa.binary()),
+             pa.array([zstandard.compress(b"\n".join(w)) for w, _ in by_bucket.values()], pa.binary())],
+            names=["block", "bucket", "positions", "words"])
 
-    for rows in batches:
-        ids, packed = [], []
-        for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1).cast(pa.large_binary())):
-            text = text.as_py() or b""
-            if size and size + len(text) > block_bytes:
-                if ids:
-                    yield batch(block=[name()] * len(ids), doc_id=ids, positions=packed)
-                    ids, packed = [], []
-                yield words()
-                known, size, number = {}, 0, number + 1
-            size += len(text)
-            ids.append(doc_id)
-            packed.append(_pack([known.setdefault(w, len(known)) for w in text.split()]))
-        if ids:
-            yield batch(block=[name()] * len(ids), doc_id=ids, positions=packed)
-    if known:
-        yield words()
+
+def _block_documents(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """One row per block: the ids of its documents, their numbers of words, and all words as positions."""
+    for name, _, ids, positions in _blocks(batches, block_bytes):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([name]), pa.array([ids], pa.list_(pa.int64())),
+             pa.array([_pack([len(p) for p in positions])], pa.binary()),
+             pa.array([_pack(np.concatenate(positions))], pa.binary())],
+            names=["block", "doc_ids", "lengths", "positions"])
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
@@ -107,7 +114,7 @@ def _encode_words(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Ite
     for rows in batches:
         ids, counts = [], []
         for packed in rows.column("words").to_pylist():
-            words = zlib.decompress(packed).split(b"\n")
+            words = zstandard.decompress(packed).split(b"\n")
             new = [w for w in words if w not in table]
             for word, coded in zip(new, tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
                 table[word] = np.array(coded.ids, np.uint32).tobytes()
@@ -121,25 +128,24 @@ def _encode_words(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Ite
 
 def _join_block(documents: pa.Table, words: pa.Table) -> pa.Table:
     """Put the words' ids back where their positions stand in the block's documents."""
+    doc_ids, lengths, at = (documents.column(c).to_pylist() for c in ("doc_ids", "lengths", "positions"))
+    if len(doc_ids) != 1 or (len(at := _unpack(at[0])) and not words.num_rows):
+        raise ValueError("the documents changed between two reads; write them to a table before encoding")
     lists = {c: [_unpack(x) for x in words.column(c).to_pylist()] for c in ("positions", "ids", "counts")}
     lists["positions"] = [np.cumsum(x) for x in lists["positions"]]
     n = sum(map(len, lists["positions"]))
     starts, counts = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    flat = np.concatenate([np.zeros(0, np.uint32), *lists["ids"]])
+    flat = np.concatenate([np.zeros(0, np.uint32), *lists["ids"]]).astype(np.int32)
     before = 0
-    for positions, ids, lengths in zip(*lists.values()):
-        starts[positions] = before + np.cumsum(lengths, dtype=np.int64) - lengths
-        counts[positions] = lengths
+    for positions, ids, sizes in zip(*lists.values()):
+        starts[positions] = before + np.cumsum(sizes, dtype=np.int64) - sizes
+        counts[positions] = sizes
         before += len(ids)
-    out = []
-    for packed in documents.column("positions").to_pylist():
-        at = _unpack(packed)
-        lengths = counts[at]
-        ends = np.cumsum(lengths)
-        out.append(flat[np.repeat(starts[at] - ends + lengths, lengths) + np.arange(lengths.sum())].astype(np.int32))
-    offsets = np.cumsum([0, *map(len, out)])
-    ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *out])))
-    return pa.table([documents.column("doc_id"), ids], names=["doc_id", "ids"])
+    ends = np.concatenate([[0], np.cumsum(counts[at])])
+    ids = flat[np.repeat(starts[at] - ends[:-1], counts[at]) + np.arange(ends[-1])]
+    offsets = ends[np.concatenate([[0], np.cumsum(_unpack(lengths[0]), dtype=np.int64)])]
+    return pa.table([pa.array(doc_ids[0], pa.int64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)],
+                    names=["doc_id", "ids"])
 
 
 def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -148,21 +154,23 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
 
     The ids are those the tokenizer gives the whole text without special tokens added.  A null,
     empty or blank text has no ids.  Repeated rows give repeated results, ids may be null, other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result.  ``docs`` is read twice and must
+    give the same rows in the same order, as a table does; write the result of a shuffle first.
     """
     spark = docs.sparkSession
     buckets = partitions(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = spark.sparkContext.broadcast(f.read())
     pairs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    split = written(pairs.mapInArrow(lambda b: _blocks(b, buckets, block_bytes),
-                                     "block string, bucket int, doc_id long, positions binary, words binary"), "bpe-blocks")
-    words = (split.where("bucket IS NOT NULL").select("bucket", "block", "positions", "words")
+    words = (pairs.mapInArrow(lambda b: _block_words(b, buckets, block_bytes),
+                              "block string, bucket int, positions binary, words binary")
              .repartition(buckets, "bucket")
              .mapInArrow(lambda b: _encode_words(b, tokenizer_json.value),
                          "block string, positions binary, ids binary, counts binary"))
-    return (split.where("bucket IS NULL").select("block", "doc_id", "positions").groupBy("block")
-            .cogroup(words.groupBy("block")).applyInArrow(_join_block, "doc_id long, ids array<int>"))
+    documents = pairs.mapInArrow(lambda b: _block_documents(b, block_bytes),
+                                 "block string, doc_ids array<long>, lengths binary, positions binary")
+    return (documents.groupBy("block").cogroup(words.groupBy("block"))
+            .applyInArrow(_join_block, "doc_id long, ids array<int>"))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", to: str = "decoded") -> DataFrame:
