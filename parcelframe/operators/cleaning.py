@@ -83,9 +83,13 @@ def filter_positive(df: DataFrame, col: str = "gross_square_feet") -> DataFrame:
     return df.where(F.col(col) > 0)
 
 
-def trim_percentile(df: DataFrame, col: str, lo: float = 0.01, hi: float = 0.99) -> DataFrame:
-    """Keep rows whose ``col`` lies within its [P_lo, P_hi] (exact, linear), bounds included."""
-    bounds = scalar_quantiles(df, {"__lo": (col, lo), "__hi": (col, hi)})
+def trim_percentile(df: DataFrame, col: str, lo: float = 0.01, hi: float = 0.99,
+                    source: DataFrame | None = None) -> DataFrame:
+    """Keep rows whose ``col`` lies within its [P_lo, P_hi] (exact, linear), bounds included.
+
+    ``source`` may give the same values of ``col`` from a cheaper plan than that of ``df``.
+    """
+    bounds = scalar_quantiles(df if source is None else source, {"__lo": (col, lo), "__hi": (col, hi)})
     return (df.crossJoin(F.broadcast(bounds))
             .where(F.col(col).between(F.col("__lo"), F.col("__hi")))
             .drop("__lo", "__hi"))
@@ -99,9 +103,9 @@ def iqr_fences(df: DataFrame, col: Column | str, k: float = 1.5) -> DataFrame:
              .withColumn("upper", F.col("q3") + F.lit(k) * F.col("iqr")))
 
 
-def trim_iqr(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
-    """Keep rows with ``col`` in [Q1 - k*IQR, Q3 + k*IQR], bounds included."""
-    fences = iqr_fences(df, col, k).select(F.col("lower").alias("__lo"), F.col("upper").alias("__hi"))
+def trim_iqr(df: DataFrame, col: str, k: float = 1.5, source: DataFrame | None = None) -> DataFrame:
+    """Keep rows with ``col`` in [Q1 - k*IQR, Q3 + k*IQR], bounds included; ``source`` as for :func:`trim_percentile`."""
+    fences = iqr_fences(df if source is None else source, col, k).select(F.col("lower").alias("__lo"), F.col("upper").alias("__hi"))
     return (df.crossJoin(F.broadcast(fences))
             .where(F.col(col).between(F.col("__lo"), F.col("__hi")))
             .drop("__lo", "__hi"))

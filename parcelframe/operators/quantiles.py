@@ -36,7 +36,8 @@ from pyspark.sql import functions as F
 
 from parcelframe.session import quantile_auto_limit, quantile_strategy
 
-DEFAULT_BUCKETS = 64
+#: Most buckets of a key: each value is compared with all bucket edges.
+MOST_BUCKETS = 500
 
 
 def _col(c: Column | str) -> Column:
@@ -65,10 +66,11 @@ def cumulative_counts(counts: DataFrame, keys: list[str], value: str, weight: st
 
     ``counts`` holds one row per (keys, value) with a non-null value.  See the
     module docstring for the plan.  ``buckets`` defaults to one bucket per key
-    for small inputs (no sketch pass needed) and ``DEFAULT_BUCKETS`` otherwise.
+    for small inputs (no sketch pass needed), otherwise to the session's number of
+    shuffle partitions, up to ``MOST_BUCKETS``.
     """
     if buckets is None:
-        buckets = 1 if small_input(counts) else DEFAULT_BUCKETS
+        buckets = 1 if small_input(counts) else default_buckets(counts)
     weights = [weight] if isinstance(weight, str) else list(weight)
     single = isinstance(weight, str)
 
@@ -197,23 +199,22 @@ def group_quantiles(df: DataFrame, keys: Iterable[str],
 
 
 SMALL_INPUT_BYTES = 64 << 20
-SMALL_INPUT_FILES = 64
 
 
 def small_input(df: DataFrame) -> bool:
-    """True when ``df`` reads a few files totalling under 64 MB, or no files (data built in memory).
+    """True when Spark puts the sources of ``df`` at under 64 MB together.
 
-    Such an input cannot hold a group with millions of distinct values, so
-    the sketch pass is skipped.  Inputs of many files are never sized
-    file by file.
+    Such an input cannot hold a group with millions of distinct values, so the
+    sketch pass is skipped.  The sizes are those the optimizer already has; no file
+    is listed and no job runs.  A source of unknown size counts as large.
     """
-    from parcelframe.sources.files import file_sizes
-    files = df.inputFiles()
-    if not files:
-        return True
-    if len(files) > SMALL_INPUT_FILES:
-        return False
-    return sum(file_sizes(df.sparkSession, files)) < SMALL_INPUT_BYTES
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())) < SMALL_INPUT_BYTES
+
+
+def default_buckets(df: DataFrame) -> int:
+    """Buckets per key for a large input: as many as the session shuffles into, within 2 and ``MOST_BUCKETS``."""
+    return min(MOST_BUCKETS, max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def choose_strategy(df: DataFrame, keys: list[str], columns: list[Column | str]) -> str:

@@ -10,7 +10,7 @@ from parcelframe.operators import profiling
 from parcelframe.operators.cleaning import trim_iqr, typed_sales
 from parcelframe.operators.features import with_building_age, with_date_parts, with_unit_price
 from parcelframe.plans import inputs
-from parcelframe.plans.strict import through_zero_area
+from parcelframe.plans.strict import area_rows, through_zero_area
 from parcelframe.schema import TYPED_COLUMNS
 from parcelframe.session import run_folder
 from parcelframe.sources.files import read_sales_raw, table_path, write_csv, write_parquet
@@ -18,7 +18,7 @@ from parcelframe.sources.files import read_sales_raw, table_path, write_csv, wri
 
 def clean_iqr(typed: DataFrame) -> DataFrame:
     """Strict steps 1-5, then gross area within 1.5 IQR fences; adds age, unit price, year, month."""
-    out = trim_iqr(through_zero_area(typed), "gross_square_feet", 1.5)
+    out = trim_iqr(through_zero_area(typed), "gross_square_feet", 1.5, area_rows(typed))
     out = with_date_parts(out)
     out = with_building_age(out, floor_zero=False)
     out = with_unit_price(out)

@@ -29,18 +29,24 @@ PRICE_FLOOR = 10_000
 AREA = "gross_square_feet"
 
 
+def priced_and_sized(df: DataFrame) -> DataFrame:
+    """Steps 3-5: price floor, missing and zero area."""
+    return filter_positive(drop_missing(filter_min(df, "sale_price", PRICE_FLOOR), [AREA, "land_square_feet"]), AREA)
+
+
 def through_zero_area(typed: DataFrame) -> DataFrame:
     """Steps 1-5: blank tax class, year imputation, price floor, missing and zero area."""
-    out = drop_blank(typed, "tax_class_at_present")
-    out = impute_group_median(out, "year_built", "borough")
-    out = filter_min(out, "sale_price", PRICE_FLOOR)
-    out = drop_missing(out, [AREA, "land_square_feet"])
-    return filter_positive(out, AREA)
+    return priced_and_sized(impute_group_median(drop_blank(typed, "tax_class_at_present"), "year_built", "borough"))
+
+
+def area_rows(typed: DataFrame) -> DataFrame:
+    """The rows of steps 1-5 for area bounds: imputed years don't change them, so years are not imputed again."""
+    return priced_and_sized(drop_blank(typed, "tax_class_at_present"))
 
 
 def clean_strict(typed: DataFrame) -> DataFrame:
     """All eight steps: the strict table, 26 columns, one row per distinct surviving sale."""
-    out = trim_percentile(through_zero_area(typed), AREA, 0.01, 0.99)
+    out = trim_percentile(through_zero_area(typed), AREA, 0.01, 0.99, area_rows(typed))
     return sale_features(drop_duplicates(out))
 
 
@@ -72,7 +78,7 @@ def cleaning_funnel(typed: DataFrame, cleaned: DataFrame | None = None) -> DataF
         F.count_if(k3 & F.col("land_square_feet").isNull()).alias("null_land"),
         F.first("lower").alias("lower"), F.first("upper").alias("upper"))
     final = cleaned if cleaned is not None else drop_duplicates(
-        trim_percentile(through_zero_area(typed), AREA, 0.01, 0.99))
+        trim_percentile(through_zero_area(typed), AREA, 0.01, 0.99, area_rows(typed)))
     distinct_rows = final.agg(F.count(F.lit(1)).alias("r7"))
     row = counts.crossJoin(distinct_rows)
 

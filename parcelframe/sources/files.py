@@ -42,17 +42,6 @@ def list_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
-def file_sizes(spark: SparkSession, paths: list[str]) -> list[int]:
-    """Byte lengths of the given files."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for p in paths:
-        jpath = jvm.org.apache.hadoop.fs.Path(p)
-        out.append(int(jpath.getFileSystem(conf).getFileStatus(jpath).getLen()))
-    return out
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its parent folders), overwriting any earlier one."""
     jvm = spark.sparkContext._jvm

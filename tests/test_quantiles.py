@@ -48,23 +48,33 @@ def test_kpi_table_same_under_both_strategies(spark, data_root):
     try:
         ranked = sorted(map(tuple, kpis.kpi_borough_extended(market).collect()))
     finally:
-        spark.conf.set(QUANTILE_STRATEGY_CONF, "aggregate")
+        spark.conf.unset(QUANTILE_STRATEGY_CONF)
     assert ranked == exact
 
 
 def test_auto_strategy_switches_on_distinct_count(spark):
     from parcelframe.operators.quantiles import choose_strategy
     from parcelframe.session import QUANTILE_AUTO_LIMIT_CONF
-    import parcelframe.operators.quantiles as q
-    df = spark.range(50000).selectExpr("id % 3 as k", "cast(id as double) as v")
+    df = spark.range(20_000_000).where("id % 400 = 0").selectExpr("id % 3 as k", "cast(id as double) as v")
     assert choose_strategy(df, ["k"], ["v"]) == "aggregate"
-    old = q.small_input
-    q.small_input = lambda frame: False
     spark.conf.set(QUANTILE_AUTO_LIMIT_CONF, "1000")
     try:
         assert choose_strategy(df, ["k"], ["v"]) == "ranked"
         assert sorted(map(tuple, group_quantiles(df, ["k"], {"m": ("v", 0.5)}).collect())) == \
             sorted(map(tuple, group_quantiles(df, ["k"], {"m": ("v", 0.5)}, strategy="aggregate").collect()))
     finally:
-        q.small_input = old
         spark.conf.set(QUANTILE_AUTO_LIMIT_CONF, "2000000")
+
+
+def test_input_size_comes_from_the_optimizer(spark, data_root):
+    from parcelframe.operators.quantiles import small_input
+    assert small_input(spark.read.parquet(f"{data_root}/sf0.001/sales_raw.parquet").groupBy("borough").count())
+    assert not small_input(spark.range(100_000_000))
+    unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "v long")
+    assert not small_input(unknown)
+
+
+def test_ranks_of_a_large_input_use_several_buckets(spark):
+    df = spark.range(20_000_000).where("id % 10007 = 0").selectExpr("id % 2 as k", "cast(id div 100000 as double) as v")
+    ranked = {(r.k, r._v): r.midrank for r in midranks(df, ["k"], "v").collect()}
+    assert ranked == {(r.k, r._v): r.midrank for r in midranks(df, ["k"], "v", buckets=1).collect()}
