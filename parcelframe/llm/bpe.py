@@ -4,7 +4,7 @@ A corpus repeats its words far more often than it adds new ones, so the tokenize
 each distinct word once:
 
 1. Documents are split at ASCII white space, which no token of the vocabulary spans.  Each
-   block of documents (some tens of MB) makes a list of its own distinct words.
+   block of documents (a few MB) makes a list of its own distinct words.
 2. The blocks' words are dealt out by word.  Whoever receives a word encodes it once and
    sends its ids back to every block that has it.
 3. A second read of the documents stores each as positions in its block's list, and each
@@ -34,13 +34,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from parcelframe.llm.common import partitions, table
+from parcelframe.llm.common import partitions, released, table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text whose documents share one list of distinct words.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 #: Ids that decoding joins with their pieces at a time.
-JOINED_IDS = 1 << 20
+JOINED_IDS = 1 << 18
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -134,15 +134,18 @@ def _join_block(documents: pa.Table, words: pa.Table) -> pa.Table:
     lists = {c: [_unpack(x) for x in words.column(c).to_pylist()] for c in ("positions", "ids", "counts")}
     lists["positions"] = [np.cumsum(x) for x in lists["positions"]]
     n = sum(map(len, lists["positions"]))
-    starts, counts = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    flat = np.concatenate([np.zeros(0, np.uint32), *lists["ids"]]).astype(np.int32)
+    starts, counts = np.zeros(n, np.int32), np.zeros(n, np.int32)
+    flat = np.concatenate([np.zeros(0, np.uint32), *lists["ids"]]).view(np.int32)
     before = 0
     for positions, ids, sizes in zip(*lists.values()):
-        starts[positions] = before + np.cumsum(sizes, dtype=np.int64) - sizes
+        starts[positions] = before + np.cumsum(sizes, dtype=np.int32) - sizes.view(np.int32)
         counts[positions] = sizes
         before += len(ids)
-    ends = np.concatenate([[0], np.cumsum(counts[at])])
-    ids = flat[np.repeat(starts[at] - ends[:-1], counts[at]) + np.arange(ends[-1])]
+    lengths_at = counts[at]
+    ends = np.concatenate([np.zeros(1, np.int32), np.cumsum(lengths_at, dtype=np.int32)])
+    sources = np.repeat(starts[at] - ends[:-1], lengths_at)
+    sources += np.arange(ends[-1], dtype=np.int32)
+    ids = flat[sources]
     offsets = ends[np.concatenate([[0], np.cumsum(_unpack(lengths[0]), dtype=np.int64)])]
     return pa.table([pa.array(doc_ids[0], pa.int64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)],
                     names=["doc_id", "ids"])
@@ -158,16 +161,16 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     give the same rows in the same order, as a table does; write the result of a shuffle first.
     """
     spark = docs.sparkSession
-    buckets = partitions(spark)
+    buckets = 2 * partitions(spark)  # a task holds all distinct words of its bucket
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = spark.sparkContext.broadcast(f.read())
     pairs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    words = (pairs.mapInArrow(lambda b: _block_words(b, buckets, block_bytes),
+    words = (pairs.mapInArrow(lambda b: released(_block_words(b, buckets, block_bytes)),
                               "block string, bucket int, positions binary, words binary")
              .repartition(buckets, "bucket")
-             .mapInArrow(lambda b: _encode_words(b, tokenizer_json.value),
+             .mapInArrow(lambda b: released(_encode_words(b, tokenizer_json.value)),
                          "block string, positions binary, ids binary, counts binary"))
-    documents = pairs.mapInArrow(lambda b: _block_documents(b, block_bytes),
+    documents = pairs.mapInArrow(lambda b: released(_block_documents(b, block_bytes)),
                                  "block string, doc_ids array<long>, lengths binary, positions binary")
     return (documents.groupBy("block").cogroup(words.groupBy("block"))
             .applyInArrow(_join_block, "doc_id long, ids array<int>"))
@@ -204,7 +207,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", to: st
                 yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(found, " ")],
                                                  names=[*rows.schema.names, to])
 
-    return kept.mapInArrow(join, T.StructType([*kept.schema.fields, T.StructField(to, T.StringType())]))
+    return kept.mapInArrow(lambda b: released(join(b)), T.StructType([*kept.schema.fields, T.StructField(to, T.StringType())]))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

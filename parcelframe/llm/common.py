@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,3 +45,15 @@ def utf8_slices(texts: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + most, "right")) - 1)
         yield first, last, raw[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
         first = last
+
+
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass ``batches`` on, then give freed memory back to the system.
+
+    Python workers outlive their tasks and count towards an executor's memory; what the allocators
+    keep from one task adds to the next.  Where the C library has no such call, only Arrow's pool is emptied.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)

@@ -1,5 +1,7 @@
 import hashlib
 
+import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from parcelframe.llm import bpe
@@ -41,3 +43,11 @@ def test_digests_of_documents(spark, data_root):
         text = tok.decode(ids, skip_special_tokens=False)
         assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (
             len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+
+
+def test_a_second_read_that_differs_is_an_error():
+    words = pa.table({"positions": [b""], "ids": [b""], "counts": [b""]})
+    none = pa.table({"doc_ids": pa.array([], pa.list_(pa.int64())), "lengths": pa.array([], pa.binary()),
+                     "positions": pa.array([], pa.binary())})
+    with pytest.raises(ValueError, match="changed between two reads"):
+        bpe._join_block(none, words)
