@@ -22,6 +22,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -105,11 +106,18 @@ def _block_documents(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Ite
             names=["block", "doc_ids", "lengths", "positions"])
 
 
-def _encode_words(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
-    """Ids of each packed word list.  A word is encoded when it is first seen; all its lists come to this task."""
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_json: str) -> Tokenizer:
+    """The tokenizer, built once in each Python worker: after use, its memory is not all given back."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
+
+def _encode_words(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    """Ids of each packed word list.  A word is encoded when it is first seen; all its lists come to this task."""
+    tokenizer = _tokenizer(tokenizer_json)
     table: dict[bytes, bytes] = {}
     for rows in batches:
         ids, counts = [], []
