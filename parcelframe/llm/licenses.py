@@ -4,10 +4,14 @@ A notice that is matched with at most k errors and is cut into k + 1 pieces has
 error (the pigeonhole principle).  Exact search for the pieces finds all candidates fast; the
 ``regex`` library then matches the whole notice around each candidate with a bounded number of
 errors and gives the span.
+
+Notices of different licenses may differ in a single character.  So the words that tell them apart
+allow no errors, and of several notices that fit at one place only the closest counts.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -30,6 +34,8 @@ NOTICES = EXACT | {
     "gnu general public license version 2": "gpl-2",
     "gnu general public license version 3": "gpl-3",
     "gnu lesser general public license": "lgpl",
+    "gnu library general public license": "lgpl",
+    "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
     "redistribution and use in source and binary forms": "bsd",
     "creative commons attribution noncommercial": "cc-by-nc",
@@ -37,10 +43,15 @@ NOTICES = EXACT | {
 }
 #: One error is allowed for so many characters of a notice.
 CHARS_PER_ERROR = 8
+#: Words that tell a notice from those of other licenses and allow no errors.  Numbers never do.
+TELLING = frozenset({"mit", "nc"})
 # A-Z in lower case; every other ASCII character but letters and digits parts words.
 _FOLD = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 
 
+_TOLD = re.compile(rb"\b([0-9]+|%s)\b" % "|".join(sorted(TELLING)).encode())
+
+
 class Notice:
     """A notice, its allowed errors, the pieces of which one must be exact, and its pattern."""
 
@@ -50,7 +61,15 @@ class Notice:
         cuts = [len(words) * i // (self.errors + 1) for i in range(self.errors + 2)]
         self.pieces = [(a, self.text[a:b]) for a, b in zip(cuts, cuts[1:])]
         self.letters = [(bytes([c]), n) for c, n in Counter(self.text).most_common()[::-1]]
-        self.pattern = regex.compile(rb"(?b)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(self.text, literal_spaces=True), self.errors))
+        self.pattern = regex.compile(b"(?b)(?<= )%s(?= )" % b"".join(map(self._part, re.split(_TOLD, self.text))))
+
+    def _part(self, part: bytes) -> bytes:
+        """The pattern of a telling word or of what stands between two of them."""
+        if part.isdigit():
+            return b"(?<![0-9])%s(?![0-9])" % part
+        if re.fullmatch(_TOLD, part):
+            return b"(?<= )%s(?= )" % part
+        return b"(?:%s){e<=%d}" % (regex.escape(part, literal_spaces=True), self.errors) if part else b""
 
     def _possible(self, around: bytes) -> bool:
         """Whether few enough characters of the notice are missing: each needs an error of its own."""
@@ -74,7 +93,7 @@ class Notice:
                     exact.add(start)
                 elif start not in found:
                     low, high = max(0, start - self.errors - 1), start + len(self.text) + 2 * self.errors + 1
-                    if self._possible(text[low:high]) and (m := self.pattern.search(text, low, high)):
+                    if self._possible(text[low:high]) and (m := self.pattern.search(text, low, high)) and sum(m.fuzzy_counts) <= self.errors:
                         found.setdefault(m.start(), (m.end(), sum(m.fuzzy_counts)))
                 at = text.find(piece, at + 1)
         # An inexact match that overlaps an exact one is the same notice.
@@ -82,6 +101,18 @@ class Notice:
                 if not f[1] or not any(e in exact for e in range(s - len(self.text) + 1, f[0]))}
 
 
+def _closest(found: list[tuple[int, int, int, Notice]]) -> list[tuple[int, int, int, Notice]]:
+    """Errors, start, end and notice of the matches that no match with fewer errors overlaps."""
+    kept, taken = [], {}
+    for match in sorted(found, key=lambda m: m[0]):
+        errors, start, end, _ = match
+        if all(taken.get(at, errors) >= errors for at in range(start, end)):
+            kept.append(match)
+            for at in range(start, end):
+                taken.setdefault(at, errors)
+    return kept
+
+
 _MATCH = pa.struct([("label", pa.string()), ("notice", pa.string()), ("first_word", pa.int64()),
                     ("last_word", pa.int64()), ("errors", pa.int32())])
 
@@ -94,9 +125,10 @@ def _scan(batches: Iterator[pa.RecordBatch], notices: Mapping[str, str]) -> Iter
             words = (text.as_py() or b"").translate(_FOLD).split()
             folded = b" " + b" ".join(words) + b" "
             counts.append(len(words))
+            near = _closest([(errors, start, end, n) for n in wanted for start, (end, errors) in n.matches(folded).items()])
             found.append([{"label": n.label, "notice": n.text.decode(), "first_word": folded.count(b" ", 0, start) - 1,
                            "last_word": folded.count(b" ", 0, end) - 1, "errors": errors}
-                          for n in wanted for start, (end, errors) in sorted(n.matches(folded).items())])
+                          for errors, start, end, n in sorted(near, key=lambda m: (wanted.index(m[3]), m[1]))])
         yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(counts, pa.int64()), pa.array(found, pa.list_(_MATCH))],
                                          names=["doc_id", "n_words", "matches"])
 

@@ -32,6 +32,20 @@ def test_exact_and_inexact_notices(spark):
     assert got[7].matches == []
 
 
+def test_notices_of_other_licenses_are_told_apart(spark):
+    # Made-up notices, some with misspellings.
+    texts = {
+        "the GNU General Public License, version 3": "gpl-3", "the GNU General Public Licence version 2 or later": "gpl-2",
+        "GNU Genral Public License version3": "gpl-3", "General Public License version 2": "gpl-2",
+        "GNU Lesser General Public License version 2.1": "lgpl", "GNU Affero General Public License version 3": "agpl",
+        "under the MPL license": "", "under teh MIT license": "mit", "CC BY-ND 4.0": "", "CC BY-NC 4.0": "cc-by-nc", "CC B NC": "cc-by-nc",
+        "Apache License, Version 1.1": "", "Apche License, Version 2.0": "apache-2", "Creative Commons Attribution-Non-Commercial": "cc-by-nc",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: ",".join(sorted({m.label for m in r.matches})) for r in licenses.find_notices(docs).collect()}
+    assert {t: got[i] for i, t in enumerate(texts)} == texts
+
+
 def test_labels_of_documents(spark, data_root):
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()}
     rows = licenses.license_labels(spark, f"{data_root}/sf0.01").collect()
