@@ -1,12 +1,13 @@
 """Finding benchmark passages in documents through a positional inverted index.
 
-A benchmark item is cut into windows of consecutive words.  A window's two rarest words in the corpus
-find the places where it can stand:
+A benchmark item is cut into windows of consecutive words.  A window's rarest words in the corpus find
+the places where it can stand:
 
-1. Count how often the benchmark's words occur in the documents, and pick each window's two rarest.
+1. Count how often the benchmark's words occur in the documents, and pick each window's rarest: two more
+   than a proximity match may lack, so that any match has two of them.
 2. Store the postings (document and position) of the picked words: the index.
-3. Move each posting back by its word's place in the window and intersect the two lists.  What is left
-   are the documents and places where both words stand as far apart as in the window, or nearly so.
+3. Move each posting back by its word's place in the window.  Where two different words of a window then
+   meet, or nearly so, they stand as far apart as in the window.
 4. Compare the whole window there.  Equal words are an exact match; places that have most of the
    window's words nearby are proximity matches.
 
@@ -15,13 +16,13 @@ All steps are DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelframe.llm.common import table, written
 
 WINDOW = 10
-#: Words by which the two rarest words of a proximity match may stand nearer or farther apart.
+#: Words by which two rare words of a proximity match may stand nearer or farther apart.
 SLACK = 3
 #: Share of a window's words that a proximity match has.
 NEAR = 0.8
@@ -72,20 +73,24 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
     vocabulary = placed.select("term").distinct()
     counts = written(tokens.select("term").join(_sized(vocabulary, vocabulary.count()), "term", "left_semi")
                      .groupBy("term").agg(F.count("*").alias("times")), "benchmark-words")
-    # A window with a word that no document has can't occur, but may still be near.
-    ranked = placed.join(counts, "term").groupBy("phrase").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("times", "offset", "term"))), 1, 2).alias("rare"))
-    anchors = written(ranked.select("phrase", F.posexplode("rare").alias("which", "r"), F.size("rare").alias("of"))
-                      .select("phrase", "which", "of", "r.term", "r.offset"), "rarest-words")
+    # Words that no document has are missing everywhere, which leaves fewer that a match may lack.
+    ranked = (placed.groupBy("phrase", "term").agg(F.collect_list("offset").alias("offsets")).join(counts, "term", "left")
+              .groupBy("phrase").agg(F.count("*").alias("of"), F.array_sort(F.collect_list(
+                  F.when(F.col("times").isNotNull(), F.struct("times", "term", "offsets")))).alias("known")))
+    needed = F.ceil(NEAR * F.col("of")).cast("int")
+    rare = F.slice("known", 1, F.size("known") - needed + F.least(needed, F.lit(2)))
+    # Any place of a repeated word may be the one that is left.  A window of a single word starts where that stands.
+    offsets = F.when(F.col("of") > 1, F.col("r.offsets")).otherwise(F.array(F.array_min("r.offsets")))
+    anchors = written(ranked.where(F.size("known") >= needed).select("phrase", "of", F.posexplode(rare).alias("which", "r"))
+                      .select("phrase", "of", "which", "r.term", F.explode(offsets).alias("offset")), "rarest-words")
     picked = anchors.select("term").distinct()
     postings = written(tokens.join(_sized(picked, picked.count()), "term", "left_semi"), "postings")
 
     lists = postings.join(anchors, "term").select("phrase", "doc", "which", "of", (F.col("position") - F.col("offset")).alias("start"))
-    cell = lambda c: F.floor(c / (SLACK + 1))
-    first = lists.where("which = 0").select("phrase", "doc", "start", cell(F.col("start")).alias("cell"))
-    second = lists.where("which = of - 1").select("phrase", "doc", F.col("start").alias("other"), F.explode(
-        F.sequence(cell(F.col("start") - SLACK), cell(F.col("start") + SLACK))).alias("cell"))
-    places = first.join(second, ["phrase", "doc", "cell"]).where(F.abs(F.col("start") - F.col("other")) <= SLACK).select("phrase", "doc", "start").distinct()
+    beside = Window.partitionBy("phrase", "doc").orderBy("start").rangeBetween(-SLACK, SLACK)
+    # Of the words that meet, the rarest tells where the window starts.
+    places = (lists.withColumn("least", F.min("which").over(beside)).withColumn("most", F.max("which").over(beside))
+              .where("which = least AND (least < most OR of = 1)").select("phrase", "doc", "start").distinct())
     found = written(places.join(phrases, "phrase").groupBy("doc").agg(
         F.collect_list(F.struct("start", "terms", "items")).alias("places")), "window-places")
 

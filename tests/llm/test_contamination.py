@@ -52,3 +52,17 @@ def test_odd_items_and_proximity(spark):
     none = contamination.find_passages(frame, spark.createDataFrame([], "item_id long, text string")).collect()
     assert len(none) == len(rows) and not any(r.exact for r in none)
     assert contamination.find_passages(frame.where("false"), spark.createDataFrame(list(items.items()), "item_id long, text string")).collect() == []
+
+
+def test_proximity_without_the_rarest_words(spark):
+    # Made-up passages: two words of the item are replaced, and other documents have them.
+    item = "one two three four five six seven eight nine ten"
+    words = item.split()
+    pairs = [(i, j) for i in range(10) for j in range(i)]
+    docs = {k: " ".join("other" if n in p else w for n, w in enumerate(words)) for k, p in enumerate(pairs)}
+    docs |= {100: "other " * 20 + "one two", 101: "one two three four five six seven", 102: "ten nine"}
+    items = spark.createDataFrame([(1, item), (2, "red red blue green yellow red")], "item_id long, text string")
+    docs |= {103: "red pink blue green yellow red", 104: "red red blue green"}
+    rows = contamination.find_passages(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), items).collect()
+    near = {r.doc_id: {i for m in r.near for i in m["items"]} for r in rows}
+    assert near == {**{k: {"1"} for k in range(len(pairs))}, 100: set(), 101: set(), 102: set(), 103: {"2"}, 104: set()}
