@@ -4,13 +4,14 @@ The writer stores each payload once: further pages with the same payload become
 refer to it.  Every record is a gzip member of its own.
 
 The reader checks each record's framing, checksums and digests.  Where a check fails it searches for
-the next valid member or version line, goes on from there and reports the bytes in between as a
+the next valid member or version line, also inside a gzip member, goes on from there and reports the bytes in between as a
 quarantined gap, so damage costs only the records that it touches.
 """
 
 from __future__ import annotations
 
 import base64
+import contextlib
 import hashlib
 import re
 import zlib
@@ -30,6 +31,7 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
 _END = b"\r\n\r\n"
 _MAGIC = b"\x1f\x8b\x08"
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 
 
@@ -89,23 +91,43 @@ class Damaged(Exception):
     """No valid record starts here."""
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """Content and end of the gzip member at ``at``."""
+def _member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """Content and end of the gzip member at ``at``; of a damaged one what can be unpacked, and the problem."""
     reader, out, end = zlib.decompressobj(31), [], at
     try:
         while not reader.eof:
             if end >= len(data):
-                raise Damaged("truncated gzip member")
+                return b"".join(out), end, "truncated gzip member"
             out.append(reader.decompress(data[end:end + 65536]))
             end = min(len(data), end + 65536)
     except zlib.error as e:
-        raise Damaged(f"gzip: {e}") from e
-    return b"".join(out), end - len(reader.unused_data)
-
-
-def _plain(data: bytes, at: int) -> tuple[dict, int]:
-    """Record and end of the uncompressed record at ``at``."""
-    if not re.compile(rb"WARC/1\.[01]\r\n").match(data, at):
+        # A failed call returns nothing, so its bytes are unpacked again one by one.
+        reader = zlib.decompressobj(31)
+        out = [reader.decompress(data[at:end])]
+        with contextlib.suppress(zlib.error):
+            for i in range(end, min(len(data), end + 65536)):
+                out.append(reader.decompress(data[i:i + 1]))
+        return b"".join(out), end, f"gzip: {e}"
+    return b"".join(out), end - len(reader.unused_data), None
+
+
+def _packed_size(data: bytes, at: int, size: int) -> int:
+    """Bytes of the gzip member at ``at`` that its first ``size`` bytes of content take."""
+    reader, end, step = zlib.decompressobj(31), at, 65536
+    while size:
+        piece, before = data[end:end + step], reader.copy()
+        try:
+            size -= len(reader.decompress(piece, size))
+        except zlib.error:  # the damage is in this piece, behind the content
+            reader, step = before, 1
+            continue
+        end += len(piece) - len(reader.unconsumed_tail)
+    return end - at
+
+
+def _plain(data: bytes, at: int, digests: bool = False) -> tuple[dict, int]:
+    """Record and end of the uncompressed record at ``at``, which must have a digest of its block if ``digests``."""
+    if not _VERSION.match(data, at):
         raise Damaged("no version line")
     split = data.find(_END, at)
     if split < 0:
@@ -121,6 +143,8 @@ def _plain(data: bytes, at: int) -> tuple[dict, int]:
     payload = block.partition(_END)[2] if fields.get("content-type", "").startswith("application/http") else block
     if fields.get("warc-block-digest", "").startswith("sha1:") and fields["warc-block-digest"] != _sha1(block):
         raise Damaged("block digest")
+    if digests and not fields.get("warc-block-digest", "").startswith("sha1:"):
+        raise Damaged("no block digest in a damaged gzip member")
     digest = fields.get("warc-payload-digest")
     if fields.get("warc-type") != "revisit" and (digest or "").startswith("sha1:") and digest != _sha1(payload):
         raise Damaged("payload digest")
@@ -128,30 +152,58 @@ def _plain(data: bytes, at: int) -> tuple[dict, int]:
             "date": fields.get("warc-date"), "refers_to": fields.get("warc-refers-to"), "payload_digest": digest, "payload": payload}, end + 4
 
 
-def _read(data: bytes, at: int) -> tuple[list[dict], int]:
-    """The records at ``at`` and where they end: those of a gzip member, or one plain record."""
+def _content(content: bytes, digests: bool) -> tuple[list[dict], int]:
+    """Records and problems, in order, of what a gzip member holds, and where the last record ends.
+
+    With ``digests``, a record counts only if it has a digest to prove it.
+    """
+    found, at, reach = [], 0, 0
+    while at < len(content):
+        problem = None
+        while True:
+            try:
+                one, stop = _plain(content, at, digests)
+                break
+            except Damaged as e:
+                problem = problem or str(e)
+                further = _VERSION.search(content, at + 1)
+                if not further:
+                    return [*found, {"problem": problem}], reach
+                at = further.start()
+        found += [{"problem": problem}, one] if problem else [one]
+        at = reach = stop
+    return found, reach
+
+
+def _read(data: bytes, at: int) -> tuple[list[dict], int, str | None]:
+    """The records at ``at``, where they end, and what is wrong with the rest of their gzip member."""
     if not data.startswith(_MAGIC, at):
         found, end = _plain(data, at)
-        return [found], end
-    content, end = _member(data, at)
-    found, inner = [], 0
-    while inner < len(content):
-        one, inner = _plain(content, inner)
-        found.append(one)
-    return found, end
+        return [found], end, None
+    content, end, problem = _member(data, at)
+    # A member that was cut short is right as far as it goes; in any other damaged one each byte may be wrong.
+    found, reach = _content(content, bool(problem) and problem.startswith("gzip"))
+    if not problem:
+        return found, end, None
+    if not reach:
+        raise Damaged(problem)
+    if "problem" in found[-1]:
+        found.pop()
+    return found, at + _packed_size(data, at, reach), problem
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """All valid records of an archive and, as rows with a ``problem``, the gaps between them.
 
-    ``start`` and ``stop`` are bytes of the archive file.
+    ``start`` and ``stop`` are bytes of the archive file.  Records and gaps inside a gzip member have those
+    of the member, or of its readable part.
     """
-    at = 0
+    at, rest = 0, None
     while at < len(data):
-        start, problem = at, None
+        start, problem = at, rest
         while True:
             try:
-                found, stop = _read(data, at)
+                found, stop, rest = _read(data, at)
                 break
             except Damaged as e:
                 problem = problem or str(e)
@@ -164,6 +216,8 @@ def salvage(data: bytes) -> Iterator[dict]:
             yield {"start": start, "stop": at, "problem": problem}
         yield from ({"start": at, "stop": stop, **one} for one in found)
         at = stop
+    if rest:
+        yield {"start": at, "stop": at, "problem": rest}
 
 
 _ROW = pa.schema([("archive", pa.string()), ("start", pa.int64()), ("stop", pa.int64()), ("problem", pa.string()),

@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import os
+import zlib
 
 from parcelframe.llm import warc
 
@@ -50,3 +51,20 @@ def test_salvage_goes_on_after_damage():
         assert [(r["start"], r["stop"]) for r in rows if "problem" in r] == [(starts[1], starts[2]), (starts[4], starts[4] + 100)]
     assert [r["problem"] for r in warc.salvage(b"no archive")] == ["no version line"]
     assert list(warc.salvage(b"")) == []
+
+
+def test_salvage_inside_a_gzip_member():
+    # Made-up pages, packed as one member and then damaged on purpose.
+    pages = ["".join(hashlib.sha256(b"%d %d" % (i, j)).hexdigest() for j in range(50)).encode() for i in range(5)]
+    made = [warc.record(i, "http://x/", p, warc._sha1(p), None) for i, p in enumerate(pages)]
+    ids = lambda rows: [r["record_id"][10:-1] if "record_id" in r else "gap" for r in rows]
+    wrong = made[1].replace(pages[1][:20], b"x" * 20)
+    whole, after = warc._gzipped(b"".join(made)), warc._gzipped(made[0])
+    assert ids(warc.salvage(warc._gzipped(b"".join([made[0], wrong, *made[2:]])))) == ["0", "gap", "2", "3", "4"]
+    cut = list(warc.salvage(whole[:len(whole) * 7 // 10]))
+    assert ids(cut) == ["0", "1", "2", "gap"] and cut[2]["stop"] == cut[3]["start"] and cut[3]["stop"] == len(whole) * 7 // 10
+    assert ids(warc.salvage(whole[:-8])) == ["0", "1", "2", "3", "4", "gap"]
+    assert ids(warc.salvage(whole[:-8] + bytes(8) + after)) == ["0", "1", "2", "3", "4", "gap", "0"]
+    stored = zlib.compressobj(0, zlib.DEFLATED, 31)
+    plain = stored.compress(b"".join(made)) + stored.flush()
+    assert ids(warc.salvage(plain[:-8] + bytes(8))) == ["0", "1", "2", "3", "4", "gap"]
