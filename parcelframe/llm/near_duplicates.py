@@ -9,8 +9,8 @@ A document is the set of its distinct five-word shingles.  Two documents are lin
    deep that is: crowded regions are compared at a greater depth, sparse ones at a small depth.
    Neighbours whose signatures agree well enough are candidates.
 3. Chains of candidates are groups within which every link must lie.  The full sets of a group are
-   compared with one another exactly.  A group with too many shingles for one task is cut into
-   blocks, and each pair of blocks is a task; a task returns a link for each document at most.
+   compared with one another exactly.  A group with too many shingles or documents for one task is cut
+   into blocks, and each pair of blocks is a task; a task returns a link for each document at most.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ NEIGHBOURS = 4
 CANDIDATE = 0.5
 #: Shingles of a group, or of a block of a larger group, that one task compares.
 BLOCK_SHINGLES = 1 << 18
+#: Documents of such a group or block.  A task holds tables of all its documents by all its documents.
+BLOCK_DOCUMENTS = 2000
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE = _RANDOM.integers(0, 1 << 64, 256, np.uint64) | np.uint64(1)
@@ -166,7 +168,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = components(candidates).withColumnRenamed("node", "doc_id")
 
     sized = groups.join(alike.select("doc_id", "n_shingles"), "doc_id")
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = sized.groupBy("component").agg(F.ceil(F.greatest(
+        F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("blocks"))
     members = groups.join(blocks, "component").dropDuplicates(["doc_id"])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

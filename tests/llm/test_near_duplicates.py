@@ -67,3 +67,15 @@ def test_odd_rows_and_a_group_of_several_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == brute(texts)
     assert [(r.component_id, r.kept) for r in got if r.doc_id is None] == [(None, False)]
     assert near.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_many_short_near_copies_are_shared_out(spark, monkeypatch):
+    compare = near._exact_links
+
+    def bounded(group):
+        assert len(group) < 4500, "too many documents in one task"
+        return compare(group)
+    monkeypatch.setattr(near, "_exact_links", bounded)
+    notice = " ".join(f"w{i}" for i in range(29))
+    docs = spark.range(1, 5001).selectExpr("id AS doc_id", f"concat('{notice} ', id) AS text")
+    assert {r.component_id for r in near.near_duplicates(docs).collect()} == {1}
