@@ -15,9 +15,9 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -34,7 +34,13 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 #: How a text is split before it is encoded: contractions, then letters, digits or other signs with a space before them.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States that a transducer keeps the steps of.
-MOST_STATES = 150_000
+MOST_STATES = 250_000
+#: Characters from which on a text is not split at once.
+LONG_TEXT = 1 << 20
+#: Neighbouring tokens, and parts of single ones, that a transducer remembers.
+PAIRS = 100_000
+#: Parts of texts whose ids a transducer remembers.
+PARTS = 50_000
 #: Ids that decoding turns into bytes at a time.
 DECODED_IDS = 1 << 18
 
@@ -53,7 +59,7 @@ class _State(dict):
     """Next state and emitted tokens by character; steps that are missing are worked out.
 
     A guess is made of the tokens not yet emitted, the last token chosen (None at the start) and the bytes of
-    the token begun.  One guess of each state has begun none: its tokens encode all that was read.
+    the token begun.  The last guess of each state has begun none: its tokens encode all that was read.
     """
 
     __slots__ = ("transducer", "guesses", "rest")
@@ -61,7 +67,7 @@ class _State(dict):
     def __init__(self, transducer: Transducer, guesses: tuple):
         super().__init__()
         self.transducer, self.guesses = transducer, guesses
-        self.rest = next((tokens for tokens, _, begun in guesses if not begun), ())
+        self.rest = guesses[-1][0]
         _, last, begun = guesses[0]
         if last is None and begun in transducer.ranks:  # a text that is itself a token stays whole
             self.rest = (transducer.ranks[begun],)
@@ -78,9 +84,10 @@ class Transducer:
         self.ranks, self.most_states = ranks, most_states
         self.beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
         self.states: dict[tuple, _State] = {}
-        self.halves = lru_cache(most_states)(self._halves)
-        self.edges = lru_cache(most_states)(self._edges)
-        self.apart = lru_cache(most_states)(self._apart)
+        self.halves = lru_cache(PAIRS)(self._halves)
+        self.edges = lru_cache(PAIRS)(self._edges)
+        self.apart = lru_cache(PAIRS)(self._apart)
+        self.part = lru_cache(PARTS)(self._part)
         self.start = _State(self, (((), None, b""),))
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
@@ -113,18 +120,22 @@ class Transducer:
     def step(self, guesses: tuple, char: str) -> tuple[_State, tuple[int, ...]]:
         """Read one character: the state after it and the tokens that are certain by then."""
         read = char.encode()
+        ranks, beginnings, apart = self.ranks, self.beginnings, self.apart
         for i in range(len(read)):
-            after = []
+            byte, after, whole = read[i:i + 1], [], None
             for tokens, last, begun in guesses:
-                begun += read[i:i + 1]
-                if begun in self.beginnings:
+                begun += byte
+                if begun in beginnings:
                     after.append((tokens, last, begun))
-                if begun in self.ranks and (last is None or self.apart(last, begun)) and (len(begun) == 1 or self.halves(begun)):
-                    whole = ((*tokens, self.ranks[begun]), begun, b"")
-            guesses = (*after, whole)
-        sure = len(os.path.commonprefix([tokens for tokens, _, _ in guesses]))
-        emitted = guesses[0][0][:sure]
-        if sure:
+                # Exactly one guess ends a token that can stand beside the one before.
+                if (whole is None and begun in ranks and (last is None or apart(last, begun))
+                        and (len(begun) == 1 or self.halves(begun))):
+                    whole = ((*tokens, ranks[begun]), begun, b"")
+            after.append(whole)
+            guesses = tuple(after)
+        emitted = ()
+        if guesses[0][0] and (sure := len(os.path.commonprefix([tokens for tokens, _, _ in guesses]))):
+            emitted = guesses[0][0][:sure]
             guesses = tuple([(tokens[sure:], last, begun) for tokens, last, begun in guesses])
         if (state := self.states.get(guesses)) is None:
             if len(self.states) >= self.most_states:
@@ -134,18 +145,20 @@ class Transducer:
             state = self.states[guesses] = _State(self, guesses)
         return state, emitted
 
-    def encode(self, parts: Iterator[str]) -> list[int]:
-        """Ids of all parts, one after the other."""
+    def _part(self, part: str) -> list[int]:
         ids: list[int] = []
-        for part in parts:
-            state = self.start
-            for char in part:
-                state, emitted = state[char]
-                if emitted:
-                    ids += emitted
-            ids += state.rest
+        state = self.start
+        for char in part:
+            state, emitted = state[char]
+            if emitted:
+                ids += emitted
+        ids += state.rest
         return ids
 
+    def encode(self, parts: Iterable[str]) -> list[int]:
+        """Ids of all parts, one after the other."""
+        return list(chain.from_iterable(map(self.part, parts)))
+
 
 @lru_cache(maxsize=1)
 def _transducer(lines: bytes) -> Transducer:
@@ -153,6 +166,11 @@ def _transducer(lines: bytes) -> Transducer:
     return Transducer(read_ranks(lines))
 
 
+def _parts(split: regex.Pattern, text: str) -> Iterable[str]:
+    """The matches in a text; those of a long one are found as they are used, as a list takes many times its memory."""
+    return split.findall(text) if len(text) < LONG_TEXT else map(itemgetter(0), split.finditer(text))
+
+
 def encode(docs: DataFrame, ranks_file: str, text_col: str = "text", to: str = "ids", pattern: str = PATTERN) -> DataFrame:
     """Add the token ids of every text, as an array of int.
 
@@ -169,8 +187,8 @@ def encode(docs: DataFrame, ranks_file: str, text_col: str = "text", to: str = "
         for rows in batches:
             for first, last, _, _ in utf8_slices(rows.column(text_col)):
                 part = rows.slice(first, last - first)
-                found = pa.array([transducer.encode(map(itemgetter(0), split.finditer(text or "")))
-                                  for text in part.column(text_col).to_pylist()], pa.list_(pa.int32()))
+                found = pa.array([transducer.encode(_parts(split, text or "")) for text in part.column(text_col).to_pylist()],
+                                 pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), found], names=[*names, to])
 
     return docs.mapInArrow(lambda b: released(ids(b)), T.StructType([*kept, T.StructField(to, T.ArrayType(T.IntegerType()))]))
