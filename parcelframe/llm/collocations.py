@@ -8,6 +8,10 @@ piece.  Every word of the corpus starts exactly one such place, so the merged st
 * the totals of all stripes that start with a word are how often it occurs,
 * a stripe's largest entry is the most frequent phrase that continues its two words.
 
+Most neighbours meet only once or twice, and no frequent phrase contains them.  A first pass counts pairs by their
+hashes and keeps the frequent ones as a bitmap of fixed size.  In the stripes, all rare successors of a word are one
+entry, so totals stay exact and stripes short.
+
 Each block of texts makes its own stripes.  A stripe travels whole to where stripes of the same words are added up,
 entry by entry.  Long stripes, which frequent words have, are cut into entries first, so that no task gets
 all that follows a frequent pair.
@@ -15,6 +19,7 @@ all that follows a frequent pair.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +39,11 @@ BEST = 2000
 LONG = 64
 #: Bytes of text that are counted at a time.
 BLOCK_BYTES = 8 << 20
+#: Size of the bitmap of frequent pairs.
+BITS = 1 << 27
+
+#: Numbers that stand for the end of a piece and for all rare successors.
+END, OTHER = 0, 1
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 
@@ -46,20 +56,48 @@ class _Numbers(dict):
         return number
 
 
-def _block_stripes(lang: str, texts: Iterator[bytes]) -> pa.RecordBatch:
-    """Stripes of some texts: the language, two words (the second is null at a piece's end) and what follows them."""
-    numbers = _Numbers({b"\n": 0, b"": 1})
-    # Two ends after each text, so that every word has two successors.
+def _places(texts: list[bytes]) -> tuple[_Numbers, np.ndarray, np.ndarray, np.ndarray]:
+    """Numbered words, and each word of the texts with its two successors, END where the piece has no more."""
+    numbers = _Numbers({b"\n": END, b"": OTHER})
     parts = [np.fromiter(map(numbers.__getitem__, text.translate(_LOWER).replace(b"\n", b" \n ").split(b" ")), np.int64)
              for text in texts]
-    places = np.concatenate([x for part in parts for x in (part[part != 1], np.zeros(2, np.int64))])
+    # Two ends after each text, so that every word has two successors.
+    places = np.concatenate([x for part in parts for x in (part[part != OTHER], np.full(2, END))])
     first, second, third = places[:-2], places[1:-1], places[2:]
-    third = np.where(second == 0, 0, third)[first != 0]
-    pairs, pair = np.unique((first << 32 | second)[first != 0], return_inverse=True)
+    return numbers, *(x[first != END] for x in (first, second, np.where(second == END, END, third)))
+
+
+def _pair_codes(lang: str, numbers: _Numbers, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each pair of words in a language."""
+    words = np.array([zlib.crc32(w) for w in numbers], np.uint64)
+    codes = (words[first] * np.uint64(0x9E3779B97F4A7C15) + words[second]) * np.uint64(0xD6E8FEB86659FD93)
+    return ((codes ^ codes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(zlib.crc32(lang.encode()))).view(np.int64)
+
+
+def _block_pairs(lang: str, texts: list[bytes]) -> pa.RecordBatch:
+    """Hashes of the pairs in some texts and how often each occurs."""
+    numbers, first, second, _ = _places(texts)
+    inside = second != END
+    codes, times = np.unique(_pair_codes(lang, numbers, first[inside], second[inside]), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(times, pa.int64())], names=["code", "times"])
+
+
+def _block_stripes(lang: str, texts: list[bytes], frequent: np.ndarray) -> pa.RecordBatch:
+    """Stripes of some texts: the language, two words and what follows them; null is a piece's end, "" all rare successors."""
+    numbers, first, second, third = _places(texts)
+
+    def known(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        at = _pair_codes(lang, numbers, a, b) & (BITS - 1)
+        return np.where((b == END) | (frequent[at >> 3] >> (at & 7) & 1 > 0), b, OTHER)
+
+    third = known(second, third)
+    second = known(first, second)
+    third[second == OTHER] = OTHER
+    pairs, pair = np.unique(first << 32 | second, return_inverse=True)
     entries, counts = np.unique(pair << 32 | third, return_counts=True)
     starts = np.searchsorted(entries >> 32, np.arange(len(pairs) + 1))
     words = pa.array(numbers, pa.binary()).cast(pa.string())
-    word = lambda at: words.take(pa.array(at, mask=at == 0))
+    word = lambda at: words.take(pa.array(at, mask=at == END))
     lists = lambda values: pa.ListArray.from_arrays(pa.array(starts, pa.int32()), values)
     return pa.RecordBatch.from_arrays(
         [pa.array([lang] * len(pairs), pa.string()), word(pairs >> 32), word(pairs & 0xFFFFFFFF),
@@ -67,8 +105,8 @@ def _block_stripes(lang: str, texts: Iterator[bytes]) -> pa.RecordBatch:
         names=["lang", "first", "second", "next", "times"])
 
 
-def _stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stripes of each block of texts in one language."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """Texts of one language in blocks of bounded size; a longer text is a block of its own."""
     waiting: dict[str, list[bytes]] = {}
     sizes: dict[str, int] = {}
     for rows in batches:
@@ -78,22 +116,36 @@ def _stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 waiting.setdefault(lang, []).append(data[bounds[i]:bounds[i + 1]].tobytes())
                 sizes[lang] = sizes.get(lang, 0) + int(bounds[i + 1] - bounds[i])
                 if sizes[lang] > BLOCK_BYTES:
-                    yield _block_stripes(lang, waiting.pop(lang))
+                    yield lang, waiting.pop(lang)
                     del sizes[lang]
-    for lang, texts in waiting.items():
-        yield _block_stripes(lang, texts)
+    yield from waiting.items()
+
+
+def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
+    """A bitmap with the place of every pair that occurs ``least`` times, and by chance of a few others."""
+    counts = (texts.mapInArrow(lambda b: released(_block_pairs(*block) for block in _blocks(b)), "code bigint, times bigint")
+              .groupBy("code").agg(F.sum("times").alias("times")).where(F.col("times") >= least))
+    at = F.col("code").bitwiseAND(F.lit(BITS - 1)) + 1  # these functions count places and buckets from 1
+    rows = (counts.groupBy(F.bitmap_bucket_number(at).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).collect())
+    found = np.zeros((BITS >> 15, 4096), np.uint8)
+    for bucket, bits in rows:
+        found[bucket - 1] = np.frombuffer(bits, np.uint8)
+    return found.ravel()
 
 
-def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = LEAST) -> DataFrame:
     """How often up to three words follow each other in a piece: ``lang``, ``first``, ``second``, ``third`` and ``times``.
 
-    A null as second or third word stands for the end of the piece.  Texts are cut into pieces at punctuation and
-    line breaks and into words at spaces and tabs; only A-Z are lower-cased.  A null language is ``und``.  Null, empty
-    and blank texts add nothing, and repeated rows count each time.
+    A null as second or third word stands for the end of the piece, and an empty one for all successors with
+    which the word before occurs less than ``least`` times.  Texts are cut into pieces at punctuation and line breaks
+    and into words at spaces and tabs; only A-Z are lower-cased.  A null language is ``und``.  Null, empty and blank
+    texts add nothing, and repeated rows count each time.
     """
-    stripes = written(docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-                      .mapInArrow(lambda b: released(_stripes(b)),
-                                  "lang string, first string, second string, next array<string>, times array<bigint>"), "stripes")
+    texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, least))
+    stripes = written(texts.mapInArrow(lambda b: released(_block_stripes(*block, frequent.value) for block in _blocks(b)),
+                                       "lang string, first string, second string, next array<string>, times array<bigint>"), "stripes")
     pair = ["lang", "first", "second"]
     long = stripes.where(F.size("next") > LONG).select(*pair).distinct().withColumn("long", F.lit(True))
     marked = stripes.join(long, pair, "left")
@@ -119,13 +171,13 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     percent of their places inside a longer frequent phrase are left out.  See :func:`count_phrases` for odd rows; an empty
     table gives an empty result.
     """
-    counts = written(count_phrases(docs, text_col, lang_col), "phrase-counts")
+    counts = written(count_phrases(docs, text_col, lang_col, least), "phrase-counts")
     pairs = written(counts.groupBy("lang", "first", "second").agg(
-        F.sum("times").alias("times"), F.max(F.when(F.col("third").isNotNull() & (F.col("times") >= least), F.col("times"))).alias("longest")), "pair-counts")
+        F.sum("times").alias("times"), F.max(F.when((F.col("third") != "") & (F.col("times") >= least), F.col("times"))).alias("longest")), "pair-counts")
     words = written(pairs.groupBy("lang", "first").agg(F.sum("times").alias("times")), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("times").alias("n"))
-    frequent = pairs.where(F.col("second").isNotNull() & (F.col("times") >= least))
-    three = counts.where(F.col("third").isNotNull() & (F.col("times") >= least)).withColumnRenamed("times", "a")
+    frequent = pairs.where((F.col("second") != "") & (F.col("times") >= least))
+    three = counts.where((F.col("third") != "") & (F.col("times") >= least)).withColumnRenamed("times", "a")
 
     def with_count(df: DataFrame, of: DataFrame, to: str, *columns: str) -> DataFrame:
         """Add how often the words in ``columns`` follow each other."""
