@@ -13,8 +13,8 @@ hashes and keeps the frequent ones as a bitmap of fixed size.  In the stripes, a
 entry, so totals stay exact and stripes short.
 
 Each block of texts makes its own stripes.  A stripe travels whole to where stripes of the same words are added up,
-entry by entry.  Long stripes, which frequent words have, are cut into entries first, so that no task gets
-all that follows a frequent pair.
+entry by entry.  The stripes of the few pairs that hold a large share of the corpus are cut by next word, so that no
+task gets all that follows such a pair.
 """
 
 from __future__ import annotations
@@ -35,12 +35,12 @@ LEAST = 10
 COVERED = 50
 #: Phrases kept per language.
 BEST = 2000
-#: Entries of one block's stripe beyond which all stripes of its words are cut.
-LONG = 64
+#: Stripes are cut for pairs with more than one in so many of all pairs' places; there are fewer such pairs than this number.
+HOT = 10_000
 #: Bytes of text that are counted at a time.
 BLOCK_BYTES = 8 << 20
-#: Size of the bitmap of frequent pairs.
-BITS = 1 << 27
+#: Hashes of pairs, and how many of them are counted together.
+HASHES, TOGETHER = 1 << 27, 1 << 15
 
 #: Numbers that stand for the end of a piece and for all rare successors.
 END, OTHER = 0, 1
@@ -67,42 +67,54 @@ def _places(texts: list[bytes]) -> tuple[_Numbers, np.ndarray, np.ndarray, np.nd
     return numbers, *(x[first != END] for x in (first, second, np.where(second == END, END, third)))
 
 
-def _pair_codes(lang: str, numbers: _Numbers, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each pair of words in a language."""
+def _pair_hashes(lang: str, numbers: _Numbers, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash below HASHES of each pair of words in a language."""
+    factor = np.uint64(0x9E3779B97F4A7C15)
     words = np.array([zlib.crc32(w) for w in numbers], np.uint64)
-    codes = (words[first] * np.uint64(0x9E3779B97F4A7C15) + words[second]) * np.uint64(0xD6E8FEB86659FD93)
-    return ((codes ^ codes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(zlib.crc32(lang.encode()))).view(np.int64)
+    codes = (words[first] * factor + words[second]) * factor + np.uint64(zlib.crc32(lang.encode()))
+    return ((codes ^ codes >> np.uint64(32)) * factor >> np.uint64(37)).astype(np.int64)
 
 
 def _block_pairs(lang: str, texts: list[bytes]) -> pa.RecordBatch:
-    """Hashes of the pairs in some texts and how often each occurs."""
+    """How often each hash of a pair occurs in some texts, in groups of near hashes."""
     numbers, first, second, _ = _places(texts)
     inside = second != END
-    codes, times = np.unique(_pair_codes(lang, numbers, first[inside], second[inside]), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(times, pa.int64())], names=["code", "times"])
+    hashes, times = np.unique(_pair_hashes(lang, numbers, first[inside], second[inside]), return_counts=True)
+    buckets, starts = np.unique(hashes // TOGETHER, return_index=True)
+    lists = lambda values: pa.ListArray.from_arrays(pa.array([*starts, len(hashes)], pa.int32()), values)
+    return pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), lists(pa.array(hashes % TOGETHER, pa.int16())),
+                                       lists(pa.array(times, pa.int32()))], names=["bucket", "at", "times"])
 
 
-def _block_stripes(lang: str, texts: list[bytes], frequent: np.ndarray) -> pa.RecordBatch:
-    """Stripes of some texts: the language, two words and what follows them; null is a piece's end, "" all rare successors."""
+def _block_stripes(lang: str, texts: list[bytes], frequent: np.ndarray, hot: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Stripes of some texts: the language, two words and what follows them; null is a piece's end, "" all rare successors.
+
+    ``part`` is 0, or tells the parts of a cut stripe apart.
+    """
     numbers, first, second, third = _places(texts)
 
     def known(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        at = _pair_codes(lang, numbers, a, b) & (BITS - 1)
+        at = _pair_hashes(lang, numbers, a, b)
         return np.where((b == END) | (frequent[at >> 3] >> (at & 7) & 1 > 0), b, OTHER)
 
     third = known(second, third)
     second = known(first, second)
     third[second == OTHER] = OTHER
     pairs, pair = np.unique(first << 32 | second, return_inverse=True)
-    entries, counts = np.unique(pair << 32 | third, return_counts=True)
-    starts = np.searchsorted(entries >> 32, np.arange(len(pairs) + 1))
+    entries, times = np.unique(pair << 32 | third, return_counts=True)
+    of, after = entries >> 32, entries & 0xFFFFFFFF
+    cut = np.isin(_pair_hashes(lang, numbers, pairs >> 32, pairs & 0xFFFFFFFF), hot)[of]
+    part = np.where(cut, 1 + np.array([zlib.crc32(w) % parts for w in numbers], np.int64)[after], 0)
+    order = np.lexsort((part, of))
+    of, after, part, times = (x[order] for x in (of, after, part, times))
+    starts = np.flatnonzero(np.diff(of, prepend=-1) | np.diff(part, prepend=0))
     words = pa.array(numbers, pa.binary()).cast(pa.string())
     word = lambda at: words.take(pa.array(at, mask=at == END))
-    lists = lambda values: pa.ListArray.from_arrays(pa.array(starts, pa.int32()), values)
+    lists = lambda values: pa.ListArray.from_arrays(pa.array([*starts, len(of)], pa.int32()), values)
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(pairs), pa.string()), word(pairs >> 32), word(pairs & 0xFFFFFFFF),
-         lists(word(entries & 0xFFFFFFFF)), lists(pa.array(counts, pa.int64()))],
-        names=["lang", "first", "second", "next", "times"])
+        [pa.array([lang] * len(starts), pa.string()), word(pairs[of[starts]] >> 32), word(pairs[of[starts]] & 0xFFFFFFFF),
+         pa.array(part[starts], pa.int32()), lists(word(after)), lists(pa.array(times, pa.int64()))],
+        names=["lang", "first", "second", "part", "next", "times"])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -121,17 +133,24 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
     yield from waiting.items()
 
 
-def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap with the place of every pair that occurs ``least`` times, and by chance of a few others."""
-    counts = (texts.mapInArrow(lambda b: released(_block_pairs(*block) for block in _blocks(b)), "code bigint, times bigint")
-              .groupBy("code").agg(F.sum("times").alias("times")).where(F.col("times") >= least))
-    at = F.col("code").bitwiseAND(F.lit(BITS - 1)) + 1  # these functions count places and buckets from 1
-    rows = (counts.groupBy(F.bitmap_bucket_number(at).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).collect())
-    found = np.zeros((BITS >> 15, 4096), np.uint8)
-    for bucket, bits in rows:
-        found[bucket - 1] = np.frombuffer(bits, np.uint8)
-    return found.ravel()
+def _entries(stripes: DataFrame, of: list[str], name: str, values: str) -> DataFrame:
+    """Add up lists of the same keys, entry by entry.  Lists of equal keys are brought together first."""
+    zipped = F.explode(F.arrays_zip(values, "times")).alias("e")
+    return (stripes.repartition(*of).select(*of, zipped).select(*of, F.col(f"e.{values}").alias(name), F.col("e.times").alias("times"))
+            .groupBy(*of, name).agg(F.sum("times").alias("times")))
+
+
+def _frequent_pairs(texts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bitmap of the hashes that occur ``least`` times, and the few hashes that hold a large share of all places."""
+    counted = texts.mapInArrow(lambda b: released(_block_pairs(*block) for block in _blocks(b)),
+                               "bucket int, at array<smallint>, times array<int>")
+    frequent = written(_entries(counted, ["bucket"], "place", "at").where(F.col("times") >= least), "frequent-pairs")
+    bitmap = np.zeros((HASHES // TOGETHER, TOGETHER // 8), np.uint8)
+    for bucket, bits in frequent.groupBy("bucket").agg(F.bitmap_construct_agg(F.col("place").cast("long"))).collect():
+        bitmap[bucket] = np.frombuffer(bits, np.uint8)
+    share = (frequent.agg(F.sum("times")).first()[0] or 0) / HOT
+    hot = frequent.where(F.col("times") > share).select(F.col("bucket") * TOGETHER + F.col("place")).collect()
+    return bitmap.ravel(), np.array([h for h, in hot], np.int64)
 
 
 def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = LEAST) -> DataFrame:
@@ -143,17 +162,11 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     texts add nothing, and repeated rows count each time.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, least))
-    stripes = written(texts.mapInArrow(lambda b: released(_block_stripes(*block, frequent.value) for block in _blocks(b)),
-                                       "lang string, first string, second string, next array<string>, times array<bigint>"), "stripes")
-    pair = ["lang", "first", "second"]
-    long = stripes.where(F.size("next") > LONG).select(*pair).distinct().withColumn("long", F.lit(True))
-    marked = stripes.join(long, pair, "left")
-    entries = lambda df: df.select(*pair, F.explode(F.arrays_zip("next", "times")).alias("e")).select(
-        *pair, F.col("e.next").alias("third"), F.col("e.times").alias("times"))
-    add = lambda df: df.groupBy(*pair, "third").agg(F.sum("times").alias("times"))
-    # Stripes of the same words meet first and are added up where they lie.
-    return add(entries(marked.where("long IS NULL").repartition(*pair))).unionByName(add(entries(marked.where("long"))))
+    spark = docs.sparkSession
+    pairs, parts = spark.sparkContext.broadcast(_frequent_pairs(texts, least)), partitions(spark)
+    stripes = texts.mapInArrow(lambda b: released(_block_stripes(*block, *pairs.value, parts) for block in _blocks(b)),
+                               "lang string, first string, second string, part int, next array<string>, times array<bigint>")
+    return _entries(stripes, ["lang", "first", "second", "part"], "third", "next").drop("part")
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:

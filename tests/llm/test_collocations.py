@@ -36,14 +36,14 @@ def test_phrases_of_documents(spark, data_root):
     assert sorted(map(tuple, collocations.document_collocations(spark, f"{data_root}/sf0.01").collect())) == brute(map(tuple, docs))
 
 
-def test_long_stripes_and_odd_rows(spark, monkeypatch):
+def test_cut_stripes_and_odd_rows(spark, monkeypatch):
     # Made-up texts: a frequent pair with many successors, repeated words, ties, odd white space and no words.
     rows = [("of the " + " of the ".join(f"w{i % 37} x\ty" for i in range(300)), "en")]
     rows += [("a a a a", None), ("A  a a. b c\x0bb c;", "und"), (None, "en"), ("", None), (" \t.,", "de"), ("é É é É", "fr")] * 6
     docs = spark.createDataFrame([(t, lang, 1) for t, lang in rows], "text string, lang string, times int").repartition(3)
     found = lambda **options: sorted(map(tuple, collocations.collocations(docs, **options).collect()))
     assert found() == brute(rows)
-    monkeypatch.setattr(collocations, "LONG", 2)
+    monkeypatch.setattr(collocations, "HOT", 20)
     monkeypatch.setattr(collocations, "BLOCK_BYTES", 50)
     assert found(least=3, covered=80, best=5) == brute(rows, 3, 80, 5)
     assert collocations.collocations(docs.limit(0)).count() == 0
