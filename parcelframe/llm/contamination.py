@@ -60,7 +60,8 @@ def _sized(small: DataFrame, rows: int) -> DataFrame:
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_words``, ``exact`` and ``near`` for every row of ``docs``.
 
-    Both are lists of matches with ``start`` (word position from 0), ``length`` and ``items``.  A null or empty
+    Both are lists of matches with ``start`` (word position from 0), ``length`` and ``items``; matches of the same
+    items that overlap or touch are one.  A null or empty
     text has no words and no matches; ids may be null or repeated, and other columns are ignored.
     """
     # Splitting is the dearest step, so it is done once.  Documents are told apart by row, as ids may be repeated or null.
@@ -91,34 +92,47 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
     # Of the words that meet, the rarest tells where the window starts.
     places = (lists.withColumn("least", F.min("which").over(beside)).withColumn("most", F.max("which").over(beside))
               .where("which = least AND (least < most OR of = 1)").select("phrase", "doc", "start").distinct())
-    found = written(places.join(phrases, "phrase").groupBy("doc").agg(
-        F.collect_list(F.struct("start", "terms", "items")).alias("places")), "window-places")
-
-    def at(place: Column) -> Column:
-        """The document's words where the window would stand."""
-        return F.when(place.start >= 0, F.slice("w", place.start + 1, F.size(place.terms)))
-
-    def around(place: Column) -> Column:
-        begin = F.greatest(place.start - SLACK, F.lit(0))
-        return F.slice("w", begin + 1, F.size(place.terms) + place.start + SLACK - begin)
-
-    shown = lambda place: F.struct(F.greatest(place.start, F.lit(0)).alias("start"), F.size(place.terms).alias("length"), place["items"].alias("items"))
-    same = lambda place: F.coalesce(at(place) == place.terms, F.lit(False))
-    close = lambda place: F.size(F.array_intersect(around(place), place.terms)) >= NEAR * F.size(F.array_distinct(place.terms))
-    matched = (read.select("doc", "w").join(_sized(found.select("doc"), found.count()), "doc", "left_semi").join(found, "doc").select(
-        "doc", F.transform(F.filter("places", same), shown).alias("exact"),
-        F.transform(F.filter("places", lambda p: ~same(p) & close(p)), shown).alias("near")))
+    # A repetitive text has a place for almost every word, so all that its places share is stored once.
+    found = written(places.groupBy("phrase", "doc").agg(F.collect_list("start").alias("starts")).join(phrases, "phrase")
+                    .groupBy("doc").agg(F.collect_list(F.struct("starts", "terms", "items")).alias("found")), "window-places")
+
+    def matches(window: Column) -> Column:
+        """The places of a window that match, in full or nearly so."""
+        size = F.size(window.terms)
+        exact = lambda start: F.coalesce((start >= 0) & (F.slice("w", F.greatest(start, F.lit(0)) + 1, size) == window.terms), F.lit(False))
+        around = lambda start: F.slice("w", F.greatest(start - SLACK, F.lit(0)) + 1, size + start + SLACK - F.greatest(start - SLACK, F.lit(0)))
+        close = lambda start: F.size(F.array_intersect(around(start), window.terms)) >= NEAR * F.size(F.array_distinct(window.terms))
+        return F.struct(window["items"].alias("items"), size.alias("size"), F.filter(window.starts, exact).alias("exact"),
+                        F.filter(window.starts, lambda start: ~exact(start) & close(start)).alias("near"))
+
+    matched = (read.select("doc", "w").join(_sized(found.select("doc"), found.count()), "doc", "left_semi").join(found, "doc")
+               .select("doc", F.explode(F.transform("found", matches)).alias("m")))
+    hits = matched.select("doc", "m.items", "m.size", F.explode(F.map_from_arrays(
+        F.array(F.lit("exact"), F.lit("near")), F.array("m.exact", "m.near"))).alias("kind", "starts")).select(
+        "doc", "kind", "items", "size", F.explode("starts").alias("start"))
+    # Matches of the same items that overlap or touch become one.
+    along = Window.partitionBy("doc", "kind", "items").orderBy("start", "size")
+    before = F.max(F.col("start") + F.col("size")).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (hits.withColumn("start", F.greatest("start", F.lit(0))).withColumn("new", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
+              .withColumn("run", F.sum("new").over(along)).groupBy("doc", "kind", "items", "run")
+              .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end")))
+    match = F.struct("start", (F.col("end") - F.col("start")).alias("length"), "items")
+    lists = merged.groupBy("doc").agg(*[F.collect_list(F.when(F.col("kind") == kind, match)).alias(kind) for kind in ("exact", "near")])
     none = F.array().cast("array<struct<start: int, length: int, items: array<string>>>")
-    return read.select("doc", "doc_id", "n_words").join(matched, "doc", "left").select(
+    return read.select("doc", "doc_id", "n_words").join(lists, "doc", "left").select(
         "doc_id", "n_words", F.coalesce("exact", none).alias("exact"), F.coalesce("near", none).alias("near"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how many of its words stand in benchmark passages, and of which items."""
     found = find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
-    hit = F.array_distinct(F.flatten(F.transform("exact", lambda m: F.sequence(m.start, m.start + m.length - 1))))
+    # Matches of different items may overlap.
+    ranges = F.array_sort(F.transform("exact", lambda m: F.struct(m.start.alias("start"), (m.start + m.length).alias("end"))))
+    hit = F.aggregate(ranges, F.struct(F.lit(0).alias("at"), F.lit(0).alias("n")), lambda done, r: F.struct(
+        F.greatest(done.at, r.end).alias("at"), (done.n + F.greatest(F.lit(0), r.end - F.greatest(done.at, r.start))).alias("n")),
+        lambda done: done.n)
     items = lambda c: F.array_sort(F.array_distinct(F.flatten(F.transform(c, lambda m: m["items"]))))
     return found.select(
-        "doc_id", "n_words", F.size(hit).cast("long").alias("n_hit"), F.size(items("exact")).cast("long").alias("n_items"),
+        "doc_id", "n_words", hit.cast("long").alias("n_hit"), F.size(items("exact")).cast("long").alias("n_items"),
         F.sha2(F.array_join(items("exact"), ","), 256).alias("items_sha256"), (F.size("exact") > 0).alias("contaminated"),
         F.size(F.array_except(items("near"), items("exact"))).cast("long").alias("n_near_items"))

@@ -66,3 +66,13 @@ def test_proximity_without_the_rarest_words(spark):
     rows = contamination.find_passages(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), items).collect()
     near = {r.doc_id: {i for m in r.near for i in m["items"]} for r in rows}
     assert near == {**{k: {"1"} for k in range(len(pairs))}, 100: set(), 101: set(), 102: set(), 103: {"2"}, 104: set()}
+
+
+def test_long_repetitive_texts(spark):
+    # Made-up texts that match a window at nearly every word.
+    docs = spark.createDataFrame([(1, "so " * 600_000), (2, "and so " * 100_000 + "no"), (3, "so and")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "so " * 12), (2, "and so " * 6), (3, "so and")], "item_id long, text string")
+    rows = {r.doc_id: r for r in contamination.find_passages(docs, items).collect()}
+    found = lambda i: sorted((m.start, m.length, sorted(m["items"])) for m in rows[i].exact)
+    assert found(1) == [(0, 600_000, ["1"])]
+    assert found(2) == [(0, 200_000, ["2"]), (1, 199_998, ["3"])] and found(3) == [(0, 2, ["3"])]
