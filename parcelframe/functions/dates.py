@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelframe.functions.text import strip
-
 _TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):[0-5][0-9]$"
 
 
@@ -15,9 +13,10 @@ def parse_timestamp(col: Column | str) -> Column:
 
     Built from the parts with ``try_make_timestamp_ntz`` so that impossible
     dates such as 2017-02-30 give null and the result does not depend on the
-    session time zone.
+    session time zone.  Text with white space around the date is not read;
+    callers that accept it strip it first.
     """
-    s = strip(F.col(col) if isinstance(col, str) else col)
+    s = F.col(col) if isinstance(col, str) else col
 
     def part(pos: int, length: int) -> Column:
         # The pattern check fixes every field's position.

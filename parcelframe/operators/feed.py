@@ -39,7 +39,7 @@ def split_valid(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     checks = [
         ("borough", F.coalesce(~b.isin("1", "2", "3", "4", "5"), F.lit(True))),
         ("sale_price", F.coalesce(~((p == "-") | p.rlike(_PRICE_TEXT)), F.lit(True))),
-        ("sale_date", parse_timestamp("sale_date").isNull()),
+        ("sale_date", parse_timestamp(strip("sale_date")).isNull()),
     ]
     checked = feed.withColumn("reasons", F.array_compact(F.array(*[F.when(failed, name) for name, failed in checks])))
     return checked.where(F.size("reasons") == 0).drop("reasons"), checked.where(F.size("reasons") > 0)
@@ -88,7 +88,7 @@ def release_changes(feed: DataFrame, late_days: int = 62) -> DataFrame:
     w = Window.partitionBy("__id").orderBy("received_at", "feed_offset")
     prev = F.lag(text).over(w)
     status = F.when(prev.isNull(), "new").when(prev == text, "same").otherwise("revised")
-    sale_day = parse_timestamp("sale_date").cast("date")
+    sale_day = parse_timestamp(strip("sale_date")).cast("date")
     # UTC calendar date of the arrival instant, whatever the session time zone.
     received_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("received_at")) / 86400).cast("int"))
     late = F.coalesce(F.datediff(received_day, sale_day) > late_days, F.lit(False))
@@ -103,7 +103,7 @@ def release_changes(feed: DataFrame, late_days: int = 62) -> DataFrame:
 
 
 def typed_price_date(df: DataFrame) -> DataFrame:
-    return df.withColumns({"__price": parse_double("sale_price"), "__date": parse_timestamp("sale_date")})
+    return df.withColumns({"__price": parse_double("sale_price"), "__date": parse_timestamp(strip("sale_date"))})
 
 
 def monthly_price_kpis(current: DataFrame, floor: float = 10_000) -> DataFrame:

@@ -7,7 +7,7 @@ query they state and collected here by query name.
 
 from __future__ import annotations
 
-from parcelframe.plans import analysis, dashboard, exploration, feed, inputs, intake, iqr, statistics, strict
+from parcelframe.plans import analysis, dashboard, exploration, feed, history, inputs, intake, iqr, statistics, strict
 
 ORACLE_SQL = {
     "typed_sales": inputs.TYPED_SALES_SQL,
@@ -32,6 +32,8 @@ ORACLE_SQL = {
     "strict_run_summary": strict.STRICT_RUN_SUMMARY_SQL,
     "borough_breakdown": strict.BOROUGH_BREAKDOWN_SQL,
     "dashboard_totals": strict.DASHBOARD_TOTALS_SQL,
+    "dashboard_filter_cube": strict.DASHBOARD_FILTER_CUBE_SQL,
+    "sales_history_build": history.SALES_HISTORY_SQL,
     "iqr_clean_run": iqr.IQR_CLEAN_RUN_SQL,
     "quality_report": iqr.QUALITY_REPORT_SQL,
     "headline_kpis": dashboard.HEADLINE_KPIS_SQL,

@@ -23,7 +23,8 @@ def with_period(rows: DataFrame) -> DataFrame:
     in one period partition.
     """
     from parcelframe.functions.dates import parse_timestamp
-    return rows.withColumn("period", F.trunc(parse_timestamp("sale_date").cast("date"), "month"))
+    from parcelframe.functions.text import strip
+    return rows.withColumn("period", F.trunc(parse_timestamp(strip("sale_date")).cast("date"), "month"))
 
 
 def touched_filter(periods: list) -> "F.Column":
@@ -93,6 +94,16 @@ def _finish_staged(spark: SparkSession, table_dir: str) -> None:
             touch(spark, f"{table_dir}/applied/{step}")
 
 
+def quarantine(spark: SparkSession, failures: DataFrame, folder: str) -> None:
+    """Add the failed rows that ``folder`` lacks as one more batch; a batch that a stopped run left unfinished is written again."""
+    batches = [b for b in list_folders(spark, folder) if _committed(spark, f"{folder}/{b}")]
+    if batches:
+        known = spark.read.schema("feed_offset bigint").parquet(*[f"{folder}/{b}" for b in batches])
+        failures = failures.join(known, "feed_offset", "left_anti").select(*failures.columns)
+    if not batches or not failures.isEmpty():
+        write_parquet(failures, f"{folder}/batch={len(batches):06d}")
+
+
 def run_feed_merge(spark: SparkSession, feed: DataFrame, table_dir: str, validate: bool = False) -> DataFrame:
     """Apply each release, oldest first, as a merge into the stored current-sales table.
 
@@ -102,13 +113,13 @@ def run_feed_merge(spark: SparkSession, feed: DataFrame, table_dir: str, validat
     The table is partitioned by sale month, and each release rewrites only
     the months it touches (see :func:`apply_rows`).  Within a merge the
     latest ``received_at`` wins, so an older arrival never replaces a newer
-    one.  With ``validate``, failing rows are written to ``quarantine`` and
-    only valid rows are merged.
+    one.  With ``validate``, failing rows are added to ``quarantine``, each
+    once, and only valid rows are merged.
     """
     rows = feed.select(*ops.FEED_COLUMNS)
     if validate:
         rows, failures = ops.split_valid(rows)
-        write_parquet(failures, f"{table_dir}/quarantine")
+        quarantine(spark, failures, f"{table_dir}/quarantine")
     _finish_staged(spark, table_dir)
     steps = [s for s in list_folders(spark, f"{table_dir}/offsets") if path_exists(spark, f"{table_dir}/applied/{s}")]
     if steps:

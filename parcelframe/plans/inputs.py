@@ -105,8 +105,7 @@ def _long_sql(col: str) -> str:
             f"THEN CAST(regexp_extract({s}, '^[+-]?[0-9]+') AS BIGINT) END")
 
 
-def _ts_sql(col: str) -> str:
-    s = _strip_sql(col)
+def _ts_sql(s: str) -> str:
     return (f"CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
             f"THEN try_strptime({s}, '%Y-%m-%d %H:%M:%S') END")
 

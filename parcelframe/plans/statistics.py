@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelframe.operators import forecast, inference, segments
+from parcelframe.operators.estimates import price_estimates
 from parcelframe.operators.regression import PriceModels
 from parcelframe.plans import inputs
 from parcelframe.plans.outputs import write_all
@@ -51,6 +52,11 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return PriceModels(inputs.market(spark, folder)).comparison()
 
 
+def sale_price_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated market prices of all sales of known size, age and borough."""
+    return price_estimates(inputs.analysis(spark, folder))
+
+
 def forecast_baselines(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_baselines(forecast.monthly_series(inputs.market(spark, folder)))
 

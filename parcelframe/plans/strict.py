@@ -18,6 +18,7 @@ from parcelframe.operators import kpis
 from parcelframe.operators.cleaning import (drop_blank, drop_duplicates, drop_missing, filter_min,
                                             filter_positive, impute_group_median, trim_percentile,
                                             typed_sales)
+from parcelframe.operators.cube import FILTERS, filter_cube, filter_values
 from parcelframe.operators.features import sale_features
 from parcelframe.operators.quantiles import scalar_quantiles
 from parcelframe.plans import inputs
@@ -190,6 +191,11 @@ def dashboard_totals(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.dashboard_totals(strict_table(spark, folder), inputs.catalog(spark, folder))
 
 
+def dashboard_filter_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures for every combination of the dashboard's five filters."""
+    return filter_cube(filter_values(strict_table(spark, folder), inputs.catalog(spark, folder)))
+
+
 def strict_dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.strict_dashboard_extract(strict_table(spark, folder))
 
@@ -298,6 +304,19 @@ SELECT dimension, value, count(*) AS sales, round_even(COALESCE(sum(sale_price),
 FROM d WHERE value IS NOT NULL GROUP BY dimension, value"""
 
 
+# Every selection of filters: a filter that is set must have a value, and null means that it is not set.
+DASHBOARD_FILTER_CUBE_SQL = f"""WITH {_strict_sql()},
+x AS (
+  SELECT borough_name AS borough, c.property_group, sale_season AS season, price_category AS price_band,
+         'Q' || CAST(quarter(sale_date) AS VARCHAR) AS quarter, sale_price
+  FROM strict LEFT JOIN class_catalog c
+    ON c.category = regexp_replace(regexp_replace(building_class_category, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))
+SELECT {", ".join(FILTERS)}, count(*) AS sales, round_even(sum(sale_price) * 100, 0) / 100 AS total_price,
+       round_even(avg(sale_price) * 100, 0) / 100 AS mean_price, round_even(median(sale_price) * 100, 0) / 100 AS median_price
+FROM x GROUP BY CUBE ({", ".join(FILTERS)})
+HAVING {" AND ".join(f"(grouping({f}) = 1 OR {f} IS NOT NULL)" for f in FILTERS)}"""
+
+
 def _market_breakdown_sql() -> str:
     from parcelframe.plans.inputs import ANALYSIS_CTE
     return f"""WITH {ANALYSIS_CTE}

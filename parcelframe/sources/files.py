@@ -7,11 +7,13 @@ fail loudly on a missing path; writes overwrite their target folder.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelframe.schema import RAW_COLUMNS, RAW_SCHEMA
+from parcelframe.schema import RAW_COLUMNS, RAW_SCHEMA, TYPED_COLUMNS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -138,6 +140,34 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return found.select(*[found[f"`{headers[c]}`"].alias(c) for c in RAW_COLUMNS])
 
 
+def read_csv_delivery(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """The 19 sales columns, as text, of all headed CSV files at or below ``path``, whose headers may differ.
+
+    A header's name is its text without white space at both ends, in lower case, with each space turned into '_'.
+    Columns are matched by that name in every file; others are ignored, and files without content add nothing.
+    A missing delivery fails, and so does a file that lacks one of the columns.  Only headers are read before the
+    result is used, and files with equal headers are read together.  Where no field holds a line break,
+    ``multi_line=False`` lets Spark split large files.
+    """
+    _require(spark, path)
+    options = _CSV_READ | {"multiLine": str(multi_line).lower()}
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file, _ in sorted(files.where("length > 0").collect()):
+        header = tuple(c.strip().lower().replace(" ", "_") for c in spark.read.options(**options).csv(file).columns)
+        if missing := [c for c in TYPED_COLUMNS if c not in header]:
+            raise ValueError(f"{file} has no column {', '.join(missing)}")
+        by_header.setdefault(header, []).append(file)
+    if not by_header:
+        raise FileNotFoundError(f"no CSV files in {path}")
+    parts = []
+    for header, same in by_header.items():
+        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
+        parts.append(spark.read.schema(schema).options(**options).csv(same).select(
+            *[F.col(f"c{header.index(c)}").alias(c) for c in TYPED_COLUMNS]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def write_snapshot(raw: DataFrame, path: str, helper_columns: list[str] | None = None) -> None:
     """Freeze the raw table unchanged as Parquet, overwriting, without helper columns made for audits."""
     write_parquet(raw.drop(*(helper_columns or [])), path)

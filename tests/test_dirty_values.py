@@ -35,3 +35,18 @@ def test_shared_table_follows_files_below_a_partition_folder(spark, scratch):
     assert read() == 5
     spark.range(3).write.mode("append").parquet(f"{path}/p=1")
     assert read() == 8
+
+
+def test_padded_dates_are_not_read(spark):
+    # Made-up dates, as the raw file could hold them.
+    from parcelframe.functions.dates import parse_timestamp
+    rows = spark.createDataFrame([(t,) for t in ("2017-02-03 00:00:00", " 2017-02-03 00:00:00", "2017-02-03 00:00:00\t")], "d string")
+    assert [r[0] is None for r in rows.select(parse_timestamp("d")).collect()] == [False, True, True]
+
+
+def test_sales_without_a_borough_count_when_classes_are_ranked(spark):
+    # Made-up sales: most of the most frequent class lack a borough.
+    from parcelframe.operators.inference import chi_square
+    rows = [(None, "a")] * 9 + [("X", "a"), ("Y", "a")] + [("X", "b")] * 5 + [("Y", "b")] * 2 + [("X", "c")] * 4
+    got = chi_square(spark.createDataFrame(rows, "borough_name string, building_class_category string"), (2,)).first()
+    assert (got.r, got.c, got.n) == (2, 2, 9)
