@@ -8,10 +8,12 @@ import duckdb
 import pytest
 
 from parcelframe.oracles import ORACLE_SQL
-from parcelframe.plans import analysis, dashboard, exploration, feed, intake, iqr, statistics, strict
+from parcelframe.plans import analysis, dashboard, exploration, feed, history, intake, iqr, statistics, strict
 from parcelframe.streaming import feed_kpis
 
 QUERIES = {
+    "dashboard_filter_cube": strict.dashboard_filter_cube,
+    "sales_history_build": history.sales_history_build,
     "typed_sales": intake.typed_sales,
     "sale_features": intake.sale_features,
     "impute_year_built": intake.impute_year_built,
