@@ -15,6 +15,10 @@ from parcelframe.schema import DROPPED_COLUMNS, TYPED_COLUMNS, typed_type
 from pyspark.sql import types as T
 
 
+#: Most groups whose medians are looked up in a broadcast table.
+MOST_BROADCAST_GROUPS = 10_000
+
+
 def normalize_names(df: DataFrame) -> DataFrame:
     """Strip, lower-case and turn each space into '_' in every column name; hyphens stay."""
     return df.toDF(*[c.strip().lower().replace(" ", "_") for c in df.columns])
@@ -58,13 +62,17 @@ def impute_group_median(df: DataFrame, col: str = "year_built", by: str = "borou
                         sentinel: float = 0.0) -> DataFrame:
     """Replace ``sentinel`` or null in ``col`` by the exact median of valid values of its group.
 
-    The median table has one row per group and is joined back; groups with no
-    valid value, and rows with a null group, leave unknown values null.  Valid
-    values never change.
+    Groups with no valid value, and rows with a null group, leave unknown values
+    null.  Valid values never change.  The medians are computed at once: up to
+    ``MOST_BROADCAST_GROUPS`` of them are sent to every task, so the rows stay where
+    they are; more are joined by a shuffle.
     """
     valid = F.col(col).isNotNull() & (F.col(col) != F.lit(sentinel))
     medians = group_quantiles(df.where(valid & F.col(by).isNotNull()), [by],
                               {"__median": (col, 0.5)})
+    known = medians.limit(MOST_BROADCAST_GROUPS + 1).collect()
+    if len(known) <= MOST_BROADCAST_GROUPS:
+        medians = F.broadcast(df.sparkSession.createDataFrame(known, medians.schema))
     joined = join_on_keys(df.withColumn("__valid", valid), medians, [by], "left")
     filled = F.when(F.col("__valid"), F.col(col)).otherwise(F.col("__median"))
     return joined.withColumn(col, filled).drop("__valid", "__median").select(*df.columns)

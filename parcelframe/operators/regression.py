@@ -56,9 +56,8 @@ def design(rows: DataFrame, boroughs: list[str] | None) -> list[tuple[str, Colum
     return terms
 
 
-def fit_ols(train: DataFrame, terms: list[tuple[str, Column]], y: str = "y") -> tuple[list[str], np.ndarray, int]:
-    """Least squares with the given terms: one aggregation of cross products, solved locally."""
-    names = [n for n, _ in terms]
+def cross_products(train: DataFrame, terms: list[tuple[str, Column]], y: str = "y") -> tuple[np.ndarray, np.ndarray, int]:
+    """X'X, X'y and the number of rows, from one aggregation."""
     cols = [c for _, c in terms]
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(len(cols)):
@@ -73,8 +72,14 @@ def fit_ols(train: DataFrame, terms: list[tuple[str, Column]], y: str = "y") ->
         xty[i] = row[f"xy{i}"] or 0.0
         for j in range(i, p):
             xtx[i, j] = xtx[j, i] = row[f"xx{i}_{j}"] or 0.0
+    return xtx, xty, int(row["n"])
+
+
+def fit_ols(train: DataFrame, terms: list[tuple[str, Column]], y: str = "y") -> tuple[list[str], np.ndarray, int]:
+    """Least squares with the given terms: one aggregation of cross products, solved locally."""
+    xtx, xty, n = cross_products(train, terms, y)
     beta, *_ = np.linalg.lstsq(xtx, xty, rcond=None)
-    return names, beta, int(row["n"])
+    return [name for name, _ in terms], beta, n
 
 
 def prediction(terms: list[tuple[str, Column]], beta: np.ndarray) -> Column:
@@ -124,27 +129,31 @@ def compare_models(multiple: DataFrame, metrics: DataFrame) -> DataFrame:
 
 
 class PriceModels:
-    """Both price models fitted on one shared split of the model rows."""
+    """Both price models fitted on one shared split of the model rows.
+
+    ``rows`` is the result of :func:`train_test_split`, best read from a written table, as fitting and scoring each
+    read it.  The simple model's terms come first in the full model, so one set of cross products serves both.
+    """
 
-    def __init__(self, market: DataFrame, test: float = 0.2, seed: int = 42):
-        self.spark = market.sparkSession
-        self.rows = train_test_split(model_rows(market), test, seed)
-        self.train = self.rows.where(~F.col("is_test"))
+    def __init__(self, rows: DataFrame):
+        self.spark = rows.sparkSession
+        self.rows = rows
         self.test = self.rows.where(F.col("is_test"))
-        self.boroughs = borough_terms(self.rows)
         self.simple_terms = design(self.rows, None)
-        self.multiple_terms = design(self.rows, self.boroughs)
-        self.simple_names, self.simple_beta, self.train_rows = fit_ols(self.train, self.simple_terms)
-        self.multiple_names, self.multiple_beta, _ = fit_ols(self.train, self.multiple_terms)
+        self.multiple_terms = design(self.rows, borough_terms(self.rows))
+        xtx, xty, self.train_rows = cross_products(self.rows.where(~F.col("is_test")), self.multiple_terms)
+        p = len(self.simple_terms)
+        self.simple_beta, *_ = np.linalg.lstsq(xtx[:p, :p], xty[:p], rcond=None)
+        self.multiple_beta, *_ = np.linalg.lstsq(xtx, xty, rcond=None)
 
     def split(self) -> DataFrame:
         return self.rows.select("block", "lot", "sale_date", "sale_price", "is_test")
 
     def simple(self) -> DataFrame:
-        return coefficients_frame(self.spark, self.simple_names, self.simple_beta, self.train_rows)
+        return coefficients_frame(self.spark, [n for n, _ in self.simple_terms], self.simple_beta, self.train_rows)
 
     def multiple(self) -> DataFrame:
-        return coefficients_frame(self.spark, self.multiple_names, self.multiple_beta)
+        return coefficients_frame(self.spark, [n for n, _ in self.multiple_terms], self.multiple_beta)
 
     def metrics(self) -> DataFrame:
         return score(self.test, prediction(self.simple_terms, self.simple_beta), "simple").unionByName(

@@ -85,7 +85,7 @@ borough_level_order = _market_query(explore.borough_level_order)
 
 
 def price_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    return inference.price_correlations(inference.spearman_matrix(inputs.market(spark, folder)))
+    return inference.price_correlations(inference.target_correlations(inputs.market(spark, folder)))
 
 
 def class_unit_price(spark: SparkSession, folder: str) -> DataFrame:

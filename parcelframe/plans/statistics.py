@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelframe.operators import forecast, inference, segments
+from parcelframe.operators import forecast, inference, regression, segments
 from parcelframe.operators.estimates import price_estimates
 from parcelframe.operators.regression import PriceModels
 from parcelframe.plans import inputs
 from parcelframe.plans.outputs import write_all
 from parcelframe.session import run_folder
-from parcelframe.sources.files import write_parquet
+from parcelframe.sources.files import table_path, write_parquet
 
 
 def _market_query(builder):
@@ -30,26 +30,30 @@ partial_correlation = _market_query(inference.partial_correlation)
 chi_square_borough_class = _market_query(inference.chi_square)
 
 
+def _split_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Model rows with their split, written once for all regression queries."""
+    return inputs.materialized(spark, table_path(folder, "sales_raw"), "model_split",
+                               lambda: regression.train_test_split(regression.model_rows(inputs.market(spark, folder))))
+
+
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    from parcelframe.operators.regression import model_rows, train_test_split as split
-    return split(model_rows(inputs.market(spark, folder))).select("block", "lot", "sale_date", "sale_price",
-                                                                  "is_test")
+    return _split_rows(spark, folder).select("block", "lot", "sale_date", "sale_price", "is_test")
 
 
 def simple_regression(spark: SparkSession, folder: str) -> DataFrame:
-    return PriceModels(inputs.market(spark, folder)).simple()
+    return PriceModels(_split_rows(spark, folder)).simple()
 
 
 def multiple_regression(spark: SparkSession, folder: str) -> DataFrame:
-    return PriceModels(inputs.market(spark, folder)).multiple()
+    return PriceModels(_split_rows(spark, folder)).multiple()
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return PriceModels(inputs.market(spark, folder)).metrics()
+    return PriceModels(_split_rows(spark, folder)).metrics()
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
-    return PriceModels(inputs.market(spark, folder)).comparison()
+    return PriceModels(_split_rows(spark, folder)).comparison()
 
 
 def sale_price_estimates(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,12 +74,16 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_backtest(forecast.forecast_baselines(series), forecast.holt_forecast(series))
 
 
+def _segment_table(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
+    return inputs.materialized(spark, table_path(folder, "sales_raw"), name, build)
+
+
 def segment_features(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.segment_features(inputs.market(spark, folder))
+    return _segment_table(spark, folder, "segment_features", lambda: segments.segment_features(inputs.market(spark, folder)))
 
 
 def segment_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.segment_matrix(segments.segment_features(inputs.market(spark, folder)))
+    return segments.segment_matrix(segment_features(spark, folder))
 
 
 class Segmentation:
@@ -91,32 +99,27 @@ class Segmentation:
         self.clusters = spark.read.parquet(f"{out_dir}/clusters")
 
 
-def _segmentation(spark: SparkSession, folder: str) -> Segmentation:
-    return Segmentation(spark, inputs.market(spark, folder), run_folder(spark, "segments"))
-
-
 def select_k(spark: SparkSession, folder: str) -> DataFrame:
-    features = segments.segment_features(inputs.market(spark, folder))
-    return segments.select_k(segments.segment_matrix(features))
+    """Cost and silhouette for each number of clusters; searched once for all queries on segments."""
+    return _segment_table(spark, folder, "segment_selection", lambda: segments.select_k(segment_matrix(spark, folder)))
 
 
 def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return _segmentation(spark, folder).clusters
+    """Each neighborhood's cluster; the queries below read the same stored labels."""
+    return _segment_table(spark, folder, "segment_labels", lambda: segments.kmeans_segments(
+        segment_matrix(spark, folder), segments.chosen_k(select_k(spark, folder))))
 
 
 def segment_silhouette(spark: SparkSession, folder: str) -> DataFrame:
-    s = _segmentation(spark, folder)
-    return segments.segment_silhouette(s.matrix, s.clusters)
+    return segments.segment_silhouette(segment_matrix(spark, folder), kmeans_segments(spark, folder))
 
 
 def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
-    s = _segmentation(spark, folder)
-    return segments.cluster_profile(s.features, s.clusters)
+    return segments.cluster_profile(segment_features(spark, folder), kmeans_segments(spark, folder))
 
 
 def cluster_exemplars(spark: SparkSession, folder: str) -> DataFrame:
-    s = _segmentation(spark, folder)
-    return segments.cluster_exemplars(s.features, s.clusters)
+    return segments.cluster_exemplars(segment_features(spark, folder), kmeans_segments(spark, folder))
 
 
 def run_statistics(spark: SparkSession, analysis: DataFrame, out_dir: str) -> DataFrame:
@@ -127,7 +130,8 @@ def run_statistics(spark: SparkSession, analysis: DataFrame, out_dir: str) -> Da
     from pyspark.sql import functions as F
     write_parquet(analysis.where(F.col("is_market_sale")), f"{out_dir}/_market")
     market = spark.read.parquet(f"{out_dir}/_market")
-    models = PriceModels(market)
+    write_parquet(regression.train_test_split(regression.model_rows(market)), f"{out_dir}/_split")
+    models = PriceModels(spark.read.parquet(f"{out_dir}/_split"))
     series = forecast.monthly_series(market)
     baselines = forecast.forecast_baselines(series)
     holt = forecast.holt_forecast(series)
