@@ -5,12 +5,17 @@ another form (a phone number without its prefix, a card number in a list) escape
 field labels all tokens with a digit or an @ sign.  Besides a token's own features and its neighbours
 in the text, tokens that repeat or resemble each other anywhere in the document share a potential, so
 evidence at one place counts at the others.  Loopy message passing settles the labels of a document.
+
+The field learns from what the patterns find.  As their finds all look well formed, it also sees them repeated in
+other forms beside random numbers of the same forms, which only likeness to a find can tell apart.
 """
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +31,11 @@ KINDS = ("email", "ip", "card", "phone")
 FEATURES = 1 << 12
 #: Documents, on average, whose tokens the random field is trained on.
 SAMPLE = 5000
+#: Characters of each of these documents that it is trained on, from a random place on.
+STRETCH = 5000
 ROUNDS = 12
+#: Weight of a label that a pattern has found.
+SURE = 30.0
 #: Probability from which a token counts as personal data.
 CERTAIN = 0.9
 
@@ -77,12 +86,16 @@ def pattern_spans(text: str) -> list[Span]:
 
 @dataclass
 class Graph:
-    """Tokens of one document: bounds, hashed features, and pairs that are next to or like each other."""
+    """Tokens of one document: bounds, hashed features, and pairs that are next to or like each other.
+
+    ``shares`` is 1 divided by the number of equal tokens: however often a token stands in a document, its looks count once.
+    """
 
     spans: list[tuple[int, int]]
     features: list[list[int]]
     chain: list[tuple[int, int]]
     skip: list[tuple[int, int]]
+    shares: list[float]
 
 
 def _shape(token: str) -> str:
@@ -91,10 +104,11 @@ def _shape(token: str) -> str:
 
 def token_graph(text: str) -> Graph:
     """Nodes and edges of a document.  Tokens without a digit or @ sign are context, not nodes."""
-    graph = Graph([], [], [], [])
+    graph = Graph([], [], [], [], [])
     if not _MARK.search(text):
         return graph
-    last: dict[str, int] = {}
+    alike: dict[str, list[int]] = {}
+    cores: list[str] = []
     before, previous = "", -1
     for m in _TOKEN.finditer(text):
         token = m[0]
@@ -112,21 +126,24 @@ def token_graph(text: str) -> Graph:
         graph.features.append([zlib.crc32(f.encode()) % FEATURES for f in facts])
         if previous >= 0:
             graph.chain.append((previous, node))
-        # Equal tokens, equal digits and equal last seven digits tie tokens together, each to the latest like it.
-        for like in {core.lower(), digits if len(digits) > 4 else "", "end " + digits[-7:] if len(digits) > 6 else ""} - {""}:
-            if like in last and last[like] != previous:
-                graph.skip.append((last[like], node))
-            last[like] = node
+        alike.setdefault(core.lower() if "@" in core or len(digits) < 7 else digits[-7:], []).append(node)
+        cores.append(core.lower())
         before, previous = token, node
+    # Equal tokens and equal last seven digits tie tokens together: each to the longest, which tells most.
+    for nodes in alike.values():
+        hub = max(nodes, key=lambda n: (len(cores[n]), -n))
+        graph.skip += [(hub, n) for n in nodes if n != hub]
+    times = Counter(cores)
+    graph.shares += [1 / times[c] for c in cores]
     return graph
 
 
-def _flat(graphs: list[Graph]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of all nodes, and the edges (two nodes and 0 for chain, 1 for skip) of several documents as one graph."""
+def _flat(graphs: list[Graph]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Several documents as one graph: features and shares of all nodes, edges (two nodes and 0 for chain, 1 for skip), first nodes."""
     features = np.array([f for g in graphs for f in g.features], np.int64).reshape(-1, 8)
     first = np.cumsum([0, *(len(g.spans) for g in graphs)])
-    edges = [(first[i] + a, first[i] + b, kind) for i, g in enumerate(graphs) for kind, pairs in enumerate((g.chain, set(g.skip))) for a, b in pairs]
-    return features, np.array(edges, np.int64).reshape(-1, 3), first
+    edges = [(first[i] + a, first[i] + b, kind) for i, g in enumerate(graphs) for kind, pairs in enumerate((g.chain, g.skip)) for a, b in pairs]
+    return features, np.array([x for g in graphs for x in g.shares]), np.array(edges, np.int64).reshape(-1, 3), first
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -141,9 +158,10 @@ class Field:
     own: np.ndarray
     pairs: np.ndarray
 
-    def beliefs(self, features: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """Label probabilities of every node by loopy message passing."""
-        local = self.own[features].sum(axis=1)
+    def beliefs(self, features: np.ndarray, shares: np.ndarray, edges: np.ndarray, given: np.ndarray) -> np.ndarray:
+        """Label probabilities of every node by loopy message passing; labels above 0 in ``given`` are certain."""
+        local = self.own[features].sum(axis=1) * shares[:, None]
+        local[given > 0] = SURE * np.eye(len(KINDS) + 1)[given[given > 0]]
         source, target = np.concatenate([edges[:, 0], edges[:, 1]]), np.concatenate([edges[:, 1], edges[:, 0]])
         potential = np.concatenate([self.pairs[edges[:, 2]], self.pairs[edges[:, 2]].transpose(0, 2, 1)])
         messages, back = np.zeros((len(source), len(KINDS) + 1)), np.roll(np.arange(len(source)), len(edges))
@@ -160,7 +178,7 @@ class Field:
 
 def fit(graphs: list[Graph], labels: np.ndarray, steps: int = 300, rate: float = 0.1, penalty: float = 1e-3) -> Field:
     """Weights that make each label likely, given its token and the labels next to it (pseudo-likelihood)."""
-    features, edges, _ = _flat(graphs)
+    features, shares, edges, _ = _flat(graphs)
     k = len(KINDS) + 1
     weights = [np.zeros((FEATURES, k)), np.zeros((2, k, k))]
     if not len(features):
@@ -171,14 +189,16 @@ def fit(graphs: list[Graph], labels: np.ndarray, steps: int = 300, rate: float =
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     for step in range(1, steps + 1):
         own, pairs = weights
-        score = own[features].sum(axis=1)
+        score = own[features].sum(axis=1) * shares[:, None]
         np.add.at(score, b, pairs[kind, labels[a]])
         np.add.at(score, a, pairs[kind, :, labels[b]])
         error = (_softmax(score) - truth) / len(labels)
-        slope = [penalty * own, penalty * pairs]
-        np.add.at(slope[0], features, error[:, None, :])
+        slope = [penalty * own, penalty * pairs * np.array([1, 0.01])[:, None, None]]  # ties between like tokens may be strong
+        np.add.at(slope[0], features, (error * shares[:, None])[:, None, :])
         np.add.at(slope[1], (kind, labels[a]), error[b])
         np.add.at(slope[1].transpose(0, 2, 1), (kind, labels[b]), error[a])
+        # Likeness says that labels agree, not which: else many repeats of an ordinary number would add up to a find.
+        slope[1][1] = np.eye(k) * np.trace(slope[1][1])
         for w, g, (m, v) in zip(weights, slope, moments):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
@@ -186,11 +206,57 @@ def fit(graphs: list[Graph], labels: np.ndarray, steps: int = 300, rate: float =
     return Field(*weights)
 
 
-def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> Field:
+def _other_forms(digits: str) -> list[str]:
+    """Ways to write a phone number that the pattern for it doesn't know."""
+    area, middle, end = digits[-10:-7], digits[-7:-4], digits[-4:]
+    return [digits, area + middle + end, f"{area}-{middle}-{end}", f"({area}) {middle}-{end}", f"{middle}-{end}", middle + end]
+
+
+def _labels(graph: Graph, spans: list[Span]) -> list[int]:
+    """Each token's kind by the first span that it overlaps, counted from 1; else 0."""
+    spans = sorted(spans, key=lambda s: s[1])
+    labels, at = [0] * len(graph.spans), 0
+    for node, (start, end) in enumerate(graph.spans):
+        while at < len(spans) and spans[at][2] <= start:
+            at += 1
+        if at < len(spans) and spans[at][1] < end:
+            labels[node] = 1 + KINDS.index(spans[at][0])
+    return labels
+
+
+def lesson(text: str, stretch: int = STRETCH) -> tuple[Graph, list[int]]:
+    """Tokens of ``stretch`` characters from a random place of a text, and their labels (0: no personal data).
+
+    Behind them, each phone number that was found is repeated in other forms, and a random number likewise.
+    """
+    chance = random.Random(zlib.crc32(text.encode()))
+    start = chance.randrange(max(1, len(text) - stretch + 1))
+    text = text[start:start + stretch]
+    spans = pattern_spans(text)
+    words = [w for w in text.split() if not _MARK.search(w)] or ["and"]
+    for found in [text[s:e] for kind, s, e in spans if kind == "phone"]:
+        digits = _digits(found)
+        other = "".join(chance.choice("0123456789") for _ in digits)
+        for form in chance.sample(range(6), 3):
+            for number, private in ((digits, True), (other, False)):
+                text += f" {chance.choice(words)} "
+                written = _other_forms(number)[form]
+                if private:
+                    spans.append(("phone", len(text), len(text) + len(written)))
+                text += f"{written} {chance.choice(words)}"
+    graph = token_graph(text)
+    labels = _labels(graph, spans)
+    for hub, node in graph.skip + graph.skip:  # what repeats personal data is personal data, though no pattern finds it
+        labels[hub] = labels[hub] or labels[node]
+        labels[node] = labels[node] or labels[hub]
+    return graph, labels
+
+
+def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE, stretch: int = STRETCH) -> Field:
     """A random field for the corpus, taught by what the patterns find in about ``sample`` documents.
 
-    The documents are chosen by a hash of their id among those with a digit or an @ sign.  Without any, the
-    field finds nothing.
+    The documents are chosen by a hash of their id among those with a digit or an @ sign; of a longer text,
+    ``stretch`` characters from a random place are used.  Without any such document, the field finds nothing.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
     share = min(1.0, sample / max(1, rows.count()))
@@ -200,30 +266,31 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
         for batch in batches:
             out = []
             for text in batch.column(0).to_pylist():
-                graph, spans = token_graph(text), pattern_spans(text)
-                kinds = [next((1 + KINDS.index(k) for k, s, e in spans if s < end and start < e), 0) for start, end in graph.spans[:2000]]
-                for a, b in graph.skip:  # what repeats personal data is personal data, though no pattern finds it
-                    if max(a, b) < len(kinds):
-                        kinds[a] = kinds[b] = kinds[a] or kinds[b]
-                out.append({"features": [f for fs in graph.features[:2000] for f in fs], "labels": kinds,
-                            **{c: [x for p in getattr(graph, c) for x in p if max(p) < 2000] for c in ("chain", "skip")}})
-            yield pa.RecordBatch.from_pylist(out, pa.schema([(c, pa.list_(pa.int32())) for c in ("features", "labels", "chain", "skip")]))
-
-    found = chosen.select("text").mapInArrow(read, "features array<int>, labels array<int>, chain array<int>, skip array<int>").collect()
+                graph, labels = lesson(text, stretch)
+                out.append({"features": [f for fs in graph.features for f in fs], "labels": labels, "shares": graph.shares,
+                            **{c: [x for p in getattr(graph, c) for x in p] for c in ("chain", "skip")}})
+            yield pa.RecordBatch.from_pylist(out, pa.schema(
+                [(c, pa.list_(pa.int32())) for c in ("features", "labels", "chain", "skip")] + [("shares", pa.list_(pa.float64()))]))
+
+    found = chosen.select("text").mapInArrow(
+        read, "features array<int>, labels array<int>, chain array<int>, skip array<int>, shares array<double>").collect()
     found.sort()
     pairs = lambda x: list(zip(x[::2], x[1::2]))
-    graphs = [Graph([(0, 0)] * len(r.labels), [r.features[i:i + 8] for i in range(0, len(r.features), 8)], pairs(r.chain), pairs(r.skip)) for r in found]
+    graphs = [Graph([(0, 0)] * len(r.labels), [r.features[i:i + 8] for i in range(0, len(r.features), 8)],
+                    pairs(r.chain), pairs(r.skip), r.shares) for r in found]
     return fit(graphs, np.array([x for r in found for x in r.labels], np.int64))
 
 
 def all_spans(texts: list[str], field: Field) -> list[tuple[list[Span], list[Span]]]:
     """Pattern spans of each text, and all spans: those and what the random field adds beside them."""
     graphs = [token_graph(t) for t in texts]
-    features, edges, first = _flat(graphs)
-    beliefs = field.beliefs(features, edges)
+    features, shares, edges, first = _flat(graphs)
+    patterns = [pattern_spans(t) for t in texts]
+    given = np.array([x for graph, base in zip(graphs, patterns) for x in _labels(graph, base)], np.int64)
+    beliefs = field.beliefs(features, shares, edges, given)
     out = []
     for i, (text, graph) in enumerate(zip(texts, graphs)):
-        base = pattern_spans(text)
+        base = patterns[i]
         covered = sorted((s, e) for _, s, e in base)
         starts = np.array([s for s, _ in covered], np.int64)
         reach = np.maximum.accumulate(np.array([e for _, e in covered], np.int64)) if covered else starts

@@ -1,6 +1,10 @@
 import hashlib
+import itertools
 import re
 
+import numpy as np
+import pytest
+
 from parcelframe.llm import private_data as private
 
 
@@ -58,3 +62,41 @@ def test_repeated_data_is_found_in_other_forms(spark):
     nothing = private.train(docs.where("doc_id > 299"))
     assert private.find_private(docs.where("doc_id = 5"), nothing).first().spans == rows[5].base
     assert private.find_private(docs.where("false"), nothing).collect() == []
+
+
+@pytest.fixture(scope="module")
+def field():
+    """Learned from made-up texts with phone numbers and ordinary ones."""
+    lessons = [private.lesson(f"They rang +1 ({200 + i}) 555-{1000 + 7 * i} on day {i % 28} of {1990 + i % 30}, order {i * 7919 % 10 ** 7:07}.") for i in range(300)]
+    return private.fit([g for g, _ in lessons], np.array([x for _, labels in lessons for x in labels]))
+
+
+@pytest.mark.parametrize("form", ["2125557713", "212-555-7713", "555-7713", "5557713"])
+def test_every_repeat_of_a_found_number_is_found(field, form):
+    repeats = " ".join(f"then {form} came" for _ in range(50))
+    for text in (f"Call +12125557713 now. {repeats} in 2019, order 5551234", f"In 2019, order 5551234, {repeats} Call +12125557713 now."):
+        base, spans = private.all_spans([text], field)[0]
+        assert len(base) == 1 and [text[s:e] for _, s, e in spans if (_, s, e) not in base] == [form] * 50
+    # Without a number that a pattern finds, the same repeats are ordinary numbers.
+    assert private.all_spans([f"Call home. {repeats}"], field)[0] == ([], [])
+
+
+def test_beliefs_are_exact_on_trees(field):
+    k = len(private.KINDS) + 1
+    rng = np.random.default_rng(5)
+    known = private.Field(rng.normal(size=(private.FEATURES, k)), rng.normal(size=(2, k, k)))
+    features = rng.integers(0, private.FEATURES, (4, 8))
+    shares, edges, given = np.array([1, 0.5, 0.5, 1]), np.array([[0, 1, 1], [0, 2, 1], [2, 3, 0]]), np.array([0, 0, 0, 4])
+    own = known.own[features].sum(axis=1) * shares[:, None]
+    own[3] = private.SURE * np.eye(k)[4]
+    wanted = np.zeros((4, k))
+    for labels in itertools.product(range(k), repeat=4):
+        weight = np.exp(sum(own[n, x] for n, x in enumerate(labels)) + sum(known.pairs[t, labels[a], labels[b]] for a, b, t in edges))
+        for n, x in enumerate(labels):
+            wanted[n, x] += weight
+    assert np.allclose(known.beliefs(features, shares, edges, given), wanted / wanted.sum(axis=1, keepdims=True), atol=0.01)
+
+
+def test_lessons_come_from_anywhere_in_a_text():
+    sizes = {len(private.lesson(f"{'word ' * 2000}{'1234 ' * 2000}{i}", 500)[0].spans) for i in range(30)}
+    assert 0 in sizes and 100 <= max(sizes) <= 101
