@@ -10,7 +10,9 @@ A document is the set of its distinct five-word shingles.  Two documents are lin
    Neighbours whose signatures agree well enough are candidates.
 3. Chains of candidates are groups within which every link must lie.  The full sets of a group are
    compared with one another exactly.  A group with too many shingles or documents for one task is cut
-   into blocks, and each pair of blocks is a task; a task returns a link for each document at most.
+   into blocks.  Each block is first compared with itself and a few pivots, documents that all blocks of
+   the group get, which joins most copies of a template.  Only documents outside the largest component
+   found so far are then compared with all other blocks: those inside are joined already.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.llm.common import partitions, table, utf8_slices, written
@@ -40,6 +42,8 @@ CANDIDATE = 0.5
 BLOCK_SHINGLES = 1 << 18
 #: Documents of such a group or block.  A task holds tables of all its documents by all its documents.
 BLOCK_DOCUMENTS = 2000
+#: Documents of a large group that are compared with all others first.
+PIVOTS = 8
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE = _RANDOM.integers(0, 1 << 64, 256, np.uint64) | np.uint64(1)
@@ -145,6 +149,52 @@ def _exact_links(group: pa.Table) -> pa.Table:
     return pa.table([pa.array(ids[to != ids]), pa.array(to[to != ids])], names=["a", "b"])
 
 
+def _blocks(documents: Column, shingles: Column) -> Column:
+    """Number of blocks for so many documents and shingles."""
+    return F.ceil(F.greatest(shingles / BLOCK_SHINGLES, documents / BLOCK_DOCUMENTS)).cast("long")
+
+
+def _first_tasks() -> Column:
+    """A document's own block; for pivots, which together are no more than about one block, all blocks of the group."""
+    pivot = F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.greatest("blocks", F.ceil(F.col("documents") / PIVOTS))) == 0
+    return F.when(pivot, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
+
+
+def _apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of groups that are not one component yet, with the tasks that compare the rest with all of the group.
+
+    The documents outside a group's largest component fill its first blocks.  A task is a pair of blocks,
+    of which one is among those.
+    """
+    placed = members.join(found.select(F.col("node").alias("doc_id"), F.col("component").alias("part")), "doc_id", "left").select(
+        "component", "doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("part"))
+    parts = placed.groupBy("component", "part").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
+    groups = parts.groupBy("component").agg(F.max(F.struct("n", "part", "s")).alias("main"), F.sum("n").alias("n"), F.sum("s").alias("s"))
+    cut = groups.where("n > main.n").select(
+        "component", F.col("main.part").alias("main"), _blocks(F.col("main.n"), F.col("main.s")).alias("joined"),
+        _blocks(F.col("n") - F.col("main.n"), F.col("s") - F.col("main.s")).alias("rest"))
+    number = F.xxhash64("doc_id")
+    own = F.when(F.col("part") == F.col("main"), F.col("rest") + F.pmod(number, F.col("joined"))).otherwise(F.pmod(number, F.col("rest")))
+    blocks = F.col("rest") + F.col("joined")
+    others = F.sequence(F.lit(0).cast("long"), F.when(F.col("own") < F.col("rest"), blocks).otherwise(F.col("rest")) - 1)
+    return placed.join(cut, "component").withColumn("own", own).select("doc_id", "component", F.transform(
+        others, lambda other: F.least("own", other) * blocks + F.greatest("own", other)).alias("tasks"))
+
+
+def _links(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between the documents of a ``component`` that share one of their ``tasks``."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            packed = pa.array([s.tobytes() for s in shingle_sets(rows.column("text"))], pa.binary())
+            yield pa.RecordBatch.from_arrays([*rows.columns[:3], packed], names=["doc_id", "component", "tasks", "shingles"])
+
+    full = texts.join(members, "doc_id").select("doc_id", "component", "tasks", "text").mapInArrow(
+        sets, "doc_id long, component long, tasks array<long>, shingles binary")
+    return full.withColumn("task", F.explode("tasks")).drop("tasks").groupBy("component", "task").applyInArrow(
+        _exact_links, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
@@ -167,24 +217,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                   .mapInArrow(_neighbours, "a long, b long"))
     groups = components(candidates).withColumnRenamed("node", "doc_id")
 
-    sized = groups.join(alike.select("doc_id", "n_shingles"), "doc_id")
-    blocks = sized.groupBy("component").agg(F.ceil(F.greatest(
-        F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("blocks"))
-    members = groups.join(blocks, "component").dropDuplicates(["doc_id"])
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            packed = pa.array([s.tobytes() for s in shingle_sets(rows.column("text"))], pa.binary())
-            yield pa.RecordBatch.from_arrays([*rows.columns[:3], packed], names=["doc_id", "component", "blocks", "shingles"])
-
-    full = texts.join(members, "doc_id").select("doc_id", "component", "blocks", "text").mapInArrow(
-        sets, "doc_id long, component long, blocks int, shingles binary")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    links = (full.withColumn("pair", F.explode(pairs)).groupBy("component", "pair")
-             .applyInArrow(_exact_links, "a long, b long"))
+    sized = groups.dropDuplicates(["doc_id"]).join(alike.select("doc_id", "n_shingles"), "doc_id")
+    sizes = sized.groupBy("component").agg(F.count("*").alias("documents"), _blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    members = written(sized.join(sizes, "component"), "candidate-groups")
+    links = written(_links(texts, members.withColumn("tasks", _first_tasks())), "links")
     found = components(links)
+    apart = written(_apart(members.where("blocks > 1"), found), "apart")
+    if not apart.isEmpty():
+        found = components(links.union(_links(texts, apart)))
 
     equal = alike.select("digest", F.col("doc_id").alias("node")).join(found, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id"))

@@ -79,3 +79,20 @@ def test_many_short_near_copies_are_shared_out(spark, monkeypatch):
     notice = " ".join(f"w{i}" for i in range(29))
     docs = spark.range(1, 5001).selectExpr("id AS doc_id", f"concat('{notice} ', id) AS text")
     assert {r.component_id for r in near.near_duplicates(docs).collect()} == {1}
+
+
+def test_work_on_copies_of_a_template_grows_with_their_number(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_DOCUMENTS", 50)
+    compare, compared = near._exact_links, spark.sparkContext.accumulator(0)
+
+    def counted(group):
+        compared.add(len(group))
+        return compare(group)
+    monkeypatch.setattr(near, "_exact_links", counted)
+    notice = [f"w{i}" for i in range(40)]
+    # A chain leads from the template to documents that no pivot is linked with.
+    texts = {i: " ".join([*notice, str(i)]) for i in range(1, 2001)}
+    texts |= {3000 + i: " ".join([*notice[2 * i:], *(f"x{j}" for j in range(2 * i))]) for i in range(1, 15)}
+    got = near.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute(texts)
+    assert 2000 < compared.value < 4 * 2000
