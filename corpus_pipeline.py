@@ -29,8 +29,11 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
 
 
 def _without(docs: DataFrame, row: str, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows numbered in ``rejected``."""
-    return docs.join(rejected.select(F.col("doc_id").alias(row)), row, "left_anti").drop(row)
+    """``docs`` without the rows numbered in ``rejected``.
+
+    The numbers are written first.  Spark then knows their size and moves the texts only if they are too many to broadcast.
+    """
+    return docs.join(written(rejected.select(F.col("doc_id").alias(row)), "rejected-rows"), row, "left_anti").drop(row)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
