@@ -61,14 +61,16 @@ def merge_latest(rows: DataFrame) -> DataFrame:
     """Latest row per identity plus ``versions`` (rows seen for it).
 
     ``rows`` may carry a ``versions`` column from an earlier merge (stored
-    state); plain feed rows count as one version each.
+    state); plain feed rows count as one version each.  All other columns are
+    kept, so a caller that needs few of them passes only those.
     """
+    columns = [c for c in rows.columns if c != "versions"]
     if "versions" not in rows.columns:
         rows = rows.withColumn("versions", F.lit(1).cast("bigint"))
     keyed = with_identity(rows)
     order = F.struct("received_at", "feed_offset")
     latest = keyed.groupBy("__id").agg(
-        F.max_by(F.struct(*FEED_COLUMNS), order).alias("__row"), F.sum("versions").alias("versions"))
+        F.max_by(F.struct(*columns), order).alias("__row"), F.sum("versions").alias("versions"))
     return latest.select("__row.*", F.col("versions").cast("bigint"))
 
 

@@ -79,7 +79,7 @@ def apply_rows(spark: SparkSession, rows: DataFrame, table_dir: str, step: str)
             stored = spark.read.parquet(state)
             old = stored.join(F.broadcast(touched.where(F.col("period").isNotNull())), "period", "left_semi")
             old = old.unionByName(stored.where(F.col("period").isNull()))
-            batch = old.drop("period").unionByName(batch)
+            batch = old.select(*batch.columns).unionByName(batch)
         write_parquet(with_period(ops.merge_latest(batch)), staging, partition_by=["period"])
     replace_partitions(spark.read.parquet(staging), state)
     touch(spark, marker)

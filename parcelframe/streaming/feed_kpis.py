@@ -5,7 +5,11 @@ partitioned by sale month (latest arrival per sale wins, so re-sent and
 revised sales replace earlier versions).  Only the months the batch touches
 are read, merged and rewritten, and only their KPI rows are recomputed;
 late sales simply touch an old month - there is no watermark and nothing
-is dropped.
+is dropped.  The stored sales hold only what the merge and the KPIs read.
+
+A batch can touch every month, however few rows it has.  So a stream that is
+behind takes many files at once: it catches up in a fixed number of batches,
+and the months are not rewritten once per file.
 
 Exactly once: the merge of batch b is staged under the batch id and marked
 applied when both the state and the KPI table have been replaced (see
@@ -16,6 +20,8 @@ skipped, so nothing is counted twice or lost.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +29,10 @@ from parcelframe.operators import feed as ops
 from parcelframe.plans.feed import apply_rows, replace_partitions, staged_periods, touched_filter
 from parcelframe.sources.files import is_folder, path_exists, table_path, touch, write_parquet
 
+#: Columns of the stored current sales: the sale's identity, its arrival and its price.
+STATE_COLUMNS = ["feed_offset", "received_at", *ops.IDENTITY, "sale_price"]
+#: Most micro-batches for the files that are there when a stream starts.
+CATCH_UP_BATCHES = 4
 KPI_SCHEMA = "period date, median_sale_price double, transaction_volume bigint, total_sales_value double"
 
 
@@ -30,7 +40,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
     step = f"batch_{batch_id:09d}"
     if path_exists(spark, f"{out_dir}/kpi_applied/{step}"):
         return
-    rows = batch.select(*ops.FEED_COLUMNS)
+    rows = batch.select(*STATE_COLUMNS)
     apply_rows(spark, rows, out_dir, step)
     periods = staged_periods(spark, f"{out_dir}/staging/{step}")
     state = spark.read.parquet(f"{out_dir}/state").where(touched_filter(periods))
@@ -56,14 +66,17 @@ def read_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_feed_kpi_stream(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str = "*.parquet",
-                        max_files_per_trigger: int = 1, schema=None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
     """Stream the feed files in ``source_dir`` matching ``file_glob`` to completion.
 
     Files are taken in arrival order, ``max_files_per_trigger`` per
-    micro-batch; the final KPI table is returned.
+    micro-batch, by default so many that all files fit in
+    ``CATCH_UP_BATCHES``; the final KPI table is returned.
     """
-    if schema is None:
-        schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
+    if schema is None or max_files_per_trigger is None:
+        found = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir)
+        schema = schema or found.schema
+        max_files_per_trigger = max_files_per_trigger or max(1, math.ceil(len(found.inputFiles()) / CATCH_UP_BATCHES))
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
     query = (stream.writeStream

@@ -84,6 +84,14 @@ def test_stream_reads_a_table_of_part_files(spark, scratch):
     assert feed_monthly_kpis_stream(spark, scratch).collect() == ops.monthly_price_kpis(ops.current_sales(feed)).orderBy("period").collect()
 
 
+def test_stream_catches_up_in_few_batches(spark, scratch):
+    feed = feed_rows(spark, [(i, "2016-10", i, "1", "10", str(i % 7), f"{i}0000", "2016-09-10 00:00:00") for i in range(1, 13)])
+    feed.repartitionByRange(12, "feed_offset").write.parquet(f"{scratch}/src")
+    got = run_feed_kpi_stream(spark, f"{scratch}/src", f"{scratch}/out").collect()
+    assert got == ops.monthly_price_kpis(ops.current_sales(feed)).collect()
+    assert len([f for f in os.listdir(f"{scratch}/out/kpi_applied") if f.startswith("batch_")]) <= 4
+
+
 def test_release_changes(spark):
     rows = {r["release_month"]: r for r in ops.release_changes(feed_rows(spark, ROWS)).collect()}
     assert (rows["2016-10"]["new_sales"], rows["2016-11"]["revised_rows"], rows["2016-11"]["same_rows"]) == (2, 1, 1)
