@@ -78,12 +78,17 @@ def approx_schema_audit(df: DataFrame, rsd: float = 0.01, exact_below: int = 100
 def table_overview(raw: DataFrame, index_col: str = "export_index") -> DataFrame:
     """Rows, columns and copies after the first, with and without the index column.
 
-    Distinct rows over all columns come from one grouped count; distinct rows
-    without the index from a second grouping of that (already reduced) table.
+    Rows are told apart by the index and a SHA-256 digest of the other columns, so that the grouped
+    counts shuffle digests and not whole rows.  Distinct rows without the index come from a second
+    grouping of the distinct rows.  In the digested text every value stands after its length, and a
+    null is a dash, so different rows never have the same text.
     """
-    others = [c for c in raw.columns if c != index_col]
-    full = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
-    reduced = full.groupBy(*others).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("d_full"))
+    others = [F.col(c).cast("string") for c in raw.columns if c != index_col]
+    text = F.concat(*[F.coalesce(F.concat(F.char_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in others])
+    index = F.col(index_col) if index_col in raw.columns else F.lit(None).cast("string")
+    rows = raw.select(index.alias("index"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    full = rows.groupBy("index", "digest").agg(F.count(F.lit(1)).alias("n"))
+    reduced = full.groupBy("digest").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("d_full"))
     agg = reduced.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
                       F.coalesce(F.sum("d_full"), F.lit(0)).alias("distinct_full"),
                       F.count(F.lit(1)).alias("distinct_others"))

@@ -23,3 +23,12 @@ def test_describe_text_top_ties_go_to_smallest(spark):
 def test_blank_counts_skip_nulls(spark):
     df = spark.createDataFrame([(" ",), ("\t",), ("",), (None,), ("x",)], "address string")
     assert [tuple(r) for r in profiling.blank_counts(df).collect()] == [("address", 3)]
+
+
+def test_overview_tells_rows_apart_by_digest(spark):
+    rows = [("1", "ab", "c"), ("2", "a", "bc"), ("3", "a", "bc"), ("3", "a", "bc"), ("4", None, "x"), ("5", "", "x"), (None, "-", "x"), (None, "-", "x")]
+    df = spark.createDataFrame(rows, "export_index string, a string, b string")
+    out = profiling.table_overview(df)
+    assert tuple(out.first()) == (8, 3, 2, 3)
+    shuffled = [line for line in out._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and all("digest" in line and "a#" not in line for line in shuffled)
