@@ -38,3 +38,10 @@ def test_csv_columns_are_found_by_header(spark, scratch):
     shuffled.drop("BOROUGH").write.option("header", "true").csv(f"{scratch}/short")
     with pytest.raises(ValueError, match="borough"):
         read_raw_csv(spark, f"{scratch}/short")
+
+
+def test_csv_partitions_become_files_of_bounded_length(spark, scratch, monkeypatch):
+    monkeypatch.setattr("parcelframe.sources.files.CSV_FILE_ROWS", 10)
+    write_csv(spark.range(35).coalesce(1), f"{scratch}/rows")
+    assert len([f for f in os.listdir(f"{scratch}/rows") if f.endswith(".csv")]) == 4
+    assert spark.read.option("header", "true").csv(f"{scratch}/rows").count() == 35
