@@ -78,3 +78,23 @@ def test_ranks_of_a_large_input_use_several_buckets(spark):
     df = spark.range(20_000_000).where("id % 10007 = 0").selectExpr("id % 2 as k", "cast(id div 100000 as double) as v")
     ranked = {(r.k, r._v): r.midrank for r in midranks(df, ["k"], "v").collect()}
     assert ranked == {(r.k, r._v): r.midrank for r in midranks(df, ["k"], "v", buckets=1).collect()}
+
+
+def test_only_values_near_a_quantile_are_ranked(spark, monkeypatch):
+    from parcelframe.operators import quantiles
+    df = spark.range(400_000).selectExpr("if(id % 4 = 0, null, id % 2) as k", "cast(pmod(hash(id), 1000003) as double) as v",
+                                         "if(id % 2 = 0, 7L, null) as same")
+    specs = {"first": ("v", 0.0), "low": ("v", 0.0003), "q1": ("v", 0.25), "q99": ("v", 0.99), "last": ("v", 1.0), "tied": ("same", 0.5)}
+    ranked = []
+    cumulative = quantiles.cumulative_counts
+    monkeypatch.setattr(quantiles, "cumulative_counts", lambda counts, *a, **k: ranked.append(counts) or cumulative(counts, *a, **k))
+    for keys in ([], ["k"]):
+        got, exact = ({r[:len(keys)]: r[len(keys):] for r in group_quantiles(df, keys, specs, strategy=s).collect()} for s in ("ranked", "aggregate"))
+        assert got.keys() == exact.keys()
+        for k, row in exact.items():
+            assert [x is None for x in got[k]] == [x is None for x in row]
+            assert np.allclose([x or 0 for x in got[k]], [x or 0 for x in row], rtol=1e-12)
+    assert all(counts.count() < 4_000 for counts in ranked)
+    monkeypatch.setattr(quantiles, "MOST_BROADCAST_GROUPS", 1)
+    assert {r[0]: r[1] for r in group_quantiles(df, ["k"], {"m": ("v", 0.25)}, strategy="ranked").collect()} == {k[0]: row[2] for k, row in exact.items()}
+    assert group_quantiles(df.where("false"), [], {"m": ("v", 0.5)}, strategy="ranked").collect() == [(None,)]
