@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelframe.llm.common import table
+from parcelframe.llm.common import released, table
 
 FEATURES = 1 << 15
 #: Most labelled texts per language, on average, that the weights are fitted on.
@@ -125,14 +125,14 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         return Model([], np.zeros((FEATURES, 0)), np.zeros(0), 1.0)
     languages = sorted(sizes)
     texts = sum(sizes.values())
-    frequencies = (rows.select("text").mapInArrow(_document_frequencies, "feature long, texts long")
+    frequencies = (rows.select("text").mapInArrow(lambda b: released(_document_frequencies(b)), "feature long, texts long")
                    .groupBy("feature").agg(F.sum("texts").alias("texts")).toPandas())
     idf = np.full(FEATURES, np.log(1 + texts))
     idf[frequencies.feature] = np.log((1 + texts) / (1 + frequencies.texts)) + 1
     shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample / n))])
     chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
     samples = []
-    for r in chosen.select("lang", "text").mapInArrow(_counted, "lang string, at binary, share binary").collect():
+    for r in chosen.select("lang", "text").mapInArrow(lambda b: released(_counted(b)), "lang string, at binary, share binary").collect():
         at = np.frombuffer(r.at, np.uint16).astype(np.int64)
         values = np.frombuffer(r.share, np.float32) * idf[at]
         norm = np.linalg.norm(values)
@@ -166,7 +166,7 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
                                              names=["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        predict, "doc_id long, lang_pred string, score double")
+        lambda b: released(predict(b)), "doc_id long, lang_pred string, score double")
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelframe.llm.common import partitions, table, utf8_slices, written
+from parcelframe.llm.common import partitions, released, table, utf8_slices, written
 from parcelframe.llm.links import components
 
 WORDS = 5
@@ -135,8 +135,9 @@ def _exact_links(group: pa.Table) -> pa.Table:
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(1, (1 << 23) // len(sets))
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = max(1, min(columns, (1 << 23) // len(sets)))
+    for first in range(0, columns, width):
         a, b = np.searchsorted(column, [first, first + width])
         has = np.zeros((len(sets), width), np.float32)
         has[owner[a:b], column[a:b] - first] = 1
@@ -190,7 +191,7 @@ def _links(texts: DataFrame, members: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*rows.columns[:3], packed], names=["doc_id", "component", "tasks", "shingles"])
 
     full = texts.join(members, "doc_id").select("doc_id", "component", "tasks", "text").mapInArrow(
-        sets, "doc_id long, component long, tasks array<long>, shingles binary")
+        lambda b: released(sets(b)), "doc_id long, component long, tasks array<long>, shingles binary")
     return full.withColumn("task", F.explode("tasks")).drop("tasks").groupBy("component", "task").applyInArrow(
         _exact_links, "a long, b long")
 
@@ -204,7 +205,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = written(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, digest binary, signature binary"), "signatures")
+    signed = written(texts.mapInArrow(lambda b: released(_signatures(b)),
+                                      "doc_id long, n_shingles long, digest binary, signature binary"), "signatures")
     alike = signed.where("doc_id IS NOT NULL AND digest IS NOT NULL").groupBy("digest").agg(
         F.min(F.struct("doc_id", "signature", "n_shingles")).alias("one")).select("digest", "one.*")
     alike = written(alike, "distinct-sets")
@@ -214,7 +216,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     low = F.concat(*[F.substring("signature", 4 * i + 4, 1) for i in range(HASHES)])
     trees = alike.select("doc_id", low.alias("low"), F.posexplode(F.array(*map(key, range(TREES)))).alias("tree", "key"))
     candidates = (trees.repartitionByRange(partitions(spark), "tree", "key").sortWithinPartitions("tree", "key")
-                  .mapInArrow(_neighbours, "a long, b long"))
+                  .mapInArrow(lambda b: released(_neighbours(b)), "a long, b long"))
     groups = components(candidates).withColumnRenamed("node", "doc_id")
 
     sized = groups.dropDuplicates(["doc_id"]).join(alike.select("doc_id", "n_shingles"), "doc_id")

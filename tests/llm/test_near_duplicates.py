@@ -1,5 +1,7 @@
 import re
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -96,3 +98,13 @@ def test_work_on_copies_of_a_template_grows_with_their_number(spark, monkeypatch
     got = near.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute(texts)
     assert 2000 < compared.value < 4 * 2000
+
+
+def test_small_groups_take_little_memory():
+    words = np.arange(400, dtype=np.uint64)
+    group = pa.table({"doc_id": [3, 5, 8], "shingles": [words.tobytes(), words[:320].tobytes(), words[:40].tobytes()]})
+    tracemalloc.start()
+    links = near._exact_links(group).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links == [{"a": 5, "b": 3}] and peak < 1 << 20
