@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelframe.llm.common import written
 
 
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the same nodes as ``a`` and ``b``: one from each node to the smallest that it leads to."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = at[:len(a)], at[len(a):]
+    to, old = np.arange(len(nodes)), None
+    while old is None or (to != old).any():
+        old, low = to.copy(), np.minimum(to[a], to[b])
+        np.minimum.at(to, old[a], low)
+        np.minimum.at(to, old[b], low)
+        to = to[to]
+    hung = to != np.arange(len(nodes))
+    return nodes[hung], nodes[to[hung]]
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, of every node in ``links`` (longs ``a``, ``b``).
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.llm.common import partitions, released, table, utf8_slices, written
-from parcelframe.llm.links import components
+from parcelframe.llm.links import components, stars
 
 WORDS = 5
 SIMILAR_PERCENT = 75
@@ -105,7 +105,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs among the rows that follow each other in a tree."""
+    """Links that join candidates among the rows that follow each other in a tree.
+
+    Only what they join matters, so a row has one link here and not one for each similar neighbour.
+    """
     kept: pa.Table | None = None
     for rows in batches:
         here = pa.Table.from_batches([rows])
@@ -119,7 +122,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             i = np.flatnonzero((tree[:-step] == tree[step:]) & (top[:-step] == top[step:]))
             i = i[(low[i] == low[i + step]).mean(axis=1) >= CANDIDATE]
             pairs.append((ids[i], ids[i + step]))
-        a, b = (np.concatenate(x) for x in zip(*pairs)) if pairs else (ids[:0], ids[:0])
+        a, b = stars(*(np.concatenate(x) for x in zip(*pairs))) if pairs else (ids[:0], ids[:0])
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
@@ -217,6 +220,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     trees = alike.select("doc_id", low.alias("low"), F.posexplode(F.array(*map(key, range(TREES)))).alias("tree", "key"))
     candidates = (trees.repartitionByRange(partitions(spark), "tree", "key").sortWithinPartitions("tree", "key")
                   .mapInArrow(lambda b: released(_neighbours(b)), "a long, b long"))
+    # Each tree gives a document only a few links, so what they lead to fits one row and is hung on the smallest at once.
+    candidates = candidates.groupBy("a").agg(F.collect_set("b").alias("to")).select(
+        F.explode(F.concat(F.array("a"), "to")).alias("a"), F.array_min("to").alias("b"))
     groups = components(candidates).withColumnRenamed("node", "doc_id")
 
     sized = groups.dropDuplicates(["doc_id"]).join(alike.select("doc_id", "n_shingles"), "doc_id")

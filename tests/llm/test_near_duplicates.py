@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from parcelframe.llm import near_duplicates as near
-from parcelframe.llm.links import components
+from parcelframe.llm.links import components, stars
 
 
 def shingles(text):
@@ -100,6 +100,29 @@ def test_work_on_copies_of_a_template_grows_with_their_number(spark, monkeypatch
     assert 2000 < compared.value < 4 * 2000
 
 
+def test_candidate_links_grow_with_the_number_of_copies(spark, monkeypatch):
+    taken = []
+
+    def counted(links):
+        taken.append(links.where("a != b").distinct().count())
+        return components(links)
+    monkeypatch.setattr(near, "components", counted)
+    notice = " ".join(f"w{i}" for i in range(40))
+    docs = spark.range(1, 1001).selectExpr("id AS doc_id", f"concat('{notice} ', id) AS text")
+    assert {r.component_id for r in near.near_duplicates(docs).collect()} == {1}
+    assert taken[0] < 2 * 1000
+
+
+def test_stars_join_what_the_links_join():
+    chance = np.random.default_rng(1)
+    a, b = chance.integers(0, 300, (2, 200))
+    own = {int(x): int(x) for x in (*a, *b)}
+    for _ in own:
+        for x, y in zip(a.tolist(), b.tolist()):
+            own[x] = own[y] = min(own[x], own[y])
+    assert dict(zip(*map(np.ndarray.tolist, stars(a, b)))) == {x: y for x, y in own.items() if x != y}
+
+
 def test_small_groups_take_little_memory():
     words = np.arange(400, dtype=np.uint64)
     group = pa.table({"doc_id": [3, 5, 8], "shingles": [words.tobytes(), words[:320].tobytes(), words[:40].tobytes()]})
