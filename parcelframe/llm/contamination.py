@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelframe.llm.common import table, written
+from parcelframe.llm.common import partitions, table, written
 
 WINDOW = 10
 #: Words by which two rare words of a proximity match may stand nearer or farther apart.
@@ -64,6 +64,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
     items that overlap or touch are one.  A null or empty
     text has no words and no matches; ids may be null or repeated, and other columns are ignored.
     """
+    spark = docs.sparkSession
     # Splitting is the dearest step, so it is done once.  Documents are told apart by row, as ids may be repeated or null.
     read = written(docs.select(F.monotonically_increasing_id().alias("doc"), F.col(id_col).cast("long").alias("doc_id"),
                                words(text_col).alias("w")).withColumn("n_words", F.size("w").cast("long")), "document-words")
@@ -85,7 +86,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
     anchors = written(ranked.where(F.size("known") >= needed).select("phrase", "of", F.posexplode(rare).alias("which", "r"))
                       .select("phrase", "of", "which", "r.term", F.explode(offsets).alias("offset")), "rarest-words")
     picked = anchors.select("term").distinct()
-    postings = written(tokens.join(_sized(picked, picked.count()), "term", "left_semi"), "postings")
+    # A posting gives many places.  Dealt by document here, they are compared and collected where they arise.
+    postings = tokens.join(_sized(picked, picked.count()), "term", "left_semi").repartition(partitions(spark), "doc")
 
     lists = postings.join(anchors, "term").select("phrase", "doc", "which", "of", (F.col("position") - F.col("offset")).alias("start"))
     beside = Window.partitionBy("phrase", "doc").orderBy("start").rangeBetween(-SLACK, SLACK)

@@ -76,3 +76,16 @@ def test_long_repetitive_texts(spark):
     found = lambda i: sorted((m.start, m.length, sorted(m["items"])) for m in rows[i].exact)
     assert found(1) == [(0, 600_000, ["1"])]
     assert found(2) == [(0, 200_000, ["2"]), (1, 199_998, ["3"])] and found(3) == [(0, 2, ["3"])]
+
+
+def test_places_are_not_shuffled(spark, monkeypatch):
+    plans, store = {}, contamination.written
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, name)
+    monkeypatch.setattr(contamination, "written", noted)
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "four five")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "two three")], "item_id string, text string")
+    assert {r.doc_id: len(r.exact) for r in contamination.find_passages(docs, items).collect()} == {1: 1, 2: 0}
+    assert "hashpartitioning(doc" in plans["window-places"] and "hashpartitioning(phrase" not in plans["window-places"]
